@@ -29,8 +29,10 @@ def first_delivery(
     values: Sequence[str],
     order: Sequence[str] = ("arrival", "row_id"),
 ) -> DataFrame:
-    """One row per ``keys``: the values of the row that is smallest by ``order``."""
-    pick = F.min(F.struct(*[F.col(c) for c in (*order, *values)])).alias("_first")
+    """One row per ``keys``: the values of the row that is smallest by ``order``
+    (``values`` may include the ordering columns themselves)."""
+    fields = [*order, *[v for v in values if v not in order]]
+    pick = F.min(F.struct(*[F.col(c) for c in fields])).alias("_first")
     return df.groupBy(*keys).agg(pick).select(
         *keys, *[F.col(f"_first.{v}").alias(v) for v in values]
     )
