@@ -103,14 +103,21 @@ def class_report(pred: DataFrame, keys: Keys) -> DataFrame:
     )
 
 
-def roc_auc(labelled: DataFrame, keys: Keys, buckets: int = 1024) -> DataFrame:
-    """Exact ROC AUC per key: P(score of a positive > score of a negative),
-    ties counting half; NULL when a class is absent.  Scores are expected in
-    [0, 1] (they are only bucketed, so any order-preserving range works)."""
-    ties = labelled.groupBy(*keys, "probability").agg(
+def score_ties(labelled: DataFrame, keys: Keys) -> DataFrame:
+    """Positive and negative counts per key and distinct score."""
+    return labelled.groupBy(*keys, "probability").agg(
         F.sum(F.col("target")).cast("double").alias("_pos"),
         F.sum(1 - F.col("target")).cast("double").alias("_neg"),
     )
+
+
+def pool_ties(ties: DataFrame, keys: Keys) -> DataFrame:
+    """Tie counts rolled up to coarser ``keys`` (e.g. from model and symbol to model)."""
+    return ties.groupBy(*keys, "probability").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
+
+
+def auc_from_ties(ties: DataFrame, keys: Keys, buckets: int = 1024) -> DataFrame:
+    """Exact ROC AUC per key from tie counts (see :func:`roc_auc`)."""
     b = F.least(F.greatest(F.floor(F.col("probability") * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
     ties = ties.withColumn("_b", b)
     coarse = ties.groupBy(*keys, "_b").agg(F.sum("_neg").alias("_bneg"))
@@ -132,3 +139,13 @@ def roc_auc(labelled: DataFrame, keys: Keys, buckets: int = 1024) -> DataFrame:
         F.col("_nneg").cast("long").alias("n_neg"),
         F.when(defined, F.col("_u") / (F.col("_npos") * F.col("_nneg"))).alias("auc"),
     )
+
+
+def roc_auc(labelled: DataFrame, keys: Keys, buckets: int = 1024) -> DataFrame:
+    """Exact ROC AUC per key: P(score of a positive > score of a negative),
+    ties counting half; NULL when a class is absent.  Tied scores are
+    collapsed first, then negatives below each score are counted with prefix
+    sums in two levels -- over at most ``buckets`` score buckets per key, then
+    within a bucket -- so no task ranks a whole key's rows.  Scores are
+    expected in [0, 1]; outside it they share the end buckets and stay exact."""
+    return auc_from_ties(score_ties(labelled, keys), keys, buckets)

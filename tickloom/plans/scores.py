@@ -44,9 +44,9 @@ def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact AUC per model and symbol, and pooled per model (symbol NULL)."""
-    rows = labelled_scores(spark, tables_dir)
-    per_symbol = metrics.roc_auc(rows, MODEL_SYMBOL)
-    pooled = metrics.roc_auc(rows, MODEL).withColumn("symbol", F.lit(None).cast("string"))
+    ties = metrics.score_ties(labelled_scores(spark, tables_dir), MODEL_SYMBOL)
+    per_symbol = metrics.auc_from_ties(ties, MODEL_SYMBOL)
+    pooled = metrics.auc_from_ties(metrics.pool_ties(ties, MODEL), MODEL).withColumn("symbol", F.lit(None).cast("string"))
     cols = ("model_name", "symbol", "n_pos", "n_neg", "auc")
     return per_symbol.select(*cols).unionByName(pooled.select(*cols))
 
