@@ -4,10 +4,10 @@ tables (nulls, repeated rows and repeated keys)."""
 import pytest
 
 from tests.compare import assert_same, duckdb_result
-from tickloom.plans import backtests, bars, cleaning, indicators, markets, scores, statistics
+from tickloom.plans import backtests, bars, cleaning, indicators, learning, markets, scan, scores, statistics
 from tickloom.plans.oracles import ORACLE_SQL
 
-MODULES = (bars, cleaning, indicators, markets, scores, statistics, backtests)
+MODULES = (bars, cleaning, indicators, markets, scores, statistics, backtests, learning, scan)
 
 
 def job(name):

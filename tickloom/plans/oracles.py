@@ -667,3 +667,99 @@ FROM latest l JOIN atrs a USING (symbol, ts)""",
       SELECT *, row_number() OVER (PARTITION BY model_name, symbol ORDER BY ts DESC) AS rn FROM model_scores) WHERE rn = 1))
 WHERE rank <= 15""",
 }
+
+
+# The feature table: every indicator joined on (symbol, t), macro closes
+# filled along each symbol, rows with any undefined value dropped.
+FEATURES = f"""win AS (
+  SELECT symbol, t, ts, open, high, low, close, volume,
+    CASE WHEN t >= 19 THEN avg(close) OVER {_rows(20)} END AS sma_20,
+    CASE WHEN t >= 49 THEN avg(close) OVER {_rows(50)} END AS sma_50,
+    CASE WHEN t >= 13 AND max(high) OVER {_rows(14)} <> min(low) OVER {_rows(14)}
+         THEN 100 * (close - min(low) OVER {_rows(14)}) / (max(high) OVER {_rows(14)} - min(low) OVER {_rows(14)}) END AS stoch_k,
+    CASE WHEN lag(close, 10) OVER w <> 0 THEN (close - lag(close, 10) OVER w) / lag(close, 10) OVER w * 100 END AS roc,
+    CASE WHEN t >= 19 THEN avg(close) OVER {_rows(20)} + 2 * stddev_pop(close) OVER {_rows(20)} END AS bb_upper,
+    CASE WHEN t >= 19 THEN avg(close) OVER {_rows(20)} - 2 * stddev_pop(close) OVER {_rows(20)} END AS bb_lower,
+    sum(CASE WHEN close < prev THEN -volume ELSE volume END) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS obv,
+    CASE WHEN t >= 19 AND sum(volume) OVER {_rows(20)} <> 0
+         THEN sum(CASE WHEN high = low THEN 0.0 ELSE ((close - low) - (high - close)) / (high - low) END * volume) OVER {_rows(20)}
+              / sum(volume) OVER {_rows(20)} END AS cmf
+  FROM (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS prev FROM complete)
+  WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+),
+macro AS (
+  SELECT symbol, ts,
+    coalesce(last_value(dxy IGNORE NULLS) OVER r, first_value(dxy IGNORE NULLS) OVER a) AS dxy,
+    coalesce(last_value(sp500 IGNORE NULLS) OVER r, first_value(sp500 IGNORE NULLS) OVER a) AS sp500
+  FROM (SELECT c.symbol, c.ts, p.dxy, p.sp500 FROM complete c LEFT JOIN panel p USING (ts))
+  WINDOW r AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         a AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+),
+features AS (
+  SELECT * FROM (
+    SELECT w.symbol, w.ts, w.open, w.high, w.low, w.close, w.volume, w.sma_20, w.sma_50,
+      CASE WHEN w.t >= 19 THEN e.y END AS ema_20,
+      CASE WHEN w.t >= 25 THEN m.e12 - m.e26 END AS macd, CASE WHEN w.t >= 33 THEN m.sig END AS macd_signal,
+      coalesce(ad.a, 0.0) AS adx,
+      CASE WHEN w.t < 13 THEN NULL WHEN r.l = 0 THEN 100.0 ELSE 100 - 100 / (1 + r.g / r.l) END AS rsi_14,
+      w.stoch_k, w.roc, w.bb_upper, w.bb_lower, coalesce(atx.a, 0.0) AS atr, w.obv, w.cmf, mc.dxy, mc.sp500
+    FROM win w
+    JOIN ema_r e USING (symbol, t) JOIN macd_r m USING (symbol, t) JOIN rsi_r r USING (symbol, t)
+    LEFT JOIN adx_r ad USING (symbol, t) LEFT JOIN atr_r atx USING (symbol, t)
+    JOIN macro mc ON mc.symbol = w.symbol AND mc.ts = w.ts)
+  WHERE COLUMNS(*) IS NOT NULL
+)"""
+
+FEATURE_CTES = (DAILY, COMPLETE, EMA_REC, MACD_REC, RSI_REC, TR, ATR_REC, ADX_REC, PANEL, FEATURES)
+
+LABELLED = """labelled AS (
+  SELECT *, lead(close) OVER w / close - 1 AS future_return, lead(close) OVER w AS nxt,
+    row_number() OVER w AS pos, count(*) OVER (PARTITION BY symbol) AS n_all
+  FROM features WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+),
+forward AS (
+  SELECT *, CAST(future_return > 0.0 AS INTEGER) AS target FROM labelled WHERE nxt IS NOT NULL
+),
+split AS (
+  SELECT *, CASE WHEN row_number() OVER (PARTITION BY symbol ORDER BY ts)
+                      <= floor(CAST(count(*) OVER (PARTITION BY symbol) AS DOUBLE) * CAST(0.8 AS DOUBLE))
+                 THEN 'train' ELSE 'test' END AS split
+  FROM forward
+)"""
+
+ORACLE_SQL.update(
+    {
+        "feature_table": with_ctes(*FEATURE_CTES, recursive=True) + "SELECT * FROM features",
+        "forward_label": with_ctes(*FEATURE_CTES, LABELLED, recursive=True)
+        + "SELECT symbol, ts, close, future_return, target FROM forward",
+        "next_close_label": with_ctes(*FEATURE_CTES, recursive=True) + """SELECT symbol, ts,
+  coalesce(CAST(lead(close) OVER (PARTITION BY symbol ORDER BY ts) > close AS INTEGER), 0) AS target FROM features""",
+        "chronological_split": with_ctes(*FEATURE_CTES, LABELLED, recursive=True) + "SELECT symbol, ts, split FROM split",
+        "label_distribution": with_ctes(*FEATURE_CTES, LABELLED, recursive=True)
+        + "SELECT symbol, target, count(*) AS count FROM forward GROUP BY ALL",
+        "class_weight": with_ctes(*FEATURE_CTES, LABELLED, recursive=True) + """SELECT symbol,
+  count(*) FILTER (WHERE target = 0) AS negatives, count(*) FILTER (WHERE target = 1) AS positives,
+  CAST(count(*) FILTER (WHERE target = 0) AS DOUBLE) / nullif(count(*) FILTER (WHERE target = 1), 0) AS pos_weight
+FROM split WHERE split = 'train' GROUP BY symbol""",
+        "atr_trade_plan": with_ctes(
+            *FEATURE_CTES,
+            f"""mr AS (SELECT symbol, ts, CASE WHEN t >= 13 THEN avg(high - low) OVER {_rows(14)} END AS mean_range FROM complete)""",
+            """latest AS (
+  SELECT f.symbol, f.ts, f.close, CASE WHEN f.atr IS NULL OR f.atr = 0 THEN mr.mean_range ELSE f.atr END AS a
+  FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS rn FROM features) f
+  JOIN mr USING (symbol, ts) WHERE rn = 1
+)""",
+            recursive=True,
+        ) + """SELECT symbol, ts, close, a AS atr, close - 0.2 * a AS zone_low, close + 0.2 * a AS zone_high,
+  close - 1.5 * a AS stop, close + 3 * a AS target, (close - 1.5 * a - close) * 100 / close AS stop_pct,
+  (close + 3 * a - close) * 100 / close AS target_pct,
+  CASE WHEN a <> 0 THEN (close + 3 * a - close) / (close - (close - 1.5 * a)) END AS reward_risk
+FROM latest""",
+        "feature_align": with_ctes(
+            *FEATURE_CTES,
+            f"""partial AS (SELECT symbol, ts, avg(close) OVER {_rows(50)} AS sma_partial FROM complete)""",
+            recursive=True,
+        ) + """SELECT f.symbol, f.ts, f.close AS f1, p.sma_partial AS f2, f.rsi_14 AS f3, 0.0 AS f4
+FROM features f JOIN partial p USING (symbol, ts)""",
+    }
+)
