@@ -239,3 +239,21 @@ def test_histogram_bins_cover_every_value(spark):
     assert out[0].lower == 1.0 and out[-1].upper == 21.0
     flat = stats.histogram(bars_frame(spark, [2.0, 2.0]).withColumnRenamed("close", "log_return")).collect()
     assert [(r.bin, r["count"]) for r in flat] == [(1, 2)]
+
+
+def test_normalize_raw_vendor_frames(spark):
+    from tickloom.sources.normalize import MissingBarColumnsError, normalize_bars, with_time_column
+
+    # Made-up vendor rows with capitalised names, text numbers and a placeholder.
+    raw = spark.createDataFrame(
+        [("2024-01-02", "1.5", "2", "1", "n/a", "100", "x"), ("2024-01-03", "1.6", "2.1", "1.1", "1.9", "120", "y")],
+        "Date string, Open string, High string, Low string, Close string, Vol string, Note string",
+    )
+    lenient = normalize_bars(raw, symbol="AAA")
+    assert lenient.columns == ["symbol", "ts", "open", "high", "low", "close", "volume"]
+    assert [r.close for r in lenient.orderBy("ts").collect()] == [None, 1.9]
+    assert normalize_bars(raw, symbol="AAA", strict=True).count() == 1
+    with pytest.raises(MissingBarColumnsError):
+        normalize_bars(raw.drop("Vol"), symbol="AAA")
+    stored = spark.createDataFrame([("2024-01-02", 1.0)], "index string, close double")
+    assert with_time_column(stored).columns == ["close", "ts"]

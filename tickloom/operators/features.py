@@ -73,3 +73,10 @@ def feature_align(frame: DataFrame, features: Sequence[str], keep: Sequence[str]
         else:
             out.append(F.lit(0.0).alias(alias))
     return frame.select(*keep, *out)
+
+
+def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """Names of numeric columns, in order, except ``exclude``."""
+    from pyspark.sql.types import NumericType
+
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]

@@ -24,6 +24,14 @@ from tickloom.operators.features import feature_align
 # Boosted-tree settings of the direction model: 100 trees of depth 5 with
 # learning rate 0.05 and seed 42.
 GBT_PARAMS = {"maxIter": 100, "maxDepth": 5, "stepSize": 0.05, "seed": 42}
+# Named parameter sets of the boosted model: the production settings and a
+# shallower, row- and feature-sampled variant (100 trees, rate 0.03, depth 4,
+# 80% of rows per tree, 80% of features per split).
+BOOSTED_PRESETS = {
+    "production": dict(GBT_PARAMS),
+    "sampled": {"maxIter": 100, "maxDepth": 4, "stepSize": 0.03, "seed": 42, "subsamplingRate": 0.8,
+                "featureSubsetStrategy": "0.8"},
+}
 # Importance ranking: a 100-tree random forest with seed 42.
 RF_PARAMS = {"numTrees": 100, "seed": 42, "maxDepth": 5}
 

@@ -134,3 +134,16 @@ def exposure(signals: DataFrame, keys: Keys = MODEL_SYMBOL) -> DataFrame:
         F.count_if(F.col("signal") == 1).alias("bars_long"),
         F.count(F.lit(1)).alias("bars"),
     ).withColumn("exposure_pct", 100 * F.col("bars_long") / F.col("bars"))
+
+
+def formatted_summary(figures: DataFrame, keys: Keys) -> DataFrame:
+    """Performance figures as display text: returns, drawdowns and win rate
+    in percent with two decimals, Sharpe with two decimals, trades with
+    thousands separators."""
+    pct = ("total_return", "buy_hold_return", "max_dd_strategy", "max_dd_buy_hold", "win_rate")
+    return figures.select(
+        *keys,
+        *[F.format_string("%.2f%%", F.col(c) * 100).alias(c) for c in pct],
+        F.format_number("sharpe", 2).alias("sharpe"),
+        F.format_number("n_trades", 0).alias("n_trades"),
+    )

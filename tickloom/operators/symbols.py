@@ -45,3 +45,17 @@ def resolve_watchlist(watchlist: DataFrame, instruments: DataFrame) -> DataFrame
         "entry_id", "list_name", "symbol", "bare_symbol", "vn", "currency",
         F.col("_known").isNotNull().alias("known"),
     )
+
+
+def union_lists(*lists: DataFrame, distinct: bool = False) -> DataFrame:
+    """Watchlists combined by column name; repeats kept unless ``distinct``."""
+    out = lists[0]
+    for other in lists[1:]:
+        out = out.unionByName(other, allowMissingColumns=True)
+    return out.distinct() if distinct else out
+
+
+def distinct_periods(df: DataFrame, period: str = "year", ts: str = "ts") -> DataFrame:
+    """The calendar years (``year``) or weekdays (``weekday``, Monday = 0) present."""
+    expr = F.year(ts) if period == "year" else F.weekday(ts)
+    return df.select(expr.alias(period)).distinct()

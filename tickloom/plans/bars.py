@@ -98,8 +98,10 @@ def replace_symbol_rows(spark: SparkSession, tables_dir: str, symbol: str | None
     path = table_dir(spark, tables_dir, "bar_store")
     daily = inputs.daily(spark, tables_dir)
     write_partitioned(daily, path, "symbol")
-    target = F.lit(symbol) if symbol else None
-    chosen = daily.where(F.col("symbol") == target) if symbol else daily.join(most_bars_symbol(daily), "symbol", "left_semi")
+    if symbol:
+        chosen = daily.where(F.col("symbol") == F.lit(symbol))
+    else:
+        chosen = daily.join(most_bars_symbol(daily), "symbol", "left_semi")
     batch = newest_rows(chosen, batch_size).drop("recency").select(*DAILY_COLUMNS)
     replace_partition(batch, path, "symbol")
     return read_partitioned(spark, path, DAILY_BARS)

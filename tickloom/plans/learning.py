@@ -72,6 +72,17 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.forest_importance(spark, rows, MODEL_FEATURES)
 
 
+def ml_ready_features(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """The training dataset of the research chain: labelled feature rows
+    reduced to the ``top`` features ranked by random-forest importance (as
+    ``top_1`` .. ``top_n`` in rank order; their names are the ranks of
+    ``feature_importance``), plus close and target."""
+    rows = materialize(spark, labelled_features(spark, tables_dir).select("symbol", "ts", "close", *MODEL_FEATURES, "target"))
+    ranked = models.forest_importance(spark, rows, MODEL_FEATURES, top=top)
+    names = [r.feature for r in ranked.orderBy("rank").limit(top).collect()]
+    return rows.select("symbol", "ts", *[F.col(n).alias(f"top_{i + 1}") for i, n in enumerate(names)], "close", "target")
+
+
 def boosted_train(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> DataFrame:
     """Fit the boosted direction classifier on every symbol's training part
     (positives weighted by the pooled class ratio), save it, and report

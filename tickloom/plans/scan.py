@@ -53,15 +53,34 @@ def scan_bars(entries: DataFrame, vn_bars: DataFrame, complete: DataFrame) -> Da
     return vn.select(*cols).unionByName(other.select(*cols))
 
 
-def scan(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF, days: int = 100,
-         min_bars: int = 50) -> tuple[DataFrame, DataFrame]:
-    """Scored scan rows and skipped entries (with the reason) for one date."""
+def scan_inputs(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF, days: int = 100,
+                min_bars: int = 50) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Entries, their lookback bars, and each eligible entry's newest feature row."""
     entries = scan_entries(inputs.table(spark, tables_dir, "watchlist"), inputs.table(spark, tables_dir, "instruments"))
     complete = complete_bars(inputs.daily(spark, tables_dir))
     bars = lookback_scan(scan_bars(entries, vn_daily_bars(spark, tables_dir), complete), as_of, days)
     counted = bars.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("symbol")))
     eligible = counted.where(F.col("_n") >= min_bars).drop("_n")
     latest = latest_row(feature_table(eligible, inputs.panel(spark, tables_dir)))
+    return entries, bars, latest
+
+
+def skipped_entries(entries: DataFrame, bars: DataFrame, latest: DataFrame, min_bars: int = 50) -> DataFrame:
+    """Entries without a scored row, with the number of lookback bars and why."""
+    bar_counts = bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_bars"))
+    skipped = entries.join(latest.select("symbol"), "symbol", "left_anti").join(bar_counts, "symbol", "left")
+    reason = (
+        F.when(F.col("n_bars").isNull(), F.lit("no bars in the lookback window"))
+        .when(F.col("n_bars") < min_bars, F.format_string("only %d bars, %d needed", F.col("n_bars"), F.lit(min_bars)))
+        .otherwise(F.lit("no complete feature row"))
+    )
+    return skipped.select("symbol", F.coalesce("n_bars", F.lit(0)).cast("long").alias("n_bars"), reason.alias("reason"))
+
+
+def scan(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF, days: int = 100,
+         min_bars: int = 50) -> tuple[DataFrame, DataFrame]:
+    """Scored scan rows and skipped entries (with the reason) for one date."""
+    entries, bars, latest = scan_inputs(spark, tables_dir, as_of, days, min_bars)
     model = direction_model(spark, tables_dir)
     scored = models.score(model, latest, keep=("symbol", "close"))
     report = scored.join(entries.select("symbol", "currency"), "symbol").select(
@@ -71,16 +90,13 @@ def scan(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF, days:
         F.when(F.col("probability") > 0.5, F.lit(BUY)).otherwise(F.lit(SELL)).alias("signal"),
         F.bround(100 * F.col("probability"), 2).alias("confidence"),
     )
-    bar_counts = bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_bars"))
-    skipped = entries.join(report.select(F.col("ticker").alias("symbol")), "symbol", "left_anti").join(
-        bar_counts, "symbol", "left"
-    )
-    reason = (
-        F.when(F.col("n_bars").isNull(), F.lit("no bars in the lookback window"))
-        .when(F.col("n_bars") < min_bars, F.format_string("only %d bars, %d needed", F.col("n_bars"), F.lit(min_bars)))
-        .otherwise(F.lit("no complete feature row"))
-    )
-    return report, skipped.select("symbol", F.coalesce("n_bars", F.lit(0)).alias("n_bars"), reason.alias("reason"))
+    return report, skipped_entries(entries, bars, latest, min_bars)
+
+
+def watchlist_scan_skipped(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF, days: int = 100) -> DataFrame:
+    """Watchlist entries the daily scan cannot score, with the reason."""
+    entries, bars, latest = scan_inputs(spark, tables_dir, as_of, days)
+    return skipped_entries(entries, bars, latest)
 
 
 def watchlist_scan(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF, days: int = 100,
@@ -93,8 +109,9 @@ def watchlist_scan(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS
     report = materialize(spark, report.withColumn("report_date", F.lit(date)))
     write_dated_csv(report.orderBy(F.col("confidence").desc(), "ticker"), report_dir(spark, tables_dir, "daily_scan"))
     skipped = skipped.withColumn("report_date", F.lit(date))
-    write_dated_csv(skipped, report_dir(spark, tables_dir, "daily_scan_skipped"))
-    for row in skipped.collect():
+    skipped_path = report_dir(spark, tables_dir, "daily_scan_skipped")
+    write_dated_csv(skipped, skipped_path)
+    for row in spark.read.option("header", True).csv(skipped_path).where(F.col("report_date") == date).take(show):
         log.warning("scan %s skipped %s: %s", date, row["symbol"], row["reason"])
     ranked = report.orderBy(F.col("confidence").desc(), F.col("ticker")).select(*REPORT_COLUMNS)
     for row in ranked.limit(show).collect():
