@@ -177,6 +177,7 @@ def test_sequence_windows(spark):
     feats = ("close",)
     params = sequences.fit_scaler(rows, feats)
     out = sequences.sequence_windows(rows, params, 30, feats).orderBy("ts").collect()
+    assert sequences.sequence_windows_in_sample(rows, 30, feats).orderBy("ts").collect() == out
     assert len(out) == 2
     assert out[0].target == 0 and len(out[0].x) == 30 and out[0].x[0][0] == 0.0
     assert out[0].x[29][0] == pytest.approx(29 / 31)

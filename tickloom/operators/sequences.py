@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.clean import apply_minmax, fit_minmax
-from tickloom.operators.windows import SYMBOL, Keys, ordered
+from tickloom.operators.windows import SYMBOL, Keys, ordered, whole
 
 SEQUENCE_FEATURES = ("sma_20", "sma_50", "ema_20", "macd", "macd_signal", "adx", "rsi_14", "stoch_k", "roc", "atr")
 
@@ -37,6 +37,22 @@ def sequence_windows(labelled: DataFrame, params: DataFrame, length: int = 30,
     return out.where(F.size("x") == length).select(*keys, "ts", "x", "target")
 
 
+def sequence_windows_in_sample(labelled: DataFrame, length: int = 30,
+                               features: Sequence[str] = SEQUENCE_FEATURES, keys: Keys = SYMBOL) -> DataFrame:
+    """As :func:`sequence_windows` with the scaler fitted on the same rows:
+    min and max are whole-series window aggregates sharing the window
+    operator of the sample frames, so the rows are neither joined nor
+    computed twice."""
+    w = whole(keys)
+    scaled = []
+    for f in features:
+        lo, hi = F.min(f).over(w), F.max(f).over(w)
+        scaled.append(F.when(hi == lo, F.lit(0.0)).otherwise((F.col(f) - lo) / (hi - lo)).cast("float"))
+    rows = labelled.withColumn("_x", F.array(*scaled))
+    out = rows.withColumn("x", F.collect_list("_x").over(ordered(keys).rowsBetween(-length, -1)))
+    return out.where(F.size("x") == length).select(*keys, "ts", "x", "target")
+
+
 def latest_window(rows: DataFrame, params: DataFrame, length: int = 30,
                   features: Sequence[str] = SEQUENCE_FEATURES, keys: Keys = SYMBOL) -> DataFrame:
     """Each series' newest ``length`` rows, the newest included, scaled with

@@ -140,9 +140,13 @@ def quality_report(feed: DataFrame, late_days: int = 2) -> DataFrame:
     cells, weekend bars, late arrivals and broken price ranges of the daily
     feed (all but the first three over first deliveries)."""
     rows = feed.where(F.col("bar_interval") == "1d").select(
-        "symbol", "ts", "arrival", "row_id", *[nan_to_null(c).alias(c) for c in DAILY_VALUES]
+        "symbol", "ts", "arrival", "row_id",
+        *[nan_to_null(c).alias(c) for c in DAILY_VALUES],
+        # Raw values for comparing deliveries: NULL equals NULL and NaN
+        # equals NaN (grouping normalises NaN), but NaN differs from NULL.
+        F.struct(*[F.col(c) for c in DAILY_VALUES]).alias("_raw"),
     )
-    version = F.struct(*[F.col(c) for c in DAILY_VALUES])
+    version = F.col("_raw")
     per_bar = rows.groupBy("symbol", "ts").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_distinct(version).alias("_versions"),

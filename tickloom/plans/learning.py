@@ -152,9 +152,7 @@ def scaler_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sequence_windows(spark: SparkSession, tables_dir: str, length: int = 30) -> DataFrame:
     """Thirty-step windows of scaled features, labelled by the next row."""
-    rows = labelled_features(spark, tables_dir)
-    params = sequences.fit_scaler(rows)
-    return sequences.sequence_windows(rows, params, length)
+    return sequences.sequence_windows_in_sample(labelled_features(spark, tables_dir), length)
 
 
 def latest_sequence(spark: SparkSession, tables_dir: str, length: int = 30) -> DataFrame:

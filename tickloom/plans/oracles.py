@@ -355,7 +355,7 @@ versions AS (
     count(DISTINCT (coalesce(CAST(open AS VARCHAR), '~') || '|' || coalesce(CAST(high AS VARCHAR), '~') || '|' ||
                     coalesce(CAST(low AS VARCHAR), '~') || '|' || coalesce(CAST(close AS VARCHAR), '~') || '|' ||
                     coalesce(CAST(adj_close AS VARCHAR), '~') || '|' || coalesce(CAST(volume AS VARCHAR), '~'))) AS v
-  FROM rows GROUP BY symbol, ts
+  FROM bar_feed WHERE bar_interval = '1d' GROUP BY symbol, ts
 ),
 firsts AS (SELECT * FROM rows WHERE rn = 1)
 SELECT v.symbol, sum(v.n) AS rows, count(*) AS bars, sum(v.n - 1) AS redelivered,
@@ -477,6 +477,14 @@ FROM complete {W}) WHERE profit IS NOT NULL"""),
        THEN 100 * (close - min(low) OVER {_rows(14)}) / (max(high) OVER {_rows(14)} - min(low) OVER {_rows(14)}) END / 10, 0) * 10 AS factor,
   CASE WHEN lag(close, 60) OVER w <> 0 THEN (close - lag(close, 60) OVER w) / lag(close, 60) OVER w * 100 END AS profit
 FROM complete {W}) WHERE profit IS NOT NULL AND factor IS NOT NULL"""),
+    "profit_by_rsi_bucket": _window_query(f"""SELECT * FROM (SELECT symbol, ts,
+  round_even(CASE WHEN t < 13 THEN NULL WHEN l = 0 AND g > 0 THEN 100.0 WHEN l = 0 AND g = 0 THEN NULL
+                  ELSE 100 - 100 / (1 + g / l) END / 10, 0) * 10 AS factor,
+  CASE WHEN lag(close, 60) OVER w <> 0 THEN (close - lag(close, 60) OVER w) / lag(close, 60) OVER w * 100 END AS profit
+FROM (SELECT *, avg(gain) OVER {_rows(14)} AS g, avg(loss) OVER {_rows(14)} AS l FROM (
+  SELECT *, CASE WHEN close - lag(close) OVER w > 0 THEN close - lag(close) OVER w ELSE 0.0 END AS gain,
+            CASE WHEN lag(close) OVER w - close > 0 THEN lag(close) OVER w - close ELSE 0.0 END AS loss
+  FROM complete {W})) {W}) WHERE profit IS NOT NULL AND factor IS NOT NULL"""),
     "profit_by_macd": with_ctes(DAILY, COMPLETE, MACD_REC, recursive=True) + f"""SELECT * FROM (
   SELECT c.symbol, c.ts, r.e12 - r.e26 AS factor,
     CASE WHEN lag(c.close, 60) OVER w <> 0 THEN (c.close - lag(c.close, 60) OVER w) / lag(c.close, 60) OVER w * 100 END AS profit
