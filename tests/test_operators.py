@@ -127,7 +127,7 @@ def test_ewm_span_three():
 
 
 def test_rsi_on_flat_closes(spark):
-    assert rsi_wilder([5.0] * 20)[13:] == [100.0] * 7
+    assert rsi_wilder([5.0] * 20)[13:].tolist() == [100.0] * 7
     df = bars_frame(spark, [5.0] * 20)
     assert col_values(df.withColumn("r", rsi_simple_col(14)), "r") == [None] * 20
 
