@@ -52,3 +52,15 @@ def test_top_k_is_limited_before_the_shuffle(spark, small):
 def test_no_row_at_a_time_python(spark, small):
     for job in (indicators.ema, statistics.weekday_kruskal, scores.roc_auc, bars.clean_calendar_series):
         assert "BatchEvalPython" not in executed(job(spark, small)), job.__name__
+
+
+def test_panel_is_broadcast_only_below_its_row_bound(spark, small):
+    from tests.compare import assert_same
+    from tickloom.operators.enrich import join_panel
+
+    daily = inputs.complete(spark, small).select("symbol", "ts", "close")
+    panel = inputs.panel(spark, small)
+    checked = join_panel(daily, panel)
+    assert "BroadcastHashJoin" in executed(checked)
+    over_bound = join_panel(daily, panel, max_broadcast_rows=1)
+    assert_same(over_bound.toPandas(), checked.toPandas())

@@ -10,10 +10,24 @@ from pyspark.sql import functions as F
 from tickloom.operators.windows import SYMBOL, Keys, running, whole
 
 
-def join_panel(bars: DataFrame, panel: DataFrame) -> DataFrame:
-    """Exact-date left join of the panel (one row per date, broadcast: its
-    size is bounded by the calendar)."""
-    return bars.join(F.broadcast(panel), "ts", "left")
+# Most rows a panel may have and still be broadcast.  A panel has one row per
+# calendar date (about 365 a year), so real panels sit far below this.
+PANEL_BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else
+    unchanged (the planner then shuffles both sides).  The check reads at most
+    ``max_rows + 1`` rows, so it stays cheap whatever the size."""
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
+
+
+def join_panel(bars: DataFrame, panel: DataFrame, max_broadcast_rows: int = PANEL_BROADCAST_MAX_ROWS) -> DataFrame:
+    """Exact-date left join of the panel.  The panel is broadcast after its
+    row count is checked, so the bars are never shuffled by date; a panel
+    over the bound is joined by a shuffle join instead."""
+    return bars.join(broadcast_if_small(panel, max_broadcast_rows), "ts", "left")
 
 
 def fill_along_series(df: DataFrame, cols: Sequence[str], keys: Keys = SYMBOL) -> DataFrame:

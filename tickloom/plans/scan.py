@@ -58,7 +58,9 @@ def scan_inputs(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF
     """Entries, their lookback bars, and each eligible entry's newest feature row."""
     entries = scan_entries(inputs.table(spark, tables_dir, "watchlist"), inputs.table(spark, tables_dir, "instruments"))
     complete = complete_bars(inputs.daily(spark, tables_dir))
-    bars = lookback_scan(scan_bars(entries, vn_daily_bars(spark, tables_dir), complete), as_of, days)
+    # The lookback bars of the entries are small (entries x days) and feed
+    # both the report and the skipped list, so the feeds are scanned once.
+    bars = materialize(spark, lookback_scan(scan_bars(entries, vn_daily_bars(spark, tables_dir), complete), as_of, days))
     counted = bars.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("symbol")))
     eligible = counted.where(F.col("_n") >= min_bars).drop("_n")
     latest = latest_row(feature_table(eligible, inputs.panel(spark, tables_dir)))
