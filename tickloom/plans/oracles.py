@@ -554,6 +554,14 @@ long AS (
        THEN regr_sxy(a.value, b.value) / sqrt(regr_sxx(a.value, b.value) * regr_syy(a.value, b.value)) END AS r
 FROM long a JOIN long b ON a.symbol = b.symbol AND a.ts = b.ts
 GROUP BY a.symbol, a.column_name, b.column_name""",
+    "return_density": with_ctes(DAILY, COMPLETE, RETURNS, """v AS (SELECT symbol, log_return AS x FROM returns WHERE log_return IS NOT NULL),
+st AS (
+  SELECT symbol, count(*) AS n, stddev_samp(x) AS s, min(x) AS lo, max(x) AS hi
+  FROM v GROUP BY symbol HAVING stddev_samp(x) > 0
+),
+grid AS (SELECT symbol, n, s * pow(n, -0.2) AS h, j, lo + j * (hi - lo) / 199 AS gx FROM st, generate_series(0, 199) g(j))""") + """SELECT grid.symbol, CAST(j AS INTEGER) AS j, gx AS x,
+  sum(exp(-((gx - x) / h) * ((gx - x) / h) / 2)) / (n * h * sqrt(2 * pi())) AS density
+FROM grid JOIN v ON grid.symbol = v.symbol GROUP BY grid.symbol, j, gx, n, h""",
     "return_histogram": with_ctes(DAILY, COMPLETE, RETURNS, """v AS (SELECT symbol, log_return AS x FROM returns WHERE log_return IS NOT NULL),
 st AS (SELECT symbol, min(x) AS lo, max(x) AS hi, CAST(ceil(log2(count(*))) + 1 AS INTEGER) AS k FROM v GROUP BY symbol),
 bins AS (
