@@ -109,7 +109,7 @@ def watchlist_scan(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS
     report, skipped = scan(spark, tables_dir, as_of, days)
     date = as_of.strftime("%Y-%m-%d")
     report = materialize(spark, report.withColumn("report_date", F.lit(date)))
-    write_dated_csv(report.orderBy(F.col("confidence").desc(), "ticker"), report_dir(spark, tables_dir, "daily_scan"))
+    write_dated_csv(report, report_dir(spark, tables_dir, "daily_scan"), order=(F.col("confidence").desc(), F.col("ticker")))
     skipped = skipped.withColumn("report_date", F.lit(date))
     skipped_path = report_dir(spark, tables_dir, "daily_scan_skipped")
     write_dated_csv(skipped, skipped_path)

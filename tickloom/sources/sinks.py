@@ -4,8 +4,9 @@ replacement, and dated CSV reports."""
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,11 +14,13 @@ log = logging.getLogger("tickloom")
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
-    """Write Parquet partitioned by ``partition_col``, one file per partition
-    value (rows are clustered by that column first).  With ``overwrite``
-    only partitions present in ``df`` are replaced (dynamic overwrite)."""
+    """Write Parquet partitioned by ``partition_col``, rows clustered by that
+    column and sorted by time within each file.  The rebalance hint lets
+    adaptive execution write a small partition value as one file and split a
+    skewed one over several tasks.  With ``overwrite`` only partitions
+    present in ``df`` are replaced (dynamic overwrite)."""
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)
         .sortWithinPartitions(partition_col, *[c for c in ("ts",) if c in df.columns])
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
@@ -39,10 +42,14 @@ def replace_partition(batch: DataFrame, path: str, partition_col: str) -> None:
     write_partitioned(batch, path, partition_col, mode="overwrite")
 
 
-def write_dated_csv(df: DataFrame, path: str, date_col: str = "report_date") -> None:
-    """One UTF-8 CSV with a header per report date; a rerun of a date replaces it."""
+def write_dated_csv(df: DataFrame, path: str, date_col: str = "report_date", order: Sequence[Column] = ()) -> None:
+    """UTF-8 CSV with a header, one folder per report date; a rerun of a date
+    replaces it.  A report is written as one file sorted by ``order`` unless
+    it is large, when adaptive execution splits it over several tasks
+    (rebalance hint) rather than funnel it through one."""
     (
-        df.coalesce(1)
+        df.hint("rebalance", date_col)
+        .sortWithinPartitions(date_col, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", True)

@@ -51,7 +51,7 @@ def merge_keyed(
     checkpoint_root(spark)
     merged = merged.checkpoint(eager=True)
     (
-        merged.repartition(partition_col)
+        merged.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
