@@ -258,3 +258,33 @@ def test_normalize_raw_vendor_frames(spark):
         normalize_bars(raw.drop("Vol"), symbol="AAA")
     stored = spark.createDataFrame([("2024-01-02", 1.0)], "index string, close double")
     assert with_time_column(stored).columns == ["close", "ts"]
+
+
+def test_formatted_summary_text(spark):
+    figures = spark.createDataFrame(
+        [("AAA", 0.123456, -0.5, 0.0, -0.12341, 1.0, 1.23456, 12345), ("BBB", 0.0, 0.0, 0.0, 0.0, 0.0, None, 0)],
+        "symbol string, total_return double, buy_hold_return double, max_dd_strategy double, "
+        "max_dd_buy_hold double, win_rate double, sharpe double, n_trades long",
+    )
+    rows = {r.symbol: r for r in strategy.formatted_summary(figures, ("symbol",)).collect()}
+    a = rows["AAA"]
+    assert (a.total_return, a.buy_hold_return, a.max_dd_strategy, a.max_dd_buy_hold, a.win_rate) == (
+        "12.35%", "-50.00%", "0.00%", "-12.34%", "100.00%"
+    )
+    assert (a.sharpe, a.n_trades) == ("1.23", "12,345")
+    assert (rows["BBB"].sharpe, rows["BBB"].n_trades) == (None, "0")
+
+
+def test_union_keeps_repeats_and_periods_are_distinct(spark):
+    from tickloom.operators.symbols import distinct_periods, union_lists
+
+    us = spark.createDataFrame([("AAA",), ("BBB",)], "symbol string")
+    vn = spark.createDataFrame([("VIC.VN",), ("VIC.VN",), ("AAA",)], "symbol string")
+    assert sorted(r.symbol for r in union_lists(us, vn).collect()) == ["AAA", "AAA", "BBB", "VIC.VN", "VIC.VN"]
+    assert sorted(r.symbol for r in union_lists(us, vn, distinct=True).collect()) == ["AAA", "BBB", "VIC.VN"]
+    days = spark.createDataFrame(
+        [(dt.datetime(2023, 1, 2),), (dt.datetime(2023, 1, 9),), (dt.datetime(2024, 1, 3),), (None,)],
+        "ts timestamp_ntz",
+    )
+    assert sorted(r.year for r in distinct_periods(days).where("year IS NOT NULL").collect()) == [2023, 2024]
+    assert sorted(r.weekday for r in distinct_periods(days, "weekday").where("weekday IS NOT NULL").collect()) == [0, 2]

@@ -64,3 +64,14 @@ def test_panel_is_broadcast_only_below_its_row_bound(spark, small):
     assert "BroadcastHashJoin" in executed(checked)
     over_bound = join_panel(daily, panel, max_broadcast_rows=1)
     assert_same(over_bound.toPandas(), checked.toPandas())
+
+
+def test_performance_report_formats_every_summary_row(spark, small):
+    figures = scores.performance_summary(spark, small).toPandas()
+    report = scores.performance_report(spark, small).toPandas()
+    assert len(report) == len(figures)
+    merged = figures.merge(report, on=["model_name", "symbol"], suffixes=("", "_text"))
+    for _, row in merged.iterrows():
+        assert row.total_return_text == f"{row.total_return * 100:.2f}%" or abs(
+            float(row.total_return_text[:-1]) - row.total_return * 100) <= 0.005 + 1e-9
+        assert row.n_trades_text == f"{int(row.n_trades):,}"

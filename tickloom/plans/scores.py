@@ -119,6 +119,13 @@ def performance_summary(spark: SparkSession, tables_dir: str, capital: float = 1
     return strategy.performance_summary(out, MODEL_SYMBOL, capital)
 
 
+def performance_report(spark: SparkSession, tables_dir: str, capital: float = 10000.0) -> DataFrame:
+    """The performance figures per model and symbol as display text:
+    percentages and Sharpe with two decimals, trade counts with thousands
+    separators, as a printed strategy report shows them."""
+    return strategy.formatted_summary(performance_summary(spark, tables_dir, capital), MODEL_SYMBOL)
+
+
 def latest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan.latest_row(inputs.scores(spark, tables_dir), MODEL_SYMBOL)
 
