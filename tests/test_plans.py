@@ -75,3 +75,22 @@ def test_performance_report_formats_every_summary_row(spark, small):
         assert row.total_return_text == f"{row.total_return * 100:.2f}%" or abs(
             float(row.total_return_text[:-1]) - row.total_return * 100) <= 0.005 + 1e-9
         assert row.n_trades_text == f"{int(row.n_trades):,}"
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_partitioned_write_keeps_each_small_value_in_one_file(spark, tmp_path, adaptive):
+    import glob
+
+    from tickloom.sources.sinks import write_partitioned
+
+    df = spark.range(4000).selectExpr("CAST(id % 7 AS STRING) AS symbol", "id", "CAST(id AS DOUBLE) AS ts").repartition(16)
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        write_partitioned(df, str(tmp_path / "t"), "symbol")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    folders = glob.glob(str(tmp_path / "t" / "symbol=*"))
+    assert len(folders) == 7
+    assert all(len(glob.glob(f + "/*.parquet")) == 1 for f in folders)
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 4000

@@ -13,14 +13,23 @@ from pyspark.sql.types import StructType
 log = logging.getLogger("tickloom")
 
 
+def clustered(df: DataFrame, column: str) -> DataFrame:
+    """``df`` clustered by ``column`` for a write partitioned by it.  With
+    adaptive execution on, the rebalance hint writes a small partition value
+    as one file and splits a skewed one over several tasks.  Without it (as
+    in streaming micro-batches, where Spark turns adaptive execution off) the
+    hint does not cluster rows, so a plain repartition by the column is used."""
+    adaptive = df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    return df.hint("rebalance", column) if adaptive else df.repartition(column)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
     """Write Parquet partitioned by ``partition_col``, rows clustered by that
-    column and sorted by time within each file.  The rebalance hint lets
-    adaptive execution write a small partition value as one file and split a
-    skewed one over several tasks.  With ``overwrite`` only partitions
-    present in ``df`` are replaced (dynamic overwrite)."""
+    column (see :func:`clustered`) and sorted by time within each file.
+    With ``overwrite`` only partitions present in ``df`` are replaced
+    (dynamic overwrite)."""
     (
-        df.hint("rebalance", partition_col)
+        clustered(df, partition_col)
         .sortWithinPartitions(partition_col, *[c for c in ("ts",) if c in df.columns])
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
@@ -46,9 +55,9 @@ def write_dated_csv(df: DataFrame, path: str, date_col: str = "report_date", ord
     """UTF-8 CSV with a header, one folder per report date; a rerun of a date
     replaces it.  A report is written as one file sorted by ``order`` unless
     it is large, when adaptive execution splits it over several tasks
-    (rebalance hint) rather than funnel it through one."""
+    (see :func:`clustered`) rather than funnel it through one."""
     (
-        df.hint("rebalance", date_col)
+        clustered(df, date_col)
         .sortWithinPartitions(date_col, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

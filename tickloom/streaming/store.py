@@ -18,6 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tickloom.session import checkpoint_root
 from tickloom.sources.feed import first_delivery
+from tickloom.sources.sinks import clustered
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -51,7 +52,7 @@ def merge_keyed(
     checkpoint_root(spark)
     merged = merged.checkpoint(eager=True)
     (
-        merged.hint("rebalance", partition_col)
+        clustered(merged, partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
