@@ -2,8 +2,8 @@
 
 The incoming rows and the stored rows of the partitions they touch are
 combined and one row is kept per key: the smallest by ``order``.  Only the
-touched partitions are read (the semi join on the partition column prunes
-the rest) and only they are rewritten (dynamic partition overwrite).  The
+touched partitions are read (a literal filter on the partition column) and
+only they are rewritten (dynamic partition overwrite).  The
 merged rows are checkpointed before the write, so the write never reads the
 files it replaces.  Merging the same batch twice gives the same table.
 """
@@ -46,8 +46,14 @@ def merge_keyed(
     existing = read_if_exists(spark, path)
     rows = incoming
     if existing is not None:
-        touched = incoming.select(partition_col).distinct()
-        rows = existing.join(touched, partition_col, "left_semi").select(*incoming.columns).unionByName(incoming)
+        # The partition values a batch touches are few (at most one per day
+        # or month it covers), so they are brought to the driver and become a
+        # literal filter: the scan then lists only those partitions.  A join
+        # against them would read the whole table, since streaming batches
+        # run without adaptive execution and so without dynamic pruning.
+        touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
+        stored = existing.where(F.col(partition_col).isin(touched)).select(*incoming.columns)
+        rows = stored.unionByName(incoming)
     merged = first_delivery(rows, (*keys, partition_col), (*order, *values), order=order)
     checkpoint_root(spark)
     merged = merged.checkpoint(eager=True)
