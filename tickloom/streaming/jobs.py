@@ -104,8 +104,11 @@ def start_hot_pair_hourly(spark: SparkSession, source_dir: str, minute_store: st
         merge_keyed(session, batch, minute_store, ("symbol", "ts"), ("arrival", "row_id"), "day", _day())
         hour = F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz")
         touched = batch.select("symbol", hour.alias("_hour"), _day().alias("day")).distinct()
+        # Days touched by a batch are few: a literal filter prunes the store
+        # to them (streaming batches run without dynamic partition pruning).
+        days = [r[0] for r in touched.select("day").distinct().collect()]
         stored = session.read.parquet(minute_store)
-        minutes = stored.join(touched.select("day").distinct(), "day", "left_semi").withColumn("_hour", hour)
+        minutes = stored.where(F.col("day").cast("string").isin(days)).withColumn("_hour", hour)
         minutes = minutes.join(touched.select("symbol", "_hour"), ["symbol", "_hour"], "left_semi")
         hours = resample_ohlcv(minutes, F.col("_hour"), count_rows_as="minutes", required=())
         versioned = hours.withColumn("_newest_first", F.lit(-batch_id))

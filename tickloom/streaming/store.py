@@ -51,8 +51,10 @@ def merge_keyed(
         # literal filter: the scan then lists only those partitions.  A join
         # against them would read the whole table, since streaming batches
         # run without adaptive execution and so without dynamic pruning.
-        touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
-        stored = existing.where(F.col(partition_col).isin(touched)).select(*incoming.columns)
+        touched = [r[0] for r in incoming.select(F.col(partition_col).cast("string")).distinct().collect()]
+        # Compared as text: reading the table back may infer a date type for
+        # a partition column written as text.
+        stored = existing.where(F.col(partition_col).cast("string").isin(touched)).select(*incoming.columns)
         rows = stored.unionByName(incoming)
     merged = first_delivery(rows, (*keys, partition_col), (*order, *values), order=order)
     checkpoint_root(spark)
