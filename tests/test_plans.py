@@ -94,3 +94,29 @@ def test_partitioned_write_keeps_each_small_value_in_one_file(spark, tmp_path, a
     assert len(folders) == 7
     assert all(len(glob.glob(f + "/*.parquet")) == 1 for f in folders)
     assert spark.read.parquet(str(tmp_path / "t")).count() == 4000
+
+
+def test_first_delivery_collapses_a_hot_bar_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from tickloom.sources.feed import first_delivery
+
+    # One bar delivered 30,000 times (a third of all rows) beside 60,000 bars
+    # delivered once; two copies share the earliest arrival, so the smaller
+    # row id must win.
+    hot = spark.range(30000).select(
+        F.lit("HOT").alias("symbol"), F.lit(0).alias("ts"), (F.lit(50000) - F.col("id") % 15000).alias("arrival"),
+        (F.col("id") + 1000).alias("row_id"), F.col("id").cast("double").alias("close"),
+    )
+    cold = spark.range(60000).select(
+        F.concat(F.lit("S"), (F.col("id") % 100).cast("string")).alias("symbol"), F.col("id").alias("ts"),
+        F.col("id").alias("arrival"), (F.col("id") + 100000).alias("row_id"), F.lit(1.0).alias("close"),
+    )
+    rows = hot.unionByName(cold).repartition(8)
+    out = first_delivery(rows, ("symbol", "ts"), ("arrival", "row_id", "close"))
+    plan = executed(out)
+    assert plan.index("partial_min") > plan.index("Exchange hashpartitioning(symbol")
+    got = out.where("symbol = 'HOT'").collect()
+    # Copies 14999 and 29999 share the earliest arrival, 35001.
+    assert [(r.arrival, r.row_id, r.close) for r in got] == [(35001, 15999, 14999.0)]
+    assert out.count() == 60001
