@@ -105,7 +105,7 @@ def start_hot_pair_hourly(spark: SparkSession, source_dir: str, minute_store: st
         hour = F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz")
         touched = batch.select("symbol", hour.alias("_hour"), _day().alias("day")).distinct()
         # Days touched by a batch are few: a literal filter prunes the store
-        # to them (streaming batches run without dynamic partition pruning).
+        # to them when the scan is planned (see merge_keyed).
         days = [r[0] for r in touched.select("day").distinct().collect()]
         stored = session.read.parquet(minute_store)
         minutes = stored.where(F.col("day").cast("string").isin(days)).withColumn("_hour", hour)

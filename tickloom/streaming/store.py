@@ -48,9 +48,9 @@ def merge_keyed(
     if existing is not None:
         # The partition values a batch touches are few (at most one per day
         # or month it covers), so they are brought to the driver and become a
-        # literal filter: the scan then lists only those partitions.  A join
-        # against them would read the whole table, since streaming batches
-        # run without adaptive execution and so without dynamic pruning.
+        # literal filter: the scan then lists only those partitions.  A semi
+        # join against them read the whole table: dynamic partition pruning
+        # needs a broadcast join, which the planner did not choose for it.
         touched = [r[0] for r in incoming.select(F.col(partition_col).cast("string")).distinct().collect()]
         # Compared as text: reading the table back may infer a date type for
         # a partition column written as text.
