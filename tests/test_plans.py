@@ -120,3 +120,26 @@ def test_first_delivery_collapses_a_hot_bar_before_the_shuffle(spark):
     # Copies 14999 and 29999 share the earliest arrival, 35001.
     assert [(r.arrival, r.row_id, r.close) for r in got] == [(35001, 15999, 14999.0)]
     assert out.count() == 60001
+
+
+def test_latest_report_is_found_from_the_folder_listing(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tickloom.sources.sinks import read_latest_csv, write_dated_csv
+
+    schema = "ticker string, confidence double, report_date string"
+    path = str(tmp_path / "reports")
+    with pytest.raises(Exception):
+        read_latest_csv(spark, path, spark.createDataFrame([], schema).schema)
+    older = spark.createDataFrame([("AAA", 40.0, "2026-12-30"), ("BBB", 60.0, "2026-12-30")], schema)
+    newer = spark.createDataFrame([("CCC", 55.5, "2026-12-31"), ("DDD", 70.25, "2026-12-31")], schema)
+    write_dated_csv(older, path, order=(F.col("confidence").desc(),))
+    write_dated_csv(newer, path, order=(F.col("confidence").desc(),))
+    latest = read_latest_csv(spark, path, older.schema)
+    assert sorted((r.ticker, r.confidence, r.report_date) for r in latest.collect()) == [
+        ("CCC", 55.5, "2026-12-31"), ("DDD", 70.25, "2026-12-31")]
+    assert "PartitionFilters: [isnotnull(report_date" in formatted(latest)
+    # Rerunning a date replaces that date's report and keeps the others.
+    write_dated_csv(newer.where("ticker = 'DDD'"), path)
+    assert [r.ticker for r in read_latest_csv(spark, path, older.schema).collect()] == ["DDD"]
+    assert spark.read.schema(older.schema).option("header", True).csv(path).count() == 3

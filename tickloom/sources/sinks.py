@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +70,13 @@ def write_dated_csv(df: DataFrame, path: str, date_col: str = "report_date", ord
 
 
 def read_latest_csv(spark: SparkSession, path: str, schema: StructType, date_col: str = "report_date") -> DataFrame:
-    """Rows of the newest report date only (partition pruning on the date)."""
+    """Rows of the newest report date only.  The newest date is taken from
+    the partition folders of the listed files (no report is read to find
+    it), then the filter on the date prunes the scan to that folder.  Raises
+    ``ValueError`` when no report is stored."""
     reports = spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
-    newest = reports.select(F.max(date_col)).scalar()
-    return reports.where(F.col(date_col) == newest)
+    prefix = f"{date_col}="
+    dates = {unquote(part[len(prefix):]) for f in reports.inputFiles() for part in f.split("/") if part.startswith(prefix)}
+    if not dates:
+        raise ValueError(f"no report under {path}")
+    return reports.where(F.col(date_col) == max(dates))
