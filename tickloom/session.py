@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoint files of the lineage cuts are removed once their data is no
+    # longer referenced, so the shared checkpoint folder does not keep growing.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
