@@ -288,3 +288,21 @@ def test_union_keeps_repeats_and_periods_are_distinct(spark):
     )
     assert sorted(r.year for r in distinct_periods(days).where("year IS NOT NULL").collect()) == [2023, 2024]
     assert sorted(r.weekday for r in distinct_periods(days, "weekday").where("weekday IS NOT NULL").collect()) == [0, 2]
+
+
+def test_checkpoint_root_needs_a_configured_folder():
+    from types import SimpleNamespace
+
+    from tickloom.session import checkpoint_root
+
+    unset = SimpleNamespace(
+        conf=SimpleNamespace(get=lambda key, default=None: default),
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None),
+    )
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(unset)
+    named = SimpleNamespace(
+        conf=SimpleNamespace(get=lambda key, default=None: "hdfs://shared/ckpt/" if key == "spark.checkpoint.dir" else default),
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: "hdfs://shared/ckpt/run-1"),
+    )
+    assert checkpoint_root(named) == "hdfs://shared/ckpt"

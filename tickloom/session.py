@@ -49,17 +49,22 @@ def apply_runtime_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this must be a shared file system (HDFS, object store).
-    When the session names none, the context's checkpoint directory is used
-    if one was set, else a folder under the warehouse directory, which is
-    then registered as the context's checkpoint directory.
+    """The shared folder named by ``spark.checkpoint.dir``, else the
+    context's checkpoint directory when one was set.
+
+    On a cluster this must be a shared file system (HDFS, object store): jobs
+    cut lineage and keep tables, models, reports and stream state there, so
+    that the loss of an executor or a restart loses nothing.  No folder is
+    invented when neither is set, since a machine-local default would not
+    survive either.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tickloom_checkpoints"
+        raise RuntimeError(
+            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder; "
+            "stored tables, models, reports and stream state are kept under it"
+        )
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
