@@ -19,19 +19,12 @@ from tickloom.operators.indicators import sma_partial_col
 from tickloom.operators.metrics import classification_metrics, roc_auc
 from tickloom.plans import inputs
 from tickloom.plans.bars import lookback_scan
-from tickloom.plans.storage import model_dir, table_dir
-from tickloom.session import checkpoint_root
+from tickloom.plans.storage import materialize, model_dir, table_dir
 from tickloom.sources.feed import complete_bars
 
 AS_OF = dt.datetime(2026, 12, 31)
 
 
-def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from there."""
-    checkpoint_root(spark)
-    return df.checkpoint(eager=True)
-
-
 def labelled_features(spark: SparkSession, tables_dir: str, horizon: int = 1) -> DataFrame:
     return labels.forward_label(inputs.features(spark, tables_dir), horizon)
 

@@ -11,6 +11,7 @@ from tickloom.operators import metrics, scan, strategy
 from tickloom.operators.recurrences import with_recurrences
 from tickloom.operators.windows import ordered
 from tickloom.plans import inputs
+from tickloom.plans.storage import materialize
 
 MODEL = ("model_name",)
 MODEL_SYMBOL = ("model_name", "symbol")
@@ -44,7 +45,9 @@ def classification_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact AUC per model and symbol, and pooled per model (symbol NULL)."""
-    ties = metrics.score_ties(labelled_scores(spark, tables_dir), MODEL_SYMBOL)
+    # Tie counts (one row per model, symbol and distinct score) feed four
+    # branches below; they are stored once so the feed is landed once.
+    ties = materialize(spark, metrics.score_ties(labelled_scores(spark, tables_dir), MODEL_SYMBOL))
     per_symbol = metrics.auc_from_ties(ties, MODEL_SYMBOL)
     pooled = metrics.auc_from_ties(metrics.pool_ties(ties, MODEL), MODEL).withColumn("symbol", F.lit(None).cast("string"))
     cols = ("model_name", "symbol", "n_pos", "n_neg", "auc")

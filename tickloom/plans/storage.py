@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.session import fresh_run_path, source_key, workspace
+from tickloom.session import checkpoint_root, fresh_run_path, source_key, workspace
 
 
 def table_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -23,3 +23,9 @@ def report_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run (stream checkpoints and targets)."""
     return fresh_run_path(spark, "runs", name)
+
+
+def materialize(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from there."""
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
