@@ -44,8 +44,12 @@ def merge_keyed(
     incoming = incoming.withColumn(partition_col, partition_expr)
     values = [c for c in incoming.columns if c not in (*keys, *order, partition_col)]
     existing = read_if_exists(spark, path)
+    checkpoint_root(spark)
     rows = incoming
     if existing is not None:
+        # The batch is used twice below (its partition values, then its
+        # rows); it is stored once, so a stateful batch plan runs once.
+        incoming = incoming.checkpoint(eager=True)
         # The partition values a batch touches are few (at most one per day
         # or month it covers), so they are brought to the driver and become a
         # literal filter: the scan then lists only those partitions.  A semi
@@ -57,7 +61,6 @@ def merge_keyed(
         stored = existing.where(F.col(partition_col).cast("string").isin(touched)).select(*incoming.columns)
         rows = stored.unionByName(incoming)
     merged = first_delivery(rows, (*keys, partition_col), (*order, *values), order=order)
-    checkpoint_root(spark)
     merged = merged.checkpoint(eager=True)
     (
         clustered(merged, partition_col)
