@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import stats
 from tickloom.plans import inputs
+from tickloom.plans.storage import materialize
 
 
 def _with_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,8 +63,10 @@ def weekday_kruskal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seasonality_verdict(spark: SparkSession, tables_dir: str, alpha: float = 0.05) -> DataFrame:
-    """Weekday effect decided by the rank test at level ``alpha``."""
-    wv = _weekday_values(spark, tables_dir)
+    """Weekday effect decided by the rank test at level ``alpha``.  Both
+    tests read the same weekday returns, which are stored once so the feed
+    is landed once."""
+    wv = materialize(spark, _weekday_values(spark, tables_dir))
     return stats.seasonality_verdict(stats.weekday_anova(wv), stats.weekday_kruskal(wv), alpha=alpha)
 
 
