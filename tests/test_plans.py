@@ -143,3 +143,30 @@ def test_latest_report_is_found_from_the_folder_listing(spark, tmp_path):
     write_dated_csv(newer.where("ticker = 'DDD'"), path)
     assert [r.ticker for r in read_latest_csv(spark, path, older.schema).collect()] == ["DDD"]
     assert spark.read.schema(older.schema).option("header", True).csv(path).count() == 3
+
+
+def test_latest_sequence_against_a_brute_force_window(spark, small):
+    import numpy as np
+
+    from tickloom.operators.labels import forward_label
+    from tickloom.operators.sequences import SEQUENCE_FEATURES
+    from tickloom.plans import learning
+
+    features = inputs.features(spark, small)
+    feats = features.toPandas().sort_values(["symbol", "ts"])
+    fitted = forward_label(features).select("symbol", "ts").toPandas()
+    got = {r.symbol: (r.ts, np.array(r.x, dtype=float)) for r in learning.latest_sequence(spark, small).collect()}
+    expected = {}
+    for symbol, rows in feats.groupby("symbol"):
+        if len(rows) < 30:
+            continue
+        fit = rows.merge(fitted[fitted.symbol == symbol], on=["symbol", "ts"])
+        lo, hi = fit[list(SEQUENCE_FEATURES)].min(), fit[list(SEQUENCE_FEATURES)].max()
+        tail = rows.tail(30)[list(SEQUENCE_FEATURES)]
+        scaled = (tail - lo) / (hi - lo)
+        scaled.loc[:, hi == lo] = 0.0
+        expected[symbol] = (rows.ts.iloc[-1], scaled.to_numpy(dtype=float))
+    assert set(got) == set(expected)
+    for symbol, (ts, x) in expected.items():
+        assert got[symbol][0] == ts.to_pydatetime()
+        assert np.allclose(got[symbol][1], x, rtol=1e-6, atol=1e-6)

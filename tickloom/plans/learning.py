@@ -151,10 +151,13 @@ def sequence_windows(spark: SparkSession, tables_dir: str, length: int = 30) ->
 def latest_sequence(spark: SparkSession, tables_dir: str, length: int = 30) -> DataFrame:
     """The newest 30 feature rows per symbol scaled with the stored training
     scaler (fitted on the labelled rows and kept as a table)."""
+    # The feature rows feed both the scaler fit and the newest windows; they
+    # are stored once so the feature pipeline runs once.
+    features = materialize(spark, inputs.features(spark, tables_dir))
     path = table_dir(spark, tables_dir, "sequence_scaler")
-    sequences.fit_scaler(labelled_features(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    sequences.fit_scaler(labels.forward_label(features)).write.mode("overwrite").parquet(path)
     params = spark.read.parquet(path)
-    return sequences.latest_window(inputs.features(spark, tables_dir), params, length)
+    return sequences.latest_window(features, params, length)
 
 
 def sequence_score(spark: SparkSession, tables_dir: str, length: int = 30) -> DataFrame:
