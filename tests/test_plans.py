@@ -63,6 +63,8 @@ def test_panel_is_broadcast_only_below_its_row_bound(spark, small):
     checked = join_panel(daily, panel)
     assert "BroadcastHashJoin" in executed(checked)
     over_bound = join_panel(daily, panel, max_broadcast_rows=1)
+    assert "broadcast" in checked._jdf.queryExecution().logical().toString()
+    assert "broadcast" not in over_bound._jdf.queryExecution().logical().toString()
     assert_same(over_bound.toPandas(), checked.toPandas())
 
 
