@@ -172,3 +172,27 @@ def test_latest_sequence_against_a_brute_force_window(spark, small):
     for symbol, (ts, x) in expected.items():
         assert got[symbol][0] == ts.to_pydatetime()
         assert np.allclose(got[symbol][1], x, rtol=1e-6, atol=1e-6)
+
+
+def test_kline_quarantine_holds_exactly_the_unparsable_bodies(spark, tables):
+    import json
+
+    from tests.compare import duckdb_result
+    from tickloom.plans import markets
+    from tickloom.plans.storage import table_dir
+
+    folder = tables("odd")
+    markets.kline_bars(spark, folder)
+    stored = spark.read.parquet(table_dir(spark, folder, "kline_quarantine")).toPandas()
+    raw = duckdb_result(folder, "SELECT fetch_id, payload FROM kline_payloads")
+
+    def unparsable(body):
+        try:
+            rows = json.loads(body)
+        except ValueError:
+            return True
+        return not isinstance(rows, list) or any(not isinstance(r, list) for r in rows)
+
+    want = sorted(int(f) for f, p in zip(raw.fetch_id, raw.payload) if unparsable(p))
+    assert sorted(int(f) for f in stored.fetch_id) == want
+    assert want

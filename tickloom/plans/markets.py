@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tickloom.operators.enrich import macro_enrich as enrich_bars
 from tickloom.operators.symbols import qualify_vn, resolve_watchlist
 from tickloom.plans import inputs
-from tickloom.plans.storage import table_dir
+from tickloom.plans.storage import materialize, table_dir
 from tickloom.sources.feed import complete_bars
-from tickloom.sources.klines import kline_bars_from_parsed, parse_payloads, quarantined
+from tickloom.sources.klines import (
+    exploded_payloads, kline_bars_from_exploded, kline_bars_from_parsed, parse_payloads, quarantined_exploded,
+)
 from tickloom.sources.vietnam import parse_quotes, vn_bars_from_parsed
 
 log = logging.getLogger("tickloom")
@@ -53,10 +55,13 @@ def crypto_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kline_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode kline payloads into bars; bodies that are not valid JSON are
-    written to a quarantine table (fetch_id, symbol, fetched_at)."""
+    written to a quarantine table (fetch_id, symbol, fetched_at).  Bodies are
+    parsed once: the exploded rows are stored in the shared folder and both
+    the quarantine and the bars are read from there."""
     parsed = parse_payloads(inputs.table(spark, tables_dir, "kline_payloads"))
-    quarantined(parsed).write.mode("overwrite").parquet(table_dir(spark, tables_dir, "kline_quarantine"))
-    return kline_bars_from_parsed(parsed)
+    exploded = materialize(spark, exploded_payloads(parsed))
+    quarantined_exploded(exploded).write.mode("overwrite").parquet(table_dir(spark, tables_dir, "kline_quarantine"))
+    return kline_bars_from_exploded(exploded)
 
 
 def routed_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,16 +26,30 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-def quarantined(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("rows").isNull()).select("fetch_id", "symbol", "fetched_at")
+def exploded_payloads(parsed: DataFrame) -> DataFrame:
+    """One row per inner array ``k`` of each parsed payload; a body that is
+    not valid JSON keeps one row with NULL ``k`` and ``invalid`` set, so the
+    bars and the quarantine can both come from this one frame."""
+    return parsed.select(
+        "fetch_id", "symbol", "bar_interval", "fetched_at",
+        F.explode_outer("rows").alias("k"), F.col("rows").isNull().alias("invalid"),
+    )
+
+
+def quarantined_exploded(exploded: DataFrame) -> DataFrame:
+    """The bodies that are not valid JSON: fetch id, symbol and fetch time."""
+    return exploded.where(F.col("invalid")).select("fetch_id", "symbol", "fetched_at")
 
 
 def kline_bars_from_parsed(parsed: DataFrame) -> DataFrame:
     """One bar per (symbol, bar_interval, ts) from the earliest fetch, ties
     by the smallest fetch id; inner arrays shorter than 6 are dropped."""
-    rows = parsed.where(F.col("rows").isNotNull()).select(
-        "fetch_id", "symbol", "bar_interval", "fetched_at", F.explode("rows").alias("k")
-    ).where(F.size("k") >= 6)
+    return kline_bars_from_exploded(exploded_payloads(parsed))
+
+
+def kline_bars_from_exploded(exploded: DataFrame) -> DataFrame:
+    """As :func:`kline_bars_from_parsed`, from :func:`exploded_payloads`."""
+    rows = exploded.where(F.col("k").isNotNull() & (F.size("k") >= 6))
     bars = rows.select(
         "fetch_id", "symbol", "bar_interval", "fetched_at",
         epoch_millis_to_ntz(F.get("k", 0).try_cast("long")).alias("ts"),
