@@ -4,8 +4,9 @@ for each operator of this package."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickloom.llm import exact, mixing, packing, quality
+from tickloom.llm import credentials, exact, mixing, packing, quality, toxicity
 from tickloom.sources.tables import table_path
 
 
@@ -31,3 +32,22 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's tokens stand in full training sequences."""
     return packing.pack_documents(read_documents(spark, tables_dir))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold passwords, keys and tokens."""
+    documents = read_documents(spark, tables_dir)
+    return credentials.secret_report(credentials.find_secrets(documents, credentials.fit_scorer(documents)))
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    return toxicity.train(read_documents(spark, tables_dir), labels.where(~toxicity.held_out()))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, and how many of its words are."""
+    scores = toxicity.toxicity_scores(read_documents(spark, tables_dir), toxicity_model(spark, tables_dir))
+    return scores.select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans"
+    )
