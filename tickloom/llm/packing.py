@@ -10,6 +10,7 @@ runs, and the documents then find their places by their rank within their length
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -26,8 +27,8 @@ from tickloom.plans.storage import materialize
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 VOCABULARY = "word_bpe_49k.json"
-#: Words whose tokens a task remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 1 << 20
+#: Words whose tokens a worker remembers; the memory is emptied when full.
+REMEMBERED_WORDS = 3 << 19
 #: Pieces of one length are ranked in this many parts, so that no task ranks them all.
 RANK_PARTS = 256
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -37,11 +38,13 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+@functools.cache
 def word_tokenizer(path: str) -> Callable[[bytes], bytes]:
     """Token ids of a text as little-endian unsigned 32-bit numbers.
 
     For vocabularies that never join characters across white space: a text's
-    tokens are then those of its words, and words repeat."""
+    tokens are then those of its words, and words repeat.  The tasks of a worker
+    process share what they remember."""
     from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as file:

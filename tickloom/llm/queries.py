@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import credentials, exact, mixing, packing, quality, toxicity
+from tickloom.llm import credentials, exact, mixing, packing, quality, similar, toxicity
 from tickloom.sources.tables import table_path
 
 
@@ -51,3 +51,8 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans"
     )
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are nearly the same, directly or through others."""
+    return similar.similar_documents(read_documents(spark, tables_dir))

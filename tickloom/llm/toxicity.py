@@ -236,3 +236,20 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def held_out(doc_id: str = "doc_id") -> Column:
     """Every fifth document by checksum of its id is never learned from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, most: float = 0.7) -> DataFrame:
+    """``docs`` without the documents that score above ``most``; all columns are
+    kept, whatever their names."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, known = ToxicityModel(*shared.value), {}
+        for whole in batches:
+            for at in range(0, whole.num_rows, _BATCH * 4):
+                batch = whole.slice(at, _BATCH * 4)
+                words = [_WORD.findall((t or "").lower()) for t in batch.column("text").to_pylist()]
+                kept = [model.document_score(m) <= most for m in token_marginals(model, words, known)]
+                yield batch.filter(pa.array(kept, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
