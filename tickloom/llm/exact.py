@@ -48,7 +48,7 @@ def repeated_positions(digests: DataFrame, bits: int = FILTER_BITS) -> DataFrame
     return twice.groupBy(F.expr("position div 64").alias("word")).agg(F.bit_or(_bit(F.col("position"))).alias("mask"))
 
 
-def _with_suspicion(rows: DataFrame, repeated: DataFrame, bits: int) -> DataFrame:
+def with_suspicion(rows: DataFrame, repeated: DataFrame, bits: int) -> DataFrame:
     """Add ``suspect``: every filter position of the row's digest was hit more
     than once.  ``rows`` has ``text_sha256`` and no column of the filter's."""
     suspect = F.lit(True)
@@ -72,7 +72,7 @@ def copy_groups(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
     Columns: doc_id, keep_id, group_size, kept, text_sha256.
     """
     digests = materialize(docs.sparkSession, docs.select("doc_id", text_digest(F.col("text")).alias("text_sha256")))
-    rows = _with_suspicion(digests, repeated_positions(digests, bits), bits)
+    rows = with_suspicion(digests, repeated_positions(digests, bits), bits)
     suspects = rows.where("suspect").select("doc_id", "text_sha256")
     groups = suspects.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     columns = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
@@ -88,6 +88,6 @@ def without_copies(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
     ``doc_id``.  All columns are kept, whatever their names."""
     rows = docs.select(F.struct("*").alias("row"), text_digest(F.col("text")).alias("text_sha256"))
     digests = materialize(docs.sparkSession, rows.select("text_sha256"))
-    rows = _with_suspicion(rows, repeated_positions(digests, bits), bits)
+    rows = with_suspicion(rows, repeated_positions(digests, bits), bits)
     last = rows.where("suspect").groupBy("text_sha256").agg(F.max_by("row", F.struct("row.doc_id")).alias("row"))
     return rows.where("not suspect").select("row").unionByName(last.select("row")).select("row.*")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import credentials, exact, mixing, packing, quality, similar, toxicity
+from tickloom.llm import credentials, exact, lines, mixing, packing, quality, repeats, similar, toxicity
 from tickloom.sources.tables import table_path
 
 
@@ -56,3 +56,14 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are nearly the same, directly or through others."""
     return similar.similar_documents(read_documents(spark, tables_dir))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document an earlier one already holds, and what remains."""
+    found = repeats.without_repeats(read_documents(spark, tables_dir))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which lines of the corpus repeat, exactly or but for a few edits."""
+    return lines.similar_lines(read_documents(spark, tables_dir))
