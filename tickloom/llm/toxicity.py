@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents of each class that the field is fitted on, drawn by hash.
-SAMPLE = 3000
+SAMPLE = 2000
 _WORD = re.compile(r"\w+")
 _FEATURE_BITS = 18
 _WINDOW = 64
