@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import byte_texts
 from tickloom.llm.graph import components
 from tickloom.llm.hashing import SpanHasher, mix, slices
+from tickloom.llm.membership import bits_among, in_bits
 from tickloom.plans.storage import materialize
 
 MAX_EDITS = 2
 #: Shorter lines, in bytes, are joined with equal ones only: two edits can make any
 #: short word into another.
 LEAST_BYTES = 20
-#: Positions of the filter of lines to compare: 8 MB at most.
-_WANTED_BITS = 1 << 26
 
 
 def edits_within(a: bytes, b: bytes, most: int) -> bool:
@@ -103,22 +102,17 @@ def _signatures(docs: DataFrame, most: int) -> DataFrame:
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(line_id, line) of the wanted lines."""
-    position = F.pmod("line_id", F.lit(_WANTED_BITS))
-    words = wanted.groupBy(F.floor(position / 64).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(position, F.lit(64)).cast("int"))).alias("mask")
-    ).toPandas()
-    bits = np.zeros(_WANTED_BITS // 64, dtype=np.int64)
-    bits[words["word"].to_numpy(dtype=np.int64)] = words["mask"].to_numpy(dtype=np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    shared = docs.sparkSession.sparkContext.broadcast(bits_among(wanted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, found = byte_texts(batch), {}
             for first, hasher, of, starts, ends in _line_ids(texts):
-                ids = hasher.spans(starts, ends).view(np.int64)
-                at = ids % _WANTED_BITS
+                ids = hasher.spans(starts, ends)
+                kept = in_bits(shared.value, ids)
+                ids = ids.view(np.int64)
                 begins = np.cumsum([0, *(len(t) + 1 for t in texts[first:])])[of]
-                for i in np.flatnonzero((shared.value[at // 64] >> (at % 64)) & 1):
+                for i in np.flatnonzero(kept):
                     found[int(ids[i])] = texts[first + of[i]][starts[i] - begins[i] : ends[i] - begins[i]]
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())], ["line_id", "line"])
 

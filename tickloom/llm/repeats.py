@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +19,13 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import byte_texts
 from tickloom.llm.exact import FILTER_BITS, repeated_positions, with_suspicion
 from tickloom.llm.hashing import SpanHasher, slices
+from tickloom.llm.membership import in_bits, repeated_bits
 from tickloom.llm.suffixes import suffix_array, words_at
 from tickloom.plans.storage import materialize
 
 LENGTH = 50
 _ANCHOR = 24
 _STARTS = LENGTH - _ANCHOR + 1  # strings of LENGTH bytes that hold a given anchor
-#: Positions of the filter of repeated anchors: 8 MB.  A fuller filter lets more
-#: anchors through to the suffix arrays, which decide.
-_REPEATED_BITS = 1 << 26
 #: Text bytes whose anchors are counted together, to bound a group's memory.
 _BYTES_A_GROUP = 32 << 20
 _NO_ID = -(2**63)
@@ -62,36 +59,13 @@ def _batch_anchors(texts: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.nda
 
 
 def _repeated_anchors(texts: DataFrame) -> np.ndarray:
-    """A filter of the anchors that stand in several texts, as bits."""
+    """A filter of the anchors that stand in several texts."""
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    groups = max(16, -(-size // _BYTES_A_GROUP))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(h) for _, _, h in _batch_anchors(byte_texts(batch))]
-            if not found:
-                continue
-            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
-            # Twice is enough to tell that an anchor is repeated.
-            hashes = np.repeat(hashes, np.minimum(counts, 2))
-            group = hashes % np.uint64(groups)
-            order = np.argsort(group, kind="stable")
-            names, at = np.unique(group[order], return_index=True)
-            codes = (hashes[order] >> np.uint64(32)).astype("<u4")
-            parts = [p.tobytes() for p in np.split(codes, at[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), pa.array(parts, pa.binary())], ["group", "codes"])
-
-    def repeated(part: pd.DataFrame) -> pd.DataFrame:
-        codes = np.sort(np.frombuffer(b"".join(part["codes"]), dtype="<u4"))
-        twice = np.unique(codes[1:][codes[1:] == codes[:-1]])
-        position = twice.astype(np.int64) % _REPEATED_BITS
-        return pd.DataFrame({"word": position // 64, "mask": np.left_shift(np.int64(1), position % 64)})
-
-    words = texts.select("text").mapInArrow(run, "group long, codes binary").groupBy("group").applyInPandas(repeated, "word long, mask long")
-    words = words.groupBy("word").agg(F.bit_or("mask").alias("mask")).toPandas()
-    bits = np.zeros(_REPEATED_BITS // 64, dtype=np.int64)
-    bits[words["word"].to_numpy()] = words["mask"].to_numpy()
-    return bits
+    def hashes(batch: pa.RecordBatch) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.uint64), *(np.unique(h) for _, _, h in _batch_anchors(byte_texts(batch)))])
+
+    return repeated_bits(texts.select("text"), hashes, max(16, -(-size // _BYTES_A_GROUP)))
 
 
 def _surroundings(texts: DataFrame) -> DataFrame:
@@ -105,8 +79,7 @@ def _surroundings(texts: DataFrame) -> DataFrame:
             for first, last in slices(all_texts, 1 << 22):
                 columns: tuple[list, ...] = ([], [], [], [])
                 for i, positions, hashes in _batch_anchors(all_texts[first:last]):
-                    at = (hashes >> np.uint64(32)).astype(np.int64) % _REPEATED_BITS
-                    kept = (shared.value[at // 64] >> (at % 64)) & 1 == 1
+                    kept = in_bits(shared.value, hashes)
                     text, positions = all_texts[first + i], positions[kept]
                     starts = np.maximum(positions - (_STARTS - 1), 0)
                     columns[0].append(hashes[kept].view(np.int64))

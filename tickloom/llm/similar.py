@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import byte_texts
 from tickloom.llm.graph import components
-from tickloom.llm.hashing import shingles, slices, word_hashes
-from tickloom.llm.membership import maybe_among
+from tickloom.llm.hashing import mix, shingles, slices, word_hashes
+from tickloom.llm.membership import in_bits, maybe_among, repeated_bits
 from tickloom.plans.storage import materialize
 
 #: Shingle frequencies are counted in this many hashed cells, to order shingles
@@ -36,6 +36,8 @@ _CELL_BITS, _CELL_PARTS = 18, 8
 _SKETCH_BITS = 512
 #: Longer index lists are split into chunks that are compared pair by pair.
 _CHUNK = 4096
+#: Index entries whose lists are counted together, to bound a group's memory.
+_TOKENS_A_GROUP = 1 << 21
 _SMALL, _BLOCK, _LEADS = 32, 256, 64
 
 
@@ -114,6 +116,7 @@ class _Lists:
         self.component = batch["component"].to_numpy()
         self.size = batch["n_shingles"].to_numpy()
         self.most_common = self.size - batch["position"].to_numpy()
+        self.native = batch["native"].to_numpy()
         self.chunk = batch["chunk"].to_numpy()
         self.mixed = (batch["low"] != batch["high"]).to_numpy()
         self.sketch = np.frombuffer(b"".join(batch["sketch"]), dtype=np.uint64).reshape(len(batch), -1)
@@ -124,6 +127,7 @@ class _Lists:
         total = self.size[i] + self.size[j]
         common = -(-self.percent * total // (100 + self.percent))
         fits = (self.component[i] != self.component[j]) & (np.minimum(self.most_common[i], self.most_common[j]) >= common)
+        fits &= self.native[i] | self.native[j]
         fits &= ~self.mixed[i] | (self.chunk[i] != self.chunk[j])
         out = np.full(fits.shape, 1 << 30)
         if fits.any():
@@ -204,8 +208,63 @@ def _candidates(entries: DataFrame, percent: int, leads_only: bool) -> DataFrame
     return lists.mapInArrow(run, "a long, b long").distinct()
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _list_entries(batch: pa.RecordBatch, percent: int) -> dict[str, np.ndarray]:
+    """Places of a batch of sets in the index lists.
+
+    A list belongs to a shingle and a range of set sizes, each range reaching as far
+    as similar sets can differ.  A set stands in the lists of its own range and, as
+    the larger partner, of the next smaller one, unless its shingle stands too far
+    behind for any partner there."""
+    prefix, sizes = batch.column("prefix"), batch.column("n_shingles").to_numpy()
+    counts = np.diff(prefix.offsets.to_numpy())
+    row = np.repeat(np.arange(len(sizes)), counts)
+    position = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    shingle = prefix.flatten().to_numpy().view(np.uint64)
+    share, ratio = percent / (100 + percent), 100 / percent
+    size = sizes[row]
+    own = np.floor(np.log(size) / np.log(ratio) + 1e-9)
+    out: dict[str, list] = {"token": [], "row": [], "position": [], "native": []}
+    for back in (0, 1):
+        smallest = np.maximum(np.power(ratio, own - back) - 1, size / ratio)
+        kept = size - position >= np.floor(share * (size + smallest))
+        out["token"].append(mix(shingle[kept] ^ mix((own[kept] - back + 2).astype(np.uint64))))
+        out["row"].append(row[kept])
+        out["position"].append(position[kept])
+        out["native"].append(np.full(int(kept.sum()), not back))
+    return {name: np.concatenate(parts) for name, parts in out.items()}
+
+
+def _index_entries(sets: DataFrame, percent: int) -> DataFrame:
+    """Entries of the index lists that hold at least two sets, and few others."""
+    spark = sets.sparkSession
+    tokens = sets.agg(F.sum(F.size("prefix").cast("long"))).first()[0] or 0
+    found = repeated_bits(sets, lambda batch: _list_entries(batch, percent)["token"], max(16, -(-tokens // _TOKENS_A_GROUP)))
+    shared = spark.sparkContext.broadcast(found)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lists = _list_entries(batch, percent)
+            kept = in_bits(shared.value, lists["token"])
+            rows = pa.array(lists["row"][kept])
+            own = [batch.column(c).take(rows) for c in ("set_id", "n_shingles", "sketch")]
+            columns = [pa.array(lists["token"][kept].view(np.int64)), pa.array(lists["native"][kept]), pa.array(lists["position"][kept]), *own]
+            yield pa.RecordBatch.from_arrays(columns, ["token", "native", "position", "set_id", "n_shingles", "sketch"])
+
+    entries = materialize(spark, sets.mapInArrow(run, "token long, native boolean, position long, set_id long, n_shingles long, sketch binary"))
+    long_lists = entries.groupBy("token").agg(F.ceil(F.count("*") / _CHUNK).alias("chunks")).where("chunks > 1")
+    entries = entries.join(long_lists, "token", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+    entries = entries.withColumns({"chunk": F.pmod(F.xxhash64("set_id"), "chunks"), "other": F.explode(F.expr("sequence(0L, chunks - 1)"))})
+    return entries.select(
+        "token", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "native", "set_id", "n_shingles", "position", "sketch"
+    )
+
+
+def _linked_pairs(docs: DataFrame, rows: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough."""
+    pairs = materialize(docs.sparkSession, pairs)
+    sets = _shingles_of(docs, rows, pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), n)
     one = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
     other = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -228,22 +287,16 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     rows = materialize(spark, _indexed_sets(docs, n, percent))
-    sets = rows.where("set_id is not null").dropDuplicates(["set_id"])
-    postings = sets.select("set_id", F.posexplode("prefix").alias("position", "token"))
-    shared = postings.groupBy("token").agg(F.count("*").alias("length")).where("length > 1")
-    entries = postings.join(shared, "token").join(sets.select("set_id", "n_shingles", "sketch"), "set_id")
-    chunks = F.ceil(F.col("length") / _CHUNK)
-    entries = entries.withColumns({"chunk": F.pmod(F.xxhash64("set_id"), chunks), "other": F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1))})
-    entries = materialize(spark, entries.select(
-        "token", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "set_id", "n_shingles", "position", "sketch"
-    ))
-    first = materialize(spark, _candidates(entries.withColumn("component", F.col("set_id")), percent, leads_only=True))
-    compared = _shingles_of(docs, rows, entries.select("set_id").distinct(), n)
-    links = materialize(spark, _linked(first, compared, percent))
+    sets = materialize(spark, rows.where("set_id is not null").dropDuplicates(["set_id"]).drop("doc_id"))
+    entries = _index_entries(sets, percent)
+    alone = entries.withColumn("component", F.col("set_id"))
+    # One partner a set is enough to join it to its group.
+    leads = _candidates(alone, percent, leads_only=True).groupBy("b").agg(F.min("a").alias("a"))
+    links = materialize(spark, _linked_pairs(docs, rows, leads, n, percent))
     groups = components(links)
     labelled = entries.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    second = materialize(spark, _candidates(labelled, percent, leads_only=False))
-    groups = components(links.unionByName(_linked(second, compared, percent)))
+    rest = _linked_pairs(docs, rows, _candidates(labelled, percent, leads_only=False), n, percent)
+    groups = components(links.unionByName(rest))
     placed = rows.select("doc_id", "n_shingles", "set_id").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = materialize(spark, placed.withColumn("component", F.coalesce("component", "set_id")))
     smallest = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
