@@ -34,6 +34,8 @@ _CELL_BITS, _CELL_PARTS = 18, 8
 #: Bits of a set's parity sketch: sets differ in at least as many shingles as
 #: their sketches differ in bits.
 _SKETCH_BITS = 512
+#: The same for the sets that are compared in full, which can be long.
+_WIDE_BITS = 1 << 14
 #: Longer index lists are split into chunks that are compared pair by pair.
 _CHUNK = 4096
 #: Index entries whose lists are counted together, to bound a group's memory.
@@ -83,6 +85,11 @@ def _set_id(found: np.ndarray) -> int | None:
     return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).astype(np.int64)) if len(found) else None
 
 
+def _parity_sketch(found: np.ndarray, bits: int) -> bytes:
+    parity = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(parity.astype(np.uint8)).tobytes()
+
+
 def _indexed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, n))
 
@@ -97,8 +104,7 @@ def _indexed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 ids.append(_set_id(found))
                 # A stable sort by frequency keeps ties in hash order.
                 prefixes.append(found[np.argsort(level, kind="stable")[:kept]].view(np.int64))
-                parity = np.bincount((found & np.uint64(_SKETCH_BITS - 1)).astype(np.int64), minlength=_SKETCH_BITS) & 1
-                sketches.append(np.packbits(parity.astype(np.uint8)).tobytes())
+                sketches.append(_parity_sketch(found, _SKETCH_BITS))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
                 ["doc_id", "n_shingles", "set_id", "prefix", "sketch"],
@@ -264,9 +270,22 @@ def _index_entries(sets: DataFrame, percent: int) -> DataFrame:
 def _linked_pairs(docs: DataFrame, rows: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough."""
     pairs = materialize(docs.sparkSession, pairs)
-    sets = _shingles_of(docs, rows, pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), n)
-    one = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
-    other = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
+
+    def sets_of(pairs: DataFrame, *columns: str) -> DataFrame:
+        return _shingles_of(docs, rows, pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), n, columns)
+
+    @F.pandas_udf("boolean")
+    def may_link(total: pd.Series, one: pd.Series, other: pd.Series) -> pd.Series:
+        apart = [int(np.bitwise_count(np.frombuffer(x, np.uint64) ^ np.frombuffer(y, np.uint64)).sum()) for x, y in zip(one, other)]
+        return pd.Series(np.array(apart, dtype=np.int64) <= total.to_numpy() - 2 * -(-percent * total.to_numpy() // (100 + percent)))
+
+    # Sketches are sent for every pair, whole sets only for those that remain.
+    sketches = sets_of(pairs, "size", "wide")
+    one, other = (sketches.select(F.col("set_id").alias(c), F.col("size").alias(f"n_{c}"), F.col("wide").alias(f"wide_{c}")) for c in ("a", "b"))
+    pairs = pairs.join(one, "a").join(other, "b").where(may_link(F.col("n_a") + F.col("n_b"), "wide_a", "wide_b")).select("a", "b")
+    pairs = materialize(docs.sparkSession, pairs)
+    sets = sets_of(pairs, "shingles")
+    one, other = (sets.select(F.col("set_id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in ("a", "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     joined = pairs.join(one, "a").join(other, "b").select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
     return joined.where(f"100 * common >= {percent} * (total - common)").select("a", "b")
@@ -305,18 +324,20 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     )
 
 
-def _shingles_of(docs: DataFrame, rows: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """(set_id, shingles) of the wanted sets, taken again from one text of each."""
+def _shingles_of(docs: DataFrame, rows: DataFrame, wanted: DataFrame, n: int, columns: tuple[str, ...]) -> DataFrame:
+    """set_id and ``columns`` (shingles, size, wide sketch) of the wanted sets, taken again from one text of each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = list(_text_shingles(byte_texts(batch), n))
             columns = [pa.array([_set_id(x) for x in found], pa.int64()), pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["set_id", "shingles"])
+            columns.append(pa.array([_parity_sketch(x, _WIDE_BITS) for x in found], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, ["set_id", "shingles", "wide"])
 
     one_each = rows.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     texts = maybe_among(docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(0))), "doc_id", one_each.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id")))
-    found = texts.select("text").mapInArrow(run, "set_id long, shingles array<long>")
+    found = texts.select("text").mapInArrow(run, "set_id long, shingles array<long>, wide binary")
+    found = found.withColumn("size", F.size("shingles")).select("set_id", *columns)
     return materialize(docs.sparkSession, found.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]))
 
 
