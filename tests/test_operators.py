@@ -306,3 +306,11 @@ def test_checkpoint_root_needs_a_configured_folder():
         sparkContext=SimpleNamespace(getCheckpointDir=lambda: "hdfs://shared/ckpt/run-1"),
     )
     assert checkpoint_root(named) == "hdfs://shared/ckpt"
+
+
+def test_only_decimal_text_is_a_number(spark):
+    from tickloom.functions.columns import lenient_double
+
+    texts = [" 12.5\t", "\n1e3", "12d", "12f", "0x1p3", "NaN", "-", "", None, "-.5", "7."]
+    found = [r[0] for r in spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(lenient_double("t")).collect()]
+    assert found == [12.5, 1000.0, None, None, None, None, None, None, None, -0.5, 7.0]

@@ -113,3 +113,12 @@ def test_signal_state_equals_batch(spark, staged):
     batch = hysteresis_signal(inputs.scores(spark, source), 0.6, 0.4)
     expected = batch.select("model_name", "symbol", "ts", "probability", F.col("signal").cast("int")).toPandas()
     assert_same(actual, expected, rtol=0, atol=0)
+
+
+def test_stream_reads_a_table_stored_as_part_files(spark, tables, tmp_path):
+    from tickloom.plans.bars import daily_bars
+    from tickloom.plans.streams import stream_daily_bars_upsert
+
+    feed = spark.read.parquet(f"{tables('sf0.001')}/bar_feed.parquet")
+    feed.repartition(3).write.parquet(str(tmp_path / "bar_feed.parquet"))
+    assert stream_daily_bars_upsert(spark, str(tmp_path)).count() == daily_bars(spark, tables("sf0.001")).count() > 0

@@ -27,12 +27,22 @@ def nan_to_null(c: str | Column) -> Column:
     return F.nanvl(col(c), F.lit(None).cast("double"))
 
 
+# Plain decimal numbers; a cast alone also takes Java literals such as 12d or 0x1p3.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def strip_space(c: str | Column) -> Column:
+    """Text without leading and trailing white space, tabs and line ends included."""
+    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
 def lenient_double(c: str | Column) -> Column:
     """Text to double: surrounding white space is ignored; NULL, empty text,
     placeholders such as ``n/a`` or ``-`` and any other non-number, NaN or
     infinity become NULL."""
-    x = F.trim(col(c)).try_cast("double")
-    return F.when(F.isnan(x) | (F.abs(x) == float("inf")), F.lit(None).cast("double")).otherwise(x)
+    text = strip_space(c)
+    x = F.when(text.rlike(DECIMAL_NUMBER), text).try_cast("double")
+    return F.when(F.abs(x) == float("inf"), F.lit(None).cast("double")).otherwise(x)
 
 
 def epoch_millis_to_ntz(ms: str | Column) -> Column:
@@ -66,13 +76,3 @@ def all_not_null(*cols: str) -> Column:
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     return cond
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """``num / den``; NULL when ``den`` is 0 (ANSI mode would raise)."""
-    return F.try_divide(num, den)
-
-
-def zero_if_null_ratio(num: Column, den: Column) -> Column:
-    """``num / den``; 0 when ``den`` is 0 or NULL."""
-    return F.coalesce(F.try_divide(num, den), F.lit(0.0))

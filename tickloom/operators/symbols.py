@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import strip_space
+
 VN_SUFFIX = ".VN"
 
 
@@ -29,7 +31,7 @@ def resolve_watchlist(watchlist: DataFrame, instruments: DataFrame) -> DataFrame
     """Typed entries to clean symbols: trimmed and upper-cased; ``vn`` when
     the symbol contains ``.VN``; the bare symbol; currency VND or USD; and
     whether the instrument master knows the symbol.  Repeats are kept."""
-    sym = F.upper(F.trim(F.col("symbol")))
+    sym = F.upper(strip_space("symbol"))
     entries = watchlist.select("entry_id", "list_name", sym.alias("symbol"))
     vn = F.col("symbol").contains(VN_SUFFIX)
     entries = entries.withColumns(

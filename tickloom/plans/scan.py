@@ -110,10 +110,9 @@ def watchlist_scan(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS
     date = as_of.strftime("%Y-%m-%d")
     report = materialize(spark, report.withColumn("report_date", F.lit(date)))
     write_dated_csv(report, report_dir(spark, tables_dir, "daily_scan"), order=(F.col("confidence").desc(), F.col("ticker")))
-    skipped = skipped.withColumn("report_date", F.lit(date))
-    skipped_path = report_dir(spark, tables_dir, "daily_scan_skipped")
-    write_dated_csv(skipped, skipped_path)
-    for row in spark.read.option("header", True).csv(skipped_path).where(F.col("report_date") == date).take(show):
+    skipped = materialize(spark, skipped.withColumn("report_date", F.lit(date)))
+    write_dated_csv(skipped, report_dir(spark, tables_dir, "daily_scan_skipped"))
+    for row in skipped.toLocalIterator():
         log.warning("scan %s skipped %s: %s", date, row["symbol"], row["reason"])
     ranked = report.orderBy(F.col("confidence").desc(), F.col("ticker")).select(*REPORT_COLUMNS)
     for row in ranked.limit(show).collect():

@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 def table_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files matching ``pattern`` in ``folder``, oldest first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern).option("latestFirst", "false")
+    """New Parquet files of the tables matching ``pattern`` in ``folder``, oldest
+    first.  A table is one file or a folder of part files."""
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
