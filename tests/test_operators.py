@@ -4,6 +4,7 @@ import datetime as dt
 import math
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -231,6 +232,21 @@ def test_tail_probabilities_against_closed_forms():
         assert f_upper_tail(f, 4, d2) == pytest.approx(x**a * (1 + a * (1 - x)), rel=1e-9)
 
 
+@pytest.mark.parametrize("d1, d2", [(1, 7), (3, 40), (5, 2500), (6, 3)])
+def test_tail_probabilities_against_numeric_integrals(d1, d2):
+    def upper(density, start):
+        # x = start + u / (1 - u) maps the tail to (0, 1); midpoints avoid both ends.
+        u = (np.arange(400_000) + 0.5) / 400_000
+        return float((density(start + u / (1 - u)) / (1 - u) ** 2).mean())
+
+    scale = math.exp(math.lgamma((d1 + d2) / 2) - math.lgamma(d1 / 2) - math.lgamma(d2 / 2)) * (d1 / d2) ** (d1 / 2)
+    for f in (0.2, 0.99, 1.0, 2.5, 6.0):
+        by_parts = upper(lambda x: scale * x ** (d1 / 2 - 1) * (1 + d1 * x / d2) ** (-(d1 + d2) / 2), f)
+        assert f_upper_tail(f, d1, d2) == pytest.approx(by_parts, rel=1e-5)
+        chi2 = upper(lambda x: x ** (d1 / 2 - 1) * np.exp(-x / 2) / (2 ** (d1 / 2) * math.gamma(d1 / 2)), f)
+        assert chi2_upper_tail(f, d1) == pytest.approx(chi2, rel=1e-5)
+
+
 def test_histogram_bins_cover_every_value(spark):
     values = [float(v) for v in (1, 2, 2, 3, 5, 8, 13, 21)]
     df = bars_frame(spark, values).withColumnRenamed("close", "log_return")

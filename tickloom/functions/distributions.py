@@ -3,10 +3,9 @@ upper-tail probabilities of the chi-square and F distributions.
 
 The normal quantile follows Wichura's algorithm AS 241 (PPND16, Applied
 Statistics 37, 1988), written as a Spark expression so it runs inside
-generated code.  The tail probabilities need the regularized incomplete gamma
-and beta functions (series and continued fractions, as in the standard
-numerical literature); they are evaluated in a vectorised pandas UDF applied
-only to one-row-per-series test results, never to raw rows.
+generated code.  The tail probabilities are sums of positive terms that follow
+from integration by parts; they are evaluated in a pandas UDF applied only to
+one-row-per-series test results, never to raw rows.
 """
 
 from __future__ import annotations
@@ -61,94 +60,49 @@ def normal_quantile(p: Column) -> Column:
     return F.when(inside & (F.abs(q) <= 0.425), central).when(inside, signed_tail)
 
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 500
-
+def chi2_upper_tail(x: float, df: float) -> float:
+    """P(X > x) for a whole number ``df`` of degrees of freedom.
 
-def regularized_gamma_q(a: float, x: float) -> float:
-    """Q(a, x) = Gamma(a, x) / Gamma(a), upper regularized incomplete gamma."""
+    Integration by parts lowers the degrees by two at a time and leaves a finite
+    sum of Poisson-like terms, plus a normal tail when ``df`` is odd."""
+    if df < 1 or df != int(df):
+        raise ValueError(f"degrees of freedom must be a positive whole number, not {df}")
     if x <= 0:
         return 1.0
-    log_prefix = -x + a * math.log(x) - math.lgamma(a)
-    if x < a + 1:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(_MAX_ITER):
-            ap += 1
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * _EPS:
-                break
-        return max(0.0, 1.0 - total * math.exp(log_prefix))
-    b = x + 1 - a
-    c = 1 / _TINY
-    d = 1 / b
-    h = d
-    for i in range(1, _MAX_ITER):
-        an = -i * (i - a)
-        b += 2
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < _EPS:
-            break
-    return math.exp(log_prefix) * h
-
-
-def _beta_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1, a - 1
-    c = 1.0
-    d = 1 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1 / d
-    h = d
-    for m in range(1, _MAX_ITER):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1) < _EPS:
-            break
-    return h
-
-
-def regularized_beta(x: float, a: float, b: float) -> float:
-    """I_x(a, b), the regularized incomplete beta function."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    log_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1) / (a + b + 2):
-        return math.exp(log_front) * _beta_fraction(a, b, x) / a
-    return 1 - math.exp(log_front) * _beta_fraction(b, a, 1 - x) / b
-
-
-def chi2_upper_tail(x: float, df: float) -> float:
-    return regularized_gamma_q(df / 2, x / 2)
+    half = x / 2
+    odd = df % 2
+    powers = np.arange(odd / 2, df / 2)
+    logs = powers * math.log(half) - half - np.array([math.lgamma(k + 1) for k in powers])
+    return (math.erfc(math.sqrt(half)) if odd else 0.0) + float(np.exp(logs).sum())
+
+
+def _beta_below(x: float, a: float, b: float) -> float:
+    """P(B < x) of the beta distribution, by its expansion in beta densities.
+
+    Every term is positive, and term j + 1 is x * (a + b + j) / (a + 1 + j) times
+    term j.  That ratio tends to x, so what is left after a term is below a geometric
+    sum; terms are added until this bound no longer counts."""
+    log_first = a * math.log(x) + b * math.log1p(-x) + math.lgamma(a + b) - math.lgamma(a + 1) - math.lgamma(b)
+    total, term, at = 1.0, 1.0, 0
+    while True:
+        steps = np.arange(at, at + 256)
+        terms = term * np.cumprod(x * (a + b + steps) / (a + 1 + steps))
+        total, term, at = total + float(terms.sum()), float(terms[-1]), at + 256
+        ratio = max(x, x * (a + b + at) / (a + 1 + at))
+        if ratio < 1 and term * ratio / (1 - ratio) <= 1e-16 * total:
+            return math.exp(log_first + math.log(total))
 
 
 def f_upper_tail(f: float, d1: float, d2: float) -> float:
+    """P(X > f) of the F distribution with ``d1`` and ``d2`` degrees of freedom."""
     if f <= 0:
         return 1.0
-    return regularized_beta(d2 / (d2 + d1 * f), d2 / 2, d1 / 2)
+    if math.isinf(f):
+        return 0.0
+    # The smaller side is summed, where few terms count.
+    if f >= 1:
+        return _beta_below(d2 / (d2 + d1 * f), d2 / 2, d1 / 2)
+    return 1 - _beta_below(d1 * f / (d2 + d1 * f), d1 / 2, d2 / 2)
 
 
 def _apply(fn, *series: pd.Series) -> pd.Series:
