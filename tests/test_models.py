@@ -38,6 +38,9 @@ def test_boosted_model_scores_probabilities_and_survives_a_reload(spark, planted
     models.save(model, path)
     again = models.load_first([str(tmp_path / "missing"), path])
     assert models.model_features(again) == feats
+    (tmp_path / "broken").mkdir()
+    with pytest.raises(Exception):
+        models.load_first([str(tmp_path / "broken"), path])
     rescored = models.score(again, keyed, keep=("row",))
     assert scored.orderBy("row").collect() == rescored.orderBy("row").collect()
 

@@ -133,18 +133,85 @@ def test_latest_report_is_found_from_the_folder_listing(spark, tmp_path):
     path = str(tmp_path / "reports")
     with pytest.raises(Exception):
         read_latest_csv(spark, path, spark.createDataFrame([], schema).schema)
-    older = spark.createDataFrame([("AAA", 40.0, "2026-12-30"), ("BBB", 60.0, "2026-12-30")], schema)
-    newer = spark.createDataFrame([("CCC", 55.5, "2026-12-31"), ("DDD", 70.25, "2026-12-31")], schema)
-    write_dated_csv(older, path, order=(F.col("confidence").desc(),))
-    write_dated_csv(newer, path, order=(F.col("confidence").desc(),))
-    latest = read_latest_csv(spark, path, older.schema)
+    stored = spark.createDataFrame([], schema).schema
+    older = spark.createDataFrame([("AAA", 40.0), ("BBB", 60.0)], "ticker string, confidence double")
+    newer = spark.createDataFrame([("CCC", 55.5), ("DDD", 70.25)], "ticker string, confidence double")
+    write_dated_csv(older, path, "2026-12-30", order=(F.col("confidence").desc(),))
+    write_dated_csv(newer, path, "2026-12-31", order=(F.col("confidence").desc(),))
+    latest = read_latest_csv(spark, path, stored)
     assert sorted((r.ticker, r.confidence, r.report_date) for r in latest.collect()) == [
         ("CCC", 55.5, "2026-12-31"), ("DDD", 70.25, "2026-12-31")]
     assert "PartitionFilters: [isnotnull(report_date" in formatted(latest)
     # Rerunning a date replaces that date's report and keeps the others.
-    write_dated_csv(newer.where("ticker = 'DDD'"), path)
-    assert [r.ticker for r in read_latest_csv(spark, path, older.schema).collect()] == ["DDD"]
-    assert spark.read.schema(older.schema).option("header", True).csv(path).count() == 3
+    write_dated_csv(newer.where("ticker = 'DDD'"), path, "2026-12-31")
+    assert [r.ticker for r in read_latest_csv(spark, path, stored).collect()] == ["DDD"]
+    assert spark.read.schema(stored).option("header", True).csv(path).count() == 3
+    write_dated_csv(newer.limit(0), path, "2026-12-31")
+    assert read_latest_csv(spark, path, stored).count() == 0
+
+
+def test_scan_reports_whatever_is_scored_or_skipped(spark, tmp_path, monkeypatch, caplog):
+    from tickloom.plans import scan
+
+    folder = str(tmp_path)
+    rows = [("AAA", 10.0, "USD", scan.BUY, 61.5), ("BBB", 20.0, "USD", scan.SELL, 44.0), ("CCC", 5.0, "VND", scan.BUY, 61.5)]
+    schema = "ticker string, price double, currency string, signal string, confidence double"
+    skips = [(f"S{i:02d}", 3, "only 3 bars, 50 needed") for i in range(20)]
+
+    def stored(scored, skipped):
+        frames = spark.createDataFrame(scored, schema), spark.createDataFrame(skipped, "symbol string, n_bars long, reason string")
+        monkeypatch.setattr(scan, "scan", lambda *_: frames)
+        caplog.clear()
+        returned = [r.ticker for r in scan.watchlist_scan(spark, folder).collect()]
+        assert [r.ticker for r in scan.report_latest_scan(spark, folder).collect()] == returned
+        assert sum("skipped" in m for m in caplog.messages) == len(skipped)
+        return returned
+
+    assert stored(rows, []) == ["AAA", "CCC", "BBB"]
+    assert stored(rows[:1], skips[:2]) == ["AAA"]
+    assert stored([], skips) == []
+
+
+def test_live_signal_has_levels_for_its_stance(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from tickloom.plans import scan
+
+    latest = spark.createDataFrame([("UP", 1, 100.0, 2.0, 0.9), ("FLAT", 1, 100.0, 2.0, 0.3), ("DOWN", 1, 100.0, 2.0, 0.1)],
+                                   "symbol string, ts int, close double, atr double, p double")
+    monkeypatch.setattr(scan.models, "score", lambda _, rows, keep: rows.select(*keep, F.col("p").alias("probability")))
+    got = {r.symbol: (r.stance, r.zone_low, r.stop, r.target) for r in scan.live_signals(None, latest).collect()}
+    assert got == {"UP": ("BULLISH", 99.6, 97.0, 106.0), "FLAT": ("NEUTRAL", None, 97.0, None), "DOWN": ("BEARISH", None, None, None)}
+
+
+def test_newest_window_gives_direction_and_confidence(spark):
+    import numpy as np
+
+    from tickloom.operators.models import linear_sequence_model
+    from tickloom.operators.sequences import SEQUENCE_FEATURES
+    from tickloom.plans.learning import sequence_outlook
+
+    width = len(SEQUENCE_FEATURES)
+    windows = spark.createDataFrame([("A", 1, [[1.0] * width] * 2), ("B", 1, [[0.0] * width] * 2)], "symbol string, ts int, x array<array<double>>")
+    model = linear_sequence_model(np.array([-1.0] + [1.0 / width] * (2 * width)))
+    got = {r.symbol: (r.direction, r.confidence) for r in sequence_outlook(windows, model, 2).collect()}
+    assert got["A"] == ("BULLISH", pytest.approx(100 / (1 + np.exp(-1))))
+    assert got["B"] == ("BEARISH", pytest.approx(100 / (1 + np.exp(-1))))
+
+
+def test_stored_bars_hold_this_run_only_and_earlier_results_stay(spark, tables, tmp_path):
+    from tickloom.plans import bars
+
+    feed = spark.read.parquet(f"{tables('sf0.001')}/bar_feed.parquet")
+    gone = feed.where("bar_interval = '1d'").first().symbol
+    path = str(tmp_path / "bar_feed.parquet")
+    feed.write.parquet(path)
+    first = bars.daily_bars(spark, str(tmp_path))
+    before = first.count()
+    feed.where(feed.symbol != gone).write.mode("overwrite").parquet(path)
+    for job in (bars.daily_bars, bars.replace_symbol_rows):
+        assert job(spark, str(tmp_path)).where(f"symbol = '{gone}'").count() == 0
+    assert first.count() == before and first.where(f"symbol = '{gone}'").count() > 0
 
 
 def test_latest_sequence_against_a_brute_force_window(spark, small):

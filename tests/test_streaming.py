@@ -122,3 +122,37 @@ def test_stream_reads_a_table_stored_as_part_files(spark, tables, tmp_path):
     feed = spark.read.parquet(f"{tables('sf0.001')}/bar_feed.parquet")
     feed.repartition(3).write.parquet(str(tmp_path / "bar_feed.parquet"))
     assert stream_daily_bars_upsert(spark, str(tmp_path)).count() == daily_bars(spark, tables("sf0.001")).count() > 0
+
+
+def test_a_repeated_batch_replaces_only_its_own_rows(spark, tmp_path):
+    from tickloom.streaming.store import compact, current_rows, write_batch
+
+    path, other = str(tmp_path / "t"), str(tmp_path / "compacted")
+    schema = "symbol string, ts int, close double"
+    write_batch(spark.createDataFrame([], schema), path, 0)
+    write_batch(spark.createDataFrame([("A", 1, 1.0), ("B", 1, 2.0)], schema), path, 1)
+    write_batch(spark.createDataFrame([("A", 1, 9.0)], schema), path, 2)
+    write_batch(spark.createDataFrame([("A", 1, 3.0), ("A", 2, 4.0)], schema), path, 2)
+
+    def rows(folder):
+        return sorted((r.symbol, r.ts, r.close) for r in current_rows(spark.read.parquet(folder), ("symbol", "ts")).collect())
+
+    assert rows(path) == [("A", 1, 3.0), ("A", 2, 4.0), ("B", 1, 2.0)]
+    compact(spark, path, other, ("symbol", "ts"))
+    assert rows(other) == rows(path)
+    write_batch(spark.createDataFrame([("B", 1, 5.0)], schema), other, 3)
+    assert rows(other)[-1] == ("B", 1, 5.0)
+
+
+def test_hourly_bars_start_with_a_batch_without_minutes(spark, tables, tmp_path):
+    feed = pq.read_table(os.path.join(tables("sf0.001"), "bar_feed.parquet"))
+    minute = pc.equal(feed["bar_interval"], "1m")
+    (tmp_path / "in").mkdir()
+    for i, part in enumerate((feed.filter(pc.invert(minute)), feed.filter(minute))):
+        pq.write_table(part, tmp_path / "in" / f"bar_feed-{i}.parquet")
+        os.utime(tmp_path / "in" / f"bar_feed-{i}.parquet", (1000 + i, 1000 + i))
+    target = str(tmp_path / "t")
+    jobs.start_hot_pair_hourly(spark, str(tmp_path / "in"), str(tmp_path / "m"), target, str(tmp_path / "c"),
+                               max_files_per_trigger=1).awaitTermination()
+    expected = clock_hours(inputs.minutes(spark, tables("sf0.001"))).toPandas()
+    assert_same(jobs.read_hourly_target(spark, target).toPandas(), expected)

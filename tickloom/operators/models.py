@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tickloom.operators.features import feature_align
+from tickloom.sources.sinks import path_exists
 
 # Boosted-tree settings of the direction model: 100 trees of depth 5 with
 # learning rate 0.05 and seed 42.
@@ -80,13 +81,10 @@ def save(model: PipelineModel, path: str) -> None:
 
 
 def load_first(paths: Sequence[str]) -> PipelineModel | None:
-    """The model at the first path that holds one, or None."""
-    for path in paths:
-        try:
-            return PipelineModel.load(path)
-        except Exception:  # a missing or unreadable path: try the next one
-            continue
-    return None
+    """The model at the first path that exists, or None.  One that cannot be read
+    raises, so that a brief fault never leads to a new fit over it."""
+    spark = SparkSession.active()
+    return next((PipelineModel.load(path) for path in paths if path_exists(spark, path)), None)
 
 
 def forest_importance(spark: SparkSession, rows: DataFrame, features: Sequence[str], label: str = "target",

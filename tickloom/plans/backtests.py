@@ -11,7 +11,7 @@ from tickloom.operators.indicators import with_sma
 from tickloom.operators.strategy import backtest, hysteresis_from_quantiles
 from tickloom.plans import inputs
 from tickloom.plans.learning import materialize
-from tickloom.plans.storage import model_dir, table_dir
+from tickloom.plans.storage import model_dir, new_table_dir
 from tickloom.sources.feed import complete_bars
 
 CROSSOVER_COLUMNS = (
@@ -44,7 +44,7 @@ def research_backtest(spark: SparkSession, tables_dir: str, test_size: float = 0
     scored, thresholded per symbol and backtested.  Stage tables are written
     as Parquet and each stage continues from its stored table."""
     def stage(df: DataFrame, name: str) -> DataFrame:
-        path = table_dir(spark, tables_dir, f"research/{name}")
+        path = new_table_dir(spark, tables_dir, f"research/{name}")
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 

@@ -12,7 +12,7 @@ from tickloom.functions.columns import nan_to_null
 from tickloom.operators import clean, resample
 from tickloom.operators.scan import newest_rows
 from tickloom.plans import inputs
-from tickloom.plans.storage import table_dir
+from tickloom.plans.storage import new_table_dir
 from tickloom.sources.feed import DAILY_COLUMNS, DAILY_VALUES, complete_bars, daily_bars as land_daily
 from tickloom.sources.schemas import BAR_FEED, DAILY_BARS, OHLCV
 from tickloom.sources.sinks import read_partitioned, replace_partition, write_partitioned
@@ -29,7 +29,7 @@ def store_daily_bars(spark: SparkSession, tables_dir: str, path: str) -> DataFra
 
 def daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily bars keyed by (symbol, ts), first delivery of each bar kept."""
-    return store_daily_bars(spark, tables_dir, table_dir(spark, tables_dir, "daily_bars"))
+    return store_daily_bars(spark, tables_dir, new_table_dir(spark, tables_dir, "daily_bars"))
 
 
 def weekly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def replace_symbol_rows(spark: SparkSession, tables_dir: str, symbol: str | None
     """Store all daily bars, then replace one symbol's partition (default:
     the symbol with the most bars) with its newest ``batch_size`` bars and
     return the stored table.  Other symbols' partitions are not touched."""
-    path = table_dir(spark, tables_dir, "bar_store")
+    path = new_table_dir(spark, tables_dir, "bar_store")
     daily = inputs.daily(spark, tables_dir)
     write_partitioned(daily, path, "symbol")
     if symbol:

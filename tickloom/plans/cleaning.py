@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import clean
 from tickloom.plans import inputs
-from tickloom.plans.storage import table_dir
+from tickloom.plans.storage import new_table_dir
 
 OHLCV = ("open", "high", "low", "close", "volume")
 SCALED_COLUMNS = ("symbol", "ts") + OHLCV
@@ -47,7 +47,7 @@ def scale_fit_apply(spark: SparkSession, tables_dir: str, cutoff: dt.datetime =
     complete = inputs.complete(spark, tables_dir)
     cols = ("close", "volume")
     params = clean.fit_minmax(complete.where(F.col("ts") < F.lit(cutoff)), cols)
-    path = table_dir(spark, tables_dir, "minmax_scaler")
+    path = new_table_dir(spark, tables_dir, "minmax_scaler")
     params.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     scaled = clean.apply_minmax(complete, stored, cols)

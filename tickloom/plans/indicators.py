@@ -11,7 +11,7 @@ from tickloom.operators.features import FEATURE_TABLE_COLUMNS
 from tickloom.operators.recurrences import with_recurrences
 from tickloom.operators.stats import rounded_bucket
 from tickloom.plans import inputs
-from tickloom.plans.storage import table_dir
+from tickloom.plans.storage import new_table_dir
 
 
 def _windowed(spark: SparkSession, tables_dir: str, cols: dict[str, Column]) -> DataFrame:
@@ -120,7 +120,7 @@ def atr(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model feature table, written as Parquet and read back."""
-    path = table_dir(spark, tables_dir, "feature_table")
+    path = new_table_dir(spark, tables_dir, "feature_table")
     inputs.features(spark, tables_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*FEATURE_TABLE_COLUMNS)
 

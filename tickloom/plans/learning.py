@@ -9,6 +9,7 @@ of an executor.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from tickloom.operators import labels, models, sequences
 from tickloom.operators.features import FULL_FEATURES, MODEL_FEATURES, feature_align as align, feature_table
 from tickloom.operators.indicators import sma_partial_col
 from tickloom.operators.metrics import classification_metrics, roc_auc
+from tickloom.operators.scan import directional_confidence
 from tickloom.plans import inputs
 from tickloom.plans.bars import lookback_scan
-from tickloom.plans.storage import materialize, model_dir, table_dir
+from tickloom.plans.storage import materialize, model_dir, new_table_dir
 from tickloom.sources.feed import complete_bars
 
 AS_OF = dt.datetime(2026, 12, 31)
@@ -154,23 +156,39 @@ def latest_sequence(spark: SparkSession, tables_dir: str, length: int = 30) -> D
     # The feature rows feed both the scaler fit and the newest windows; they
     # are stored once so the feature pipeline runs once.
     features = materialize(spark, inputs.features(spark, tables_dir))
-    path = table_dir(spark, tables_dir, "sequence_scaler")
+    path = new_table_dir(spark, tables_dir, "sequence_scaler")
     sequences.fit_scaler(labels.forward_label(features)).write.mode("overwrite").parquet(path)
     params = spark.read.parquet(path)
     return sequences.latest_window(features, params, length)
 
 
-def sequence_score(spark: SparkSession, tables_dir: str, length: int = 30) -> DataFrame:
-    """Score every window with a sequence model supplied to the Arrow batch
-    scorer; here a linear model over the whole window fitted with MLlib's
-    logistic regression on the windows' chronological training part."""
+def _sequence_model(spark: SparkSession, tables_dir: str, length: int) -> tuple[DataFrame, Callable]:
+    """Labelled windows, and a linear model over whole windows fitted with MLlib's
+    logistic regression on their chronological training part."""
     windows = materialize(spark, labels.chronological_split(sequence_windows(spark, tables_dir, length)))
     weights = models.fit_sequence_scorer(windows.where(F.col("split") == "train"))
-    width = len(sequences.SEQUENCE_FEATURES)
-    scored = models.sequence_scores(windows, models.linear_sequence_model(weights), length, width)
+    return windows, models.linear_sequence_model(weights)
+
+
+def sequence_score(spark: SparkSession, tables_dir: str, length: int = 30) -> DataFrame:
+    """Score every window with a sequence model supplied to the Arrow batch scorer."""
+    windows, model = _sequence_model(spark, tables_dir, length)
+    scored = models.sequence_scores(windows, model, length, len(sequences.SEQUENCE_FEATURES))
     return scored.select("symbol", "ts", "probability", "target", "split")
 
 
+def sequence_outlook(latest: DataFrame, model: Callable, length: int = 30) -> DataFrame:
+    """Direction and confidence of each symbol's newest window under ``model``."""
+    scored = models.sequence_scores(latest, model, length, len(sequences.SEQUENCE_FEATURES))
+    return directional_confidence(scored.withColumn("model_name", F.lit("sequence"))).drop("model_name")
+
+
+def live_sequence_score(spark: SparkSession, tables_dir: str, length: int = 30) -> DataFrame:
+    """Where the sequence model sees each symbol's next close, from its newest window."""
+    _, model = _sequence_model(spark, tables_dir, length)
+    return sequence_outlook(latest_sequence(spark, tables_dir, length), model, length)
+
+
 def feature_align(spark: SparkSession, tables_dir: str,
                   features: tuple[str, ...] = ("close", "sma_50", "rsi_14", "vwap_gap")) -> DataFrame:
     """Align feature rows lacking ``sma_50`` to a model's column list: the

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.enrich import macro_enrich as enrich_bars
 from tickloom.operators.symbols import qualify_vn, resolve_watchlist
 from tickloom.plans import inputs
-from tickloom.plans.storage import materialize, table_dir
+from tickloom.plans.storage import materialize, new_table_dir, table_dir
 from tickloom.sources.feed import complete_bars
 from tickloom.sources.klines import (
     exploded_payloads, kline_bars_from_exploded, kline_bars_from_parsed, parse_payloads, quarantined_exploded,
@@ -38,7 +38,7 @@ def vn_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parse_quotes(inputs.table(spark, tables_dir, "vn_quotes_raw")).observe(
         observation, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("incomplete")).alias("dropped")
     )
-    path = table_dir(spark, tables_dir, "vn_bars")
+    path = new_table_dir(spark, tables_dir, "vn_bars")
     vn_bars_from_parsed(parsed).write.mode("overwrite").parquet(path)
     metrics = observation.get
     log.warning("vn quotes: %s rows read, %s incomplete rows dropped", metrics.get("rows"), metrics.get("dropped"))

@@ -6,13 +6,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tickloom.operators import models
 from tickloom.operators.features import feature_table
-from tickloom.operators.scan import atr_trade_plan as plan_levels, latest_row
+from tickloom.operators.scan import atr_trade_plan as plan_levels, latest_row, recommendation
 from tickloom.operators.symbols import resolve_watchlist
 from tickloom.plans import inputs
 from tickloom.plans.bars import lookback_scan
@@ -20,7 +21,7 @@ from tickloom.plans.learning import AS_OF, direction_model, materialize
 from tickloom.plans.markets import vn_daily_bars
 from tickloom.plans.storage import report_dir
 from tickloom.sources.feed import complete_bars
-from tickloom.sources.sinks import read_latest_csv, write_dated_csv
+from tickloom.sources.sinks import path_exists, read_latest_csv, write_dated_csv
 
 log = logging.getLogger("tickloom")
 
@@ -108,10 +109,10 @@ def watchlist_scan(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS
     reason, log the top ``show`` rows, and return the ranked report."""
     report, skipped = scan(spark, tables_dir, as_of, days)
     date = as_of.strftime("%Y-%m-%d")
-    report = materialize(spark, report.withColumn("report_date", F.lit(date)))
-    write_dated_csv(report, report_dir(spark, tables_dir, "daily_scan"), order=(F.col("confidence").desc(), F.col("ticker")))
-    skipped = materialize(spark, skipped.withColumn("report_date", F.lit(date)))
-    write_dated_csv(skipped, report_dir(spark, tables_dir, "daily_scan_skipped"))
+    report = materialize(spark, report)
+    write_dated_csv(report, report_dir(spark, tables_dir, "daily_scan"), date, order=(F.col("confidence").desc(), F.col("ticker")))
+    skipped = materialize(spark, skipped)
+    write_dated_csv(skipped, report_dir(spark, tables_dir, "daily_scan_skipped"), date)
     for row in skipped.toLocalIterator():
         log.warning("scan %s skipped %s: %s", date, row["symbol"], row["reason"])
     ranked = report.orderBy(F.col("confidence").desc(), F.col("ticker")).select(*REPORT_COLUMNS)
@@ -124,15 +125,24 @@ def report_latest_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest stored scan report with its date, ranked by confidence.
     The scan runs first when no report has been written yet."""
     path = report_dir(spark, tables_dir, "daily_scan")
-    try:
-        latest = read_latest_csv(spark, path, REPORT_SCHEMA)
-        latest.schema  # resolves the path now, so a missing folder is caught here
-    except Exception:  # no report stored yet
+    if not path_exists(spark, path):
         watchlist_scan(spark, tables_dir)
-        latest = read_latest_csv(spark, path, REPORT_SCHEMA)
+    latest = read_latest_csv(spark, path, REPORT_SCHEMA)
     return latest.select("report_date", *REPORT_COLUMNS).orderBy(F.col("confidence").desc(), "ticker")
 
 
+def live_signals(model: PipelineModel, latest: DataFrame) -> DataFrame:
+    """Stance and trade levels of each newest feature row, scored by ``model``."""
+    scored = models.score(model, latest, keep=("symbol", "ts", "close", "atr"))
+    return recommendation(scored.withColumn("model_name", F.lit("direction_model"))).drop("model_name")
+
+
+def live_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the saved direction model says of each symbol today: probability of a
+    higher close, stance, and the levels to trade at."""
+    return live_signals(direction_model(spark, tables_dir), latest_row(inputs.features(spark, tables_dir)))
+
+
 def atr_trade_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buy zone, stop, target and reward-to-risk from each symbol's newest
     feature row; the 14-bar mean range stands in for a zero ATR."""

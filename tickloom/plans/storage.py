@@ -8,10 +8,16 @@ from tickloom.session import checkpoint_root, fresh_run_path, source_key, worksp
 
 
 def table_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Stored table ``name`` derived from the tables in ``tables_dir``."""
+    """Stored side table ``name`` (rejects, quarantine) of the newest run."""
     return workspace(spark, "tables", source_key(tables_dir), name)
 
 
+def new_table_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """A new folder for table ``name``, so that a run keeps no rows of an earlier
+    one and results of earlier runs stay readable."""
+    return fresh_run_path(spark, "tables", source_key(tables_dir), name)
+
+
 def model_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     return workspace(spark, "models", source_key(tables_dir), name)
 

@@ -7,6 +7,7 @@ import logging
 from collections.abc import Sequence
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -52,20 +53,30 @@ def replace_partition(batch: DataFrame, path: str, partition_col: str) -> None:
     write_partitioned(batch, path, partition_col, mode="overwrite")
 
 
-def write_dated_csv(df: DataFrame, path: str, date_col: str = "report_date", order: Sequence[Column] = ()) -> None:
-    """UTF-8 CSV with a header, one folder per report date; a rerun of a date
-    replaces it.  A report is written as one file sorted by ``order`` unless
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``; other faults are raised."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as fault:
+        if fault.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def write_dated_csv(df: DataFrame, path: str, date: str, date_col: str = "report_date", order: Sequence[Column] = ()) -> None:
+    """The report of one date as UTF-8 CSV with a header, in a folder of its own; a
+    rerun replaces it, also when the new report has no rows.  A report is written as one file sorted by ``order`` unless
     it is large, when adaptive execution splits it over several tasks
     (see :func:`clustered`) rather than funnel it through one."""
+    rows = clustered(df.withColumn(date_col, F.lit(date)), date_col)
+    rows = rows.sortWithinPartitions(*order) if order else rows
     (
-        clustered(df, date_col)
-        .sortWithinPartitions(date_col, *order)
+        rows.drop(date_col)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
         .option("header", True)
         .option("encoding", "UTF-8")
-        .partitionBy(date_col)
-        .csv(path)
+        .csv(f"{path}/{date_col}={date}")
     )
 
 

@@ -31,21 +31,13 @@ from tickloom.operators.resample import resample_ohlcv
 from tickloom.sources.feed import DAILY_VALUES, MINUTE_VALUES
 from tickloom.sources.schemas import BAR_FEED, MODEL_SCORES
 from tickloom.streaming.sources import table_stream
-from tickloom.streaming.store import merge_keyed, read_if_exists
+from tickloom.streaming.store import current_rows, write_batch
 
 STREAM_RECURRENCES = ("ema_20", "macd", "macd_signal", "rsi_14", "atr")
 BAR_STATE_COLUMNS = ("ts", "arrival", "row_id", "open", "high", "low", "close", "volume")
 SCORE_STATE_COLUMNS = ("ts", "score_id", "probability")
 
 
-def _month(ts: str = "ts"):
-    return F.date_format(F.col(ts), "yyyy-MM")
-
-
-def _day(ts: str = "ts"):
-    return F.date_format(F.col(ts), "yyyy-MM-dd")
-
-
 def _start(df: DataFrame, batch_fn, checkpoint: str, trigger: dict[str, Any], name: str,
            output_mode: str = "append") -> StreamingQuery:
     return (
@@ -65,22 +57,20 @@ def start_daily_bars_upsert(spark: SparkSession, source_dir: str, target: str, c
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Merge streamed ``1d`` rows into the daily bar table keyed by (symbol,
     ts), keeping the first-arriving version (earliest arrival, then smallest
-    row id) whatever the batch boundaries; late rows are never dropped.  The
-    table is partitioned by month, so a batch rewrites only the months its
-    bars fall in."""
+    row id) whatever the batch boundaries; late rows are never dropped."""
     feed = table_stream(spark, source_dir, BAR_FEED, pattern, max_files_per_trigger)
     rows = feed.where(F.col("bar_interval") == "1d").select(
         "symbol", "ts", "arrival", "row_id", *[nan_to_null(c).alias(c) for c in DAILY_VALUES]
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(batch.sparkSession, batch, target, ("symbol", "ts"), ("arrival", "row_id"), "month", _month())
+        write_batch(batch, target, batch_id)
 
     return _start(rows, merge, checkpoint, trigger or {"availableNow": True}, "daily_bars_upsert")
 
 
 def read_daily_bars_target(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select("symbol", "ts", *DAILY_VALUES)
+    return current_rows(spark.read.parquet(target), ("symbol", "ts"), ("arrival", "row_id")).select("symbol", "ts", *DAILY_VALUES)
 
 
 # -- hourly bars of the 24/7 pair ---------------------------------------------
@@ -88,9 +78,9 @@ def read_daily_bars_target(spark: SparkSession, target: str) -> DataFrame:
 def start_hot_pair_hourly(spark: SparkSession, source_dir: str, minute_store: str, target: str, checkpoint: str,
                           pattern: str = "bar_feed*.parquet", trigger: dict[str, Any] | None = None,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Streamed one-minute bars to hourly bars.  Each batch merges its
-    minutes into a minute store (first delivery per minute), then rebuilds
-    exactly the hours it touched from the stored minutes and merges them into
+    """Streamed one-minute bars to hourly bars.  Each batch adds its
+    minutes to a minute store (first delivery per minute), then rebuilds
+    exactly the hours it touched from the stored minutes and adds them to
     the hourly table (the newest rebuild of an hour wins).  Rebuilding from
     stored minutes, never adding to running totals, is what keeps a
     restarted or repeated batch from counting anything twice."""
@@ -101,25 +91,23 @@ def start_hot_pair_hourly(spark: SparkSession, source_dir: str, minute_store: st
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        merge_keyed(session, batch, minute_store, ("symbol", "ts"), ("arrival", "row_id"), "day", _day())
+        write_batch(batch, minute_store, batch_id)
         hour = F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz")
-        touched = batch.select("symbol", hour.alias("_hour"), _day().alias("day")).distinct()
-        # Days touched by a batch are few: a literal filter prunes the store
-        # to them when the scan is planned (see merge_keyed).
-        days = [r[0] for r in touched.select("day").distinct().collect()]
-        stored = session.read.parquet(minute_store)
-        minutes = stored.where(F.col("day").cast("string").isin(days)).withColumn("_hour", hour)
-        minutes = minutes.join(touched.select("symbol", "_hour"), ["symbol", "_hour"], "left_semi")
+        touched = batch.select("symbol", hour.alias("_hour")).distinct()
+        # The bounds reach the scan as literals and skip files of other times.
+        first, last = (F.lit(x).cast("timestamp_ntz") for x in touched.agg(
+            F.min("_hour").cast("string"), (F.max("_hour") + F.expr("interval 1 hour")).cast("string")).first())
+        stored = session.read.parquet(minute_store).where((F.col("ts") >= first) & (F.col("ts") < last)).withColumn("_hour", hour)
+        minutes = current_rows(stored.join(touched, ["symbol", "_hour"], "left_semi"), ("symbol", "ts"), ("arrival", "row_id"))
         hours = resample_ohlcv(minutes, F.col("_hour"), count_rows_as="minutes", required=())
-        versioned = hours.withColumn("_newest_first", F.lit(-batch_id))
-        merge_keyed(session, versioned, target, ("symbol", "ts"), ("_newest_first",), "month", _month())
+        write_batch(hours, target, batch_id)
 
     return _start(rows, merge, checkpoint, trigger or {"availableNow": True}, "hot_pair_hourly")
 
 
 def read_hourly_target(spark: SparkSession, target: str) -> DataFrame:
     cols = ("symbol", "ts", "open", "high", "low", "close", "volume", "minutes")
-    df = spark.read.parquet(target)
+    df = current_rows(spark.read.parquet(target), ("symbol", "ts"))
     return df.where(F.col("open").isNotNull() & F.col("high").isNotNull() & F.col("low").isNotNull()
                     & F.col("close").isNotNull()).select(*cols)
 
@@ -186,14 +174,13 @@ def start_recurrence_indicators(spark: SparkSession, source_dir: str, target: st
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        versioned = batch.withColumn("_newest_first", F.lit(-batch_id))
-        merge_keyed(batch.sparkSession, versioned, target, ("symbol", "ts"), ("_newest_first",), "month", _month())
+        write_batch(batch, target, batch_id)
 
     return _start(updates, merge, checkpoint, trigger or {"availableNow": True}, "recurrence_indicators", "update")
 
 
 def read_recurrence_target(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).where(F.col("present")).select("symbol", "ts", *STREAM_RECURRENCES)
+    return current_rows(spark.read.parquet(target), ("symbol", "ts")).where(F.col("present")).select("symbol", "ts", *STREAM_RECURRENCES)
 
 
 SIGNAL_OUT = StructType(
@@ -252,19 +239,17 @@ def start_signal_state(spark: SparkSession, source_dir: str, target: str, checkp
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        versioned = batch.withColumn("_newest_first", F.lit(-batch_id))
-        merge_keyed(batch.sparkSession, versioned, target, ("model_name", "symbol", "ts"), ("_newest_first",),
-                    "month", _month())
+        write_batch(batch, target, batch_id)
 
     return _start(updates, merge, checkpoint, trigger or {"availableNow": True}, "signal_state", "update")
 
 
 def read_signal_target(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*SIGNAL_OUT.fieldNames())
+    return current_rows(spark.read.parquet(target), ("model_name", "symbol", "ts")).select(*SIGNAL_OUT.fieldNames())
 
 
 __all__ = [
-    "read_daily_bars_target", "read_hourly_target", "read_if_exists", "read_recurrence_target",
+    "read_daily_bars_target", "read_hourly_target", "read_recurrence_target",
     "read_signal_target", "start_daily_bars_upsert", "start_hot_pair_hourly", "start_recurrence_indicators",
     "start_signal_state",
 ]

@@ -1,71 +1,33 @@
-"""Keyed merge of a micro-batch into a partitioned Parquet table.
+"""Keyed tables fed by a stream.
 
-The incoming rows and the stored rows of the partitions they touch are
-combined and one row is kept per key: the smallest by ``order``.  Only the
-touched partitions are read (a literal filter on the partition column) and
-only they are rewritten (dynamic partition overwrite).  The
-merged rows are checkpointed before the write, so the write never reads the
-files it replaces.  Merging the same batch twice gives the same table.
+Every micro-batch is stored in a folder of its own, so that writing one never touches
+rows already stored, and a batch repeated after a crash replaces only its own rows.
+Readers keep one row per key.  No key or month is gathered in one task by a write.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from tickloom.session import checkpoint_root
 from tickloom.sources.feed import first_delivery
-from tickloom.sources.sinks import clustered
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema  # resolves the path
-        return df
-    except AnalysisException:
-        return None
+def write_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Store the rows of one micro-batch; an empty one leaves the schema only."""
+    batch.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{path}/batch={batch_id}")
 
 
-def merge_keyed(
-    spark: SparkSession,
-    incoming: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    order: Sequence[str],
-    partition_col: str,
-    partition_expr: Column,
-) -> None:
-    """Merge ``incoming`` into the table at ``path`` keeping, per key, the
-    row that is smallest by ``order``."""
-    incoming = incoming.withColumn(partition_col, partition_expr)
-    values = [c for c in incoming.columns if c not in (*keys, *order, partition_col)]
-    existing = read_if_exists(spark, path)
-    checkpoint_root(spark)
-    rows = incoming
-    if existing is not None:
-        # The batch is used twice below (its partition values, then its
-        # rows); it is stored once, so a stateful batch plan runs once.
-        incoming = incoming.checkpoint(eager=True)
-        # The partition values a batch touches are few (at most one per day
-        # or month it covers), so they are brought to the driver and become a
-        # literal filter: the scan then lists only those partitions.  A semi
-        # join against them read the whole table: dynamic partition pruning
-        # needs a broadcast join, which the planner did not choose for it.
-        touched = [r[0] for r in incoming.select(F.col(partition_col).cast("string")).distinct().collect()]
-        # Compared as text: reading the table back may infer a date type for
-        # a partition column written as text.
-        stored = existing.where(F.col(partition_col).cast("string").isin(touched)).select(*incoming.columns)
-        rows = stored.unionByName(incoming)
-    merged = first_delivery(rows, (*keys, partition_col), (*order, *values), order=order)
-    merged = merged.checkpoint(eager=True)
-    (
-        clustered(merged, partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+def current_rows(table: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """One row per key of a stored table: the smallest by ``order``, or that of
+    the newest batch when there is no order."""
+    values = [c for c in table.columns if c not in (*keys, "batch")]
+    return first_delivery(table.withColumn("_age", -F.col("batch")), keys, values, order or ("_age",))
+
+
+def compact(spark: SparkSession, path: str, new_path: str, keys: Sequence[str], order: Sequence[str] = ()) -> None:
+    """Copy the current rows to ``new_path`` as one batch older than all others.
+    A stopped stream can go on there with its checkpoint as it is."""
+    write_batch(current_rows(spark.read.parquet(path), keys, order), new_path, -1)
