@@ -27,6 +27,7 @@ from tickloom.llm.graph import components
 from tickloom.llm.hashing import mix, shingles, slices, word_hashes
 from tickloom.llm.membership import in_bits, maybe_among, repeated_bits
 from tickloom.plans.storage import materialize
+from tickloom.session import fresh_run_path
 
 #: Shingle frequencies are counted in this many hashed cells, to order shingles
 #: from rare to common.  Any order gives the same links.
@@ -260,7 +261,11 @@ def _index_entries(sets: DataFrame, percent: int) -> DataFrame:
 
     entries = materialize(spark, sets.mapInArrow(run, "token long, native boolean, position long, set_id long, n_shingles long, sketch binary"))
     long_lists = entries.groupBy("token").agg(F.ceil(F.count("*") / _CHUNK).alias("chunks")).where("chunks > 1")
-    entries = entries.join(long_lists, "token", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+    # Spark knows the size of stored files: it sends few long lists to all tasks, and
+    # shuffles the entries only when there are many.
+    path = fresh_run_path(spark, "long_lists")
+    long_lists.write.parquet(path)
+    entries = entries.join(spark.read.parquet(path), "token", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
     entries = entries.withColumns({"chunk": F.pmod(F.xxhash64("set_id"), "chunks"), "other": F.explode(F.expr("sequence(0L, chunks - 1)"))})
     return entries.select(
         "token", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "native", "set_id", "n_shingles", "position", "sketch"
