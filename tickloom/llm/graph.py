@@ -5,21 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.tables import sized
 from tickloom.plans.storage import materialize
 
+#: Links that one task takes in a step.  A graph of fewer needs no shuffle.
+_LINKS_A_TASK = 100_000
+
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
-    """Tie the larger (or the smaller) neighbours of every node to its least one."""
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    if not larger:
-        both = both.where("b < a")
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-    tied = both.join(least, "a")
+    """Tie the larger (or the smaller) neighbours of every node to its least one.
+    All links lead from the larger node ``a`` to the smaller ``b``."""
     if larger:
-        return tied.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
-    return tied.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(
-        least.select("a", F.col("least").alias("b"))
-    ).where("a != b").distinct()
+        near = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("link")).select("link.*")
+    else:
+        near = edges.select("a", F.explode(F.array("b", "a")).alias("b"))
+    least = near.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("least", "a"))
+    tied = near.join(least, "a").where("b > a" if larger else "b != least")
+    return tied.select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -31,9 +33,9 @@ def components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         seen = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        edges = edges.coalesce(1 + seen[0] // _LINKS_A_TASK)
         if seen == state:
             break
         state = seen
         edges = materialize(spark, _star(_star(edges, larger=True), larger=False))
-    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+    return sized(edges.select(F.explode(F.array("a", "b")).alias("node"), F.col("b").alias("component")).distinct())

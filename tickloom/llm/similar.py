@@ -14,6 +14,7 @@ Every link between components is still found: the result is exact.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,12 +27,13 @@ from tickloom.llm.batches import byte_texts
 from tickloom.llm.graph import components
 from tickloom.llm.hashing import mix, shingles, slices, word_hashes
 from tickloom.llm.membership import in_bits, maybe_among, repeated_bits
+from tickloom.llm.tables import sized
 from tickloom.plans.storage import materialize
-from tickloom.session import fresh_run_path
 
 #: Shingle frequencies are counted in this many hashed cells, to order shingles
-#: from rare to common.  Any order gives the same links.
-_CELL_BITS, _CELL_PARTS = 18, 8
+#: from rare to common.  Any order gives the same links; the more cells, the fewer
+#: common shingles are indexed.
+_CELL_BITS, _CELL_PARTS = 22, 16
 #: Bits of a set's parity sketch: sets differ in at least as many shingles as
 #: their sketches differ in bits.
 _SKETCH_BITS = 512
@@ -54,22 +56,25 @@ def _text_shingles(texts: list[bytes], n: int) -> Iterator[np.ndarray]:
 
 
 def shingle_frequencies(docs: DataFrame, n: int) -> np.ndarray:
-    """For each cell of the hash space, how common its shingles are in ``docs``,
-    as a power of two."""
+    """For each cell of the hash space, how common its shingles are in ``docs``, in
+    eighths of a power of two."""
     cells = 1 << _CELL_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells, dtype=np.int64)
+        total = np.zeros(cells, dtype=np.uint32)
         for batch in batches:
             for found in _text_shingles(byte_texts(batch), n):
                 # Two shingles of a text in one cell may count once.
                 total[(found >> np.uint64(64 - _CELL_BITS)).astype(np.int64)] += 1
-        parts = [p.astype("<u4").tobytes() for p in np.split(np.minimum(total, 2**32 - 1), _CELL_PARTS)]
+        parts = [zlib.compress(p.astype("<u4").tobytes(), 1) for p in np.split(total, _CELL_PARTS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(_CELL_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
 
     def levels(part: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, dtype="<u4").astype(np.int64) for c in part["counts"])
-        return pd.DataFrame({"part": part["part"].iloc[:1], "levels": [np.log2(1 + total).astype(np.uint8).tobytes()]})
+        total = np.zeros(cells // _CELL_PARTS, dtype=np.int64)
+        for counts in part["counts"]:
+            total += np.frombuffer(zlib.decompress(counts), dtype="<u4")
+        level = np.minimum(8 * np.log2(1 + total), 255)
+        return pd.DataFrame({"part": part["part"].iloc[:1], "levels": [level.astype(np.uint8).tobytes()]})
 
     rows = docs.select("text").mapInArrow(count, "part int, counts binary").groupBy("part").applyInPandas(levels, "part int, levels binary").collect()
     found = np.zeros(cells, dtype=np.uint8)
@@ -261,20 +266,24 @@ def _index_entries(sets: DataFrame, percent: int) -> DataFrame:
 
     entries = materialize(spark, sets.mapInArrow(run, "token long, native boolean, position long, set_id long, n_shingles long, sketch binary"))
     long_lists = entries.groupBy("token").agg(F.ceil(F.count("*") / _CHUNK).alias("chunks")).where("chunks > 1")
-    # Spark knows the size of stored files: it sends few long lists to all tasks, and
-    # shuffles the entries only when there are many.
-    path = fresh_run_path(spark, "long_lists")
-    long_lists.write.parquet(path)
-    entries = entries.join(spark.read.parquet(path), "token", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+    entries = entries.join(sized(long_lists), "token", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
     entries = entries.withColumns({"chunk": F.pmod(F.xxhash64("set_id"), "chunks"), "other": F.explode(F.expr("sequence(0L, chunks - 1)"))})
     return entries.select(
         "token", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "native", "set_id", "n_shingles", "position", "sketch"
     )
 
 
+def _distinct_sets(rows: DataFrame) -> DataFrame:
+    """One row of each set.  Only sets that several rows have are brought together."""
+    rows = rows.where("set_id is not null").drop("doc_id")
+    several = sized(rows.groupBy("set_id").count().where("count > 1").select("set_id"))
+    one_each = materialize(rows.sparkSession, rows.join(several, "set_id", "left_semi").dropDuplicates(["set_id"]))
+    return rows.join(several, "set_id", "left_anti").unionByName(one_each)
+
+
 def _linked_pairs(docs: DataFrame, rows: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough."""
-    pairs = materialize(docs.sparkSession, pairs)
+    pairs = sized(pairs)
 
     def sets_of(pairs: DataFrame, *columns: str) -> DataFrame:
         return _shingles_of(docs, rows, pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), n, columns)
@@ -288,7 +297,7 @@ def _linked_pairs(docs: DataFrame, rows: DataFrame, pairs: DataFrame, n: int, pe
     sketches = sets_of(pairs, "size", "wide")
     one, other = (sketches.select(F.col("set_id").alias(c), F.col("size").alias(f"n_{c}"), F.col("wide").alias(f"wide_{c}")) for c in ("a", "b"))
     pairs = pairs.join(one, "a").join(other, "b").where(may_link(F.col("n_a") + F.col("n_b"), "wide_a", "wide_b")).select("a", "b")
-    pairs = materialize(docs.sparkSession, pairs)
+    pairs = sized(pairs)
     sets = sets_of(pairs, "shingles")
     one, other = (sets.select(F.col("set_id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in ("a", "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -311,12 +320,12 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     rows = materialize(spark, _indexed_sets(docs, n, percent))
-    sets = materialize(spark, rows.where("set_id is not null").dropDuplicates(["set_id"]).drop("doc_id"))
+    sets = _distinct_sets(rows)
     entries = _index_entries(sets, percent)
     alone = entries.withColumn("component", F.col("set_id"))
     # One partner a set is enough to join it to its group.
     leads = _candidates(alone, percent, leads_only=True).groupBy("b").agg(F.min("a").alias("a"))
-    links = materialize(spark, _linked_pairs(docs, rows, leads, n, percent))
+    links = sized(_linked_pairs(docs, rows, leads, n, percent))
     groups = components(links)
     labelled = entries.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     rest = _linked_pairs(docs, rows, _candidates(labelled, percent, leads_only=False), n, percent)
@@ -343,7 +352,7 @@ def _shingles_of(docs: DataFrame, rows: DataFrame, wanted: DataFrame, n: int, co
     texts = maybe_among(docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(0))), "doc_id", one_each.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id")))
     found = texts.select("text").mapInArrow(run, "set_id long, shingles array<long>, wide binary")
     found = found.withColumn("size", F.size("shingles")).select("set_id", *columns)
-    return materialize(docs.sparkSession, found.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]))
+    return sized(found.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]))
 
 
 def one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
