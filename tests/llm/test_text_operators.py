@@ -242,3 +242,15 @@ def test_chat_examples_read_back(spark):
         assert found[conv_id].turns_sha256 == hashlib.sha256(whole.encode()).hexdigest()
         assert found[conv_id].loss_sha256 == hashlib.sha256(replies.encode()).hexdigest()
         assert (found[conv_id].n_turns, found[conv_id].loss_chars) == (len(expected), len(replies))
+
+
+def test_tags_do_not_depend_on_the_texts_beside(monkeypatch):
+    weights = np.zeros(1 << 18)
+    weights[toxicity._slots("vile")] = 3.0
+    model = toxicity.ToxicityModel(weights, -2.0, np.array([[1.0, -1.0], [-1.0, 1.0]]), 1.0, 0.0)
+    texts = [["vile"] * (i % 3) + ["word"] * i for i in range(40)] + [["vile", "word"] * 200]
+    together = toxicity.token_marginals(model, texts)
+    monkeypatch.setattr(toxicity, "_TOKENS", 50)
+    for words, one, other in zip(texts, together, toxicity.token_marginals(model, texts)):
+        assert len(one) == len(words)
+        np.testing.assert_allclose(one, other)

@@ -28,8 +28,11 @@ _FEATURE_BITS = 18
 _WINDOW = 64
 _STEPS = 60
 #: Words whose weight a task remembers; the memory is emptied when full.
-_REMEMBERED = 1 << 20
+_REMEMBERED = 1 << 19
 _BATCH = 256
+#: Tokens, padding included, of the texts that are tagged together.  A longer text is
+#: tagged alone.
+_TOKENS = 1 << 18
 
 
 def _features(word: str) -> tuple[str, ...]:
@@ -169,15 +172,25 @@ def fit_model(toxic: list[str], clean: list[str]) -> ToxicityModel:
     return model._replace(scale=max(scale, 1e-3), shift=shift)
 
 
+def _alike_in_length(lengths: list[int]) -> Iterator[list[int]]:
+    """Numbers of the texts that have words, in groups that need little padding."""
+    part: list[int] = []
+    for i in sorted((i for i, length in enumerate(lengths) if length), key=lengths.__getitem__):
+        if part and (len(part) == _BATCH or (len(part) + 1) * lengths[i] > _TOKENS):
+            yield part
+            part = []
+        part.append(i)
+    if part:
+        yield part
+
+
 def token_marginals(model: ToxicityModel, texts: list[list[str]], known: dict[str, float] | None = None) -> list[np.ndarray]:
     """Probability of each word of each text to be toxic."""
     known = {} if known is None else known
     if len(known) > _REMEMBERED:
         known.clear()
     out = [np.zeros(0)] * len(texts)
-    order = sorted((i for i, words in enumerate(texts) if words), key=lambda i: len(texts[i]))
-    for at in range(0, len(order), _BATCH):
-        part = order[at : at + _BATCH]
+    for part in _alike_in_length([len(words) for words in texts]):
         lengths = np.array([len(texts[i]) for i in part])
         scores = np.zeros((len(part), lengths[-1]))
         for row, i in enumerate(part):
