@@ -34,8 +34,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     return mixing.mixed_documents(docs)
 
 
+#: Words whose tokens a worker remembers.  Its memory also serves the other stages.
+PACKING_WORDS = 1 << 19
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, remembered=PACKING_WORDS)
 
 
 STAGES = [

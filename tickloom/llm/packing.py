@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import byte_texts
+from tickloom.llm.batches import byte_texts, in_small_parts
 from tickloom.plans.storage import materialize
 
 SEQUENCE_TOKENS = 4096
@@ -39,7 +39,7 @@ def default_vocabulary() -> str:
 
 
 @functools.cache
-def word_tokenizer(path: str) -> Callable[[bytes], bytes]:
+def word_tokenizer(path: str, remembered: int = REMEMBERED_WORDS) -> Callable[[bytes], bytes]:
     """Token ids of a text as little-endian unsigned 32-bit numbers.
 
     For vocabularies that never join characters across white space: a text's
@@ -54,7 +54,7 @@ def word_tokenizer(path: str) -> Callable[[bytes], bytes]:
     def encode(text: bytes) -> bytes:
         words = text.split()
         new = list({w for w in words if w not in known})
-        if len(known) + len(new) > REMEMBERED_WORDS:
+        if len(known) + len(new) > remembered:
             known.clear()
             new = list(set(words))
         for at in range(0, len(new), 1000):
@@ -66,7 +66,7 @@ def word_tokenizer(path: str) -> Callable[[bytes], bytes]:
     return encode
 
 
-def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS, remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Tokens of ``docs`` (doc_id, text), an end mark after each text, cut where
     they exceed ``capacity``.  A missing text is empty and has its end mark only.
 
@@ -76,9 +76,9 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode = word_tokenizer(path)
+        encode = word_tokenizer(path, remembered)
         end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
-        for batch in batches:
+        for batch in in_small_parts(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), byte_texts(batch)):
                 ids = encode(text) + end
@@ -166,9 +166,9 @@ def best_fit_decreasing(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS)
     return runs
 
 
-def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS, remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Pack the tokens of ``docs`` (doc_id, text) into sequences of at most
-    ``capacity``.
+    ``capacity``.  A worker remembers the tokens of ``remembered`` words.
 
     One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id and
     offset, its place in the sequence.  Places are gapless from 0.  Repeated rows
@@ -176,7 +176,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     no rows give no rows.
     """
     spark = docs.sparkSession
-    pieces = token_pieces(docs, vocabulary, capacity)
+    pieces = token_pieces(docs, vocabulary, capacity, remembered)
     part = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(RANK_PARTS))
     pieces = materialize(spark, pieces.withColumn("part", part))
     counts = materialize(spark, pieces.groupBy("length", "part").agg(F.count("*").alias("n")))

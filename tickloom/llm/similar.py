@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import byte_texts
+from tickloom.llm.batches import byte_texts, in_small_parts
 from tickloom.llm.graph import components
 from tickloom.llm.hashing import mix, shingles, slices, word_hashes
 from tickloom.llm.membership import in_bits, maybe_among, repeated_bits
@@ -62,7 +62,7 @@ def shingle_frequencies(docs: DataFrame, n: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(cells, dtype=np.uint32)
-        for batch in batches:
+        for batch in in_small_parts(batches):
             for found in _text_shingles(byte_texts(batch), n):
                 # Two shingles of a text in one cell may count once.
                 total[(found >> np.uint64(64 - _CELL_BITS)).astype(np.int64)] += 1
@@ -100,7 +100,7 @@ def _indexed_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     frequencies = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, n))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_parts(batches):
             sizes, ids, prefixes, sketches = [], [], [], []
             for found in _text_shingles(byte_texts(batch), n):
                 level = frequencies.value[(found >> np.uint64(64 - _CELL_BITS)).astype(np.int64)]
@@ -342,7 +342,7 @@ def _shingles_of(docs: DataFrame, rows: DataFrame, wanted: DataFrame, n: int, co
     """set_id and ``columns`` (shingles, size, wide sketch) of the wanted sets, taken again from one text of each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_parts(batches):
             found = list(_text_shingles(byte_texts(batch), n))
             columns = [pa.array([_set_id(x) for x in found], pa.int64()), pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64()))]
             columns.append(pa.array([_parity_sketch(x, _WIDE_BITS) for x in found], pa.binary()))
