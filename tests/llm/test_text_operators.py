@@ -155,6 +155,19 @@ def test_quality_counts_match_brute_force(docs, rows, nothing):
     assert quality.quality_verdicts(nothing).count() == 0
 
 
+@pytest.mark.parametrize("junk_percent", [0, 30, 50])
+def test_junk_is_rejected_however_much_a_source_holds(spark, junk_percent):
+    rng = random.Random(3)
+
+    # Made-up texts; junk has three symbols after each word.
+    def text(junk):
+        return " ".join(f"w{rng.randrange(10**6)}" + "#|$" * junk for _ in range(60))
+
+    texts = [(i, text(i % 100 < junk_percent), "en", "web") for i in range(400)]
+    found = quality.quality_verdicts(spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in found if r.kept} == {i for i in range(400) if i % 100 >= junk_percent}
+
+
 def test_mix_meets_its_targets(docs, rows, nothing):
     mix = mixing.mix_sources(docs, block_words=16)
     taken = mixing.words_taken(mix).collect()

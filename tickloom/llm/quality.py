@@ -1,9 +1,10 @@
 """Quality rules whose thresholds follow the data.
 
 Each document's measures are taken in one pass.  Quantile sketches of the
-measures are built per language and source, merged to languages and to the whole
-corpus, and give each group its own fences; a document outside a fence of its
-group is rejected.
+measures are built per language and source, and merged to languages and to the
+whole corpus.  Each level gives fences from its lower quantiles, which stay those of
+proper texts when half of the documents are junk; a document outside the tightest
+fence of its group, its language and the corpus is rejected.
 """
 
 from __future__ import annotations
@@ -26,10 +27,15 @@ MEASURES = {
     "repeat_share": 0.05,
     "repeated_line_share": 0.05,
 }
-#: A document is rejected beyond the upper quartile by this many times the
-#: distance between the quartiles.
+#: A document is rejected beyond the centre by this many times the spread.
 FENCE = 8.0
-#: A group with fewer documents takes the fences of its language, then of all.
+#: Quantiles that the centre and the spread are taken from.  Junk has high measures,
+#: so that a share of it below 60% does not reach the centre.
+LOW, CENTRE = 0.2, 0.4
+#: Distance between the quartiles of a normal distribution, in distances from LOW to
+#: CENTRE.
+_QUARTILES = 2.3
+#: A group or language with fewer documents gives no fences.
 LEAST_GROUP = 100
 #: Size of a sketch: about 1.3% rank error, a few KB whatever it has seen.
 SKETCH_K = 200
@@ -118,8 +124,9 @@ def _with_rates(measures: DataFrame) -> DataFrame:
 def _fences(sketches: DataFrame, suffix: str) -> list[Column]:
     out = [F.col("n_docs").alias(f"n_docs{suffix}")]
     for name, least in MEASURES.items():
-        low, high = (F.call_function("kll_sketch_get_quantile_double", F.col(name), F.lit(q)) for q in (0.25, 0.75))
-        out.append((high + F.lit(FENCE) * F.greatest(high - low, F.lit(least))).alias(name + suffix))
+        low, centre = (F.call_function("kll_sketch_get_quantile_double", F.col(name), F.lit(q)) for q in (LOW, CENTRE))
+        spread = F.greatest(F.lit(_QUARTILES) * (centre - low), F.lit(least))
+        out.append((centre + F.lit(FENCE) * spread).alias(name + suffix))
     return out
 
 
@@ -157,7 +164,7 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         F.col("lang").alias("of_lang"),
         F.col("source").alias("of_source"),
         *(
-            F.when(enough["group"], F.col(f"{m}_group")).when(enough["lang"], F.col(f"{m}_lang")).otherwise(F.col(f"{m}_all")).alias(f"most_{m}")
+            F.least(F.col(f"{m}_all"), *(F.when(enough[level], F.col(f"{m}_{level}")) for level in enough)).alias(f"most_{m}")
             for m in MEASURES
         ),
     )
