@@ -225,6 +225,23 @@ def test_secrets_by_pattern_and_by_format(spark):
     assert found[152] == [("assign", 0, 13), ("access", 14, 34)]
 
 
+@pytest.mark.parametrize("percent", [10, 30])
+def test_many_secrets_without_a_name_are_found(spark, percent):
+    rng = random.Random(6)
+
+    def code():
+        return "".join(rng.choice("0123456789abcdef") for _ in range(18))
+
+    # Made-up credentials, and order numbers beside them.
+    named = [(i, f"password={code()}") for i in range(200)]
+    bare = [(i, code() if i % 100 < percent else f"{rng.randrange(10**15, 10**16)}") for i in range(1000, 1500)]
+    docs = spark.createDataFrame(named + bare, "doc_id long, text string")
+    found = {r.doc_id for r in credentials.find_secrets(docs, credentials.fit_scorer(docs)).collect() if any(s.kind == "format" for s in r.spans)}
+    secret = {i for i, _ in bare if i % 100 < percent}
+    assert found <= secret
+    assert len(found) >= 0.95 * len(secret)
+
+
 def test_toxic_words_are_found_in_unseen_texts():
     rng = random.Random(4)
     words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(400)]

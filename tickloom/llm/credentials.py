@@ -2,14 +2,16 @@
 
 Known patterns find the credentials that announce themselves.  Their values are
 labelled examples from which a probabilistic automaton of credential formats is
-inferred; another is inferred from the other code-like strings.  Every such string
-in the corpus is then scored by how much likelier it is under the first, which
-finds secrets that stand without a telling name.
+inferred; another is inferred from the other code-like strings, without those that
+look like credentials themselves.  Every such string in the corpus is then scored by
+how much likelier it is under the first, which finds secrets that stand without a
+telling name, however many there are.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +31,14 @@ _LEAST_VALUE = 6
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{12,}")
 #: Distinct strings of each label that the automata are inferred from.
 SAMPLE = 2000
-#: A string is reported when it is this many nats likelier as a credential, and
-#: likelier than nearly every other code-like string of the sample.
+#: A string is reported when it is this many nats likelier as a credential, and has
+#: more than half the evidence per character of the weakest known credentials.
 LEAST_EVIDENCE = 5.0
-_OTHERS_BELOW = 0.995
+#: Share of the known credentials that count as weakest, and one in how many is held
+#: out of the automaton to measure them.
+_WEAKEST, _HELD_OUT = 0.05, 5
+#: Times that the other strings are sorted anew at most.
+_ROUNDS = 10
 
 _CLASSES = {ord(c): "x" for c in "abcdef"} | {ord(c): "a" for c in "ghijklmnopqrstuvwxyz"} | {ord(c): "X" for c in "ABCDEF"}
 _CLASSES |= {ord(c): "A" for c in "GHIJKLMNOPQRSTUVWXYZ"} | {ord(c): "0" for c in "0123456789"}
@@ -88,17 +94,27 @@ class FormatScorer:
     """How much likelier a string is a credential than another code-like string."""
 
     def __init__(self, secrets: list[str], others: list[str]):
-        self._secret = FormatAutomaton(map(shape, secrets))
+        held = [v for v in secrets if zlib.crc32(v.encode()) % _HELD_OUT == 0]
+        learned = [v for v in secrets if zlib.crc32(v.encode()) % _HELD_OUT]
+        self._secret = FormatAutomaton(map(shape, learned or held))
         self._other = FormatAutomaton(map(shape, others))
-        scores = [self.score(v) for v in others]
-        self.threshold = max(LEAST_EVIDENCE, float(np.quantile(scores, _OTHERS_BELOW))) if scores else LEAST_EVIDENCE
+        # The other strings hold the credentials that are looked for.
+        plain = others
+        for _ in range(_ROUNDS):
+            left = [v for v in others if self.score(v) <= 0]
+            if left == plain:
+                break
+            plain = left
+            self._other = FormatAutomaton(map(shape, plain))
+        rates = [self.score(v) / len(v) for v in held or learned]
+        self.least_rate = float(np.quantile(rates, _WEAKEST)) / 2
 
     def score(self, value: str) -> float:
         value = shape(value)
         return self._secret.log_likelihood(value) - self._other.log_likelihood(value)
 
     def is_secret(self, value: str) -> bool:
-        return self.score(value) > self.threshold
+        return self.score(value) > max(LEAST_EVIDENCE, self.least_rate * len(value))
 
 
 def fit_scorer(docs: DataFrame, sample: int = SAMPLE) -> FormatScorer | None:
