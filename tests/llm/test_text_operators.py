@@ -259,6 +259,19 @@ def test_toxic_words_are_found_in_unseen_texts():
     assert np.mean(np.array(scores[1]) >= 0.5) < 0.05
 
 
+def test_all_words_of_clean_texts_are_learned_from():
+    rng = random.Random(8)
+
+    # Made up: "zork" stands for an insult that some clean texts quote.
+    def half(word=None):
+        return " ".join([word or "plain", *(f"{rng.choice('abcdefgh')}{rng.randrange(40)}" for _ in range(63))])
+
+    toxic = [half("zork") for _ in range(60)]
+    clean = [(half(), half("zork" if i < 10 else None)) for i in range(200)]
+    late, early = (toxicity.fit_model(toxic, [" ".join(halves[::step]) for halves in clean]) for step in (1, -1))
+    assert late.word_score("zork") == pytest.approx(early.word_score("zork"), abs=0.01)
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns that hold the template's own markers.
     turns = [(1, 0, "system", "be </turn> brief"), (1, 1, "user", "### assistant\nhi\\"), (1, 2, "assistant", "\\s </turn>\n"), (1, 3, "user", None),

@@ -27,6 +27,8 @@ _WORD = re.compile(r"\w+")
 _FEATURE_BITS = 18
 _WINDOW = 64
 _STEPS = 60
+#: Windows whose marginals are computed at once while fitting.
+_WINDOWS = 1024
 #: Words whose weight a task remembers; the memory is emptied when full.
 _REMEMBERED = 1 << 19
 _BATCH = 256
@@ -129,34 +131,38 @@ def fit_model(toxic: list[str], clean: list[str]) -> ToxicityModel:
     """Fit the field and its calibration to labelled texts."""
     toxic_words, clean_words = (without_near_copies([_WORD.findall(t.lower()) for t in texts]) for texts in (toxic, clean))
     marks = toxic_features(toxic_words, clean_words)
+    # Words by number; 0 fills the windows up.
+    numbers: dict[str, int] = {}
     windows, tags = [], []
     for is_toxic, texts in ((True, toxic_words), (False, clean_words)):
         for words in texts:
+            ids = np.array([numbers.setdefault(w, len(numbers) + 1) for w in words], dtype=np.int32)
             tagged = np.array([is_toxic and any(f in marks for f in _features(w)) for w in words], dtype=bool)
             for at in range(0, len(words), _WINDOW):
-                # Windows with a toxic token, and the first of every text.
-                if at == 0 or tagged[at : at + _WINDOW].any():
-                    windows.append(words[at : at + _WINDOW])
-                    tags.append(tagged[at : at + _WINDOW])
+                windows.append(ids[at : at + _WINDOW])
+                tags.append(tagged[at : at + _WINDOW])
     lengths = np.array([len(w) for w in windows], dtype=np.int64)
-    slots = np.zeros((len(windows), _WINDOW, 3), dtype=np.int64)
-    target = np.zeros((len(windows), _WINDOW))
-    for i, (words, tagged) in enumerate(zip(windows, tags)):
-        if words:
-            slots[i, : len(words)] = [_slots(w) for w in words]
-            target[i, : len(words)] = tagged
     inside = np.arange(_WINDOW)[None, :] < lengths[:, None]
-    both = np.stack([1 - target, target], axis=2) * inside[:, :, None]
-    seen = np.einsum("nti,ntj->ij", both[:, :-1], both[:, 1:])
+    tokens, target = np.zeros(inside.shape, dtype=np.int32), np.zeros(inside.shape, dtype=bool)
+    if windows:
+        tokens[inside], target[inside] = np.concatenate(windows), np.concatenate(tags)
+    slots = np.array([[0, 0, 0], *map(_slots, numbers)], dtype=np.int64)
+    follows = 2 * target[:, :-1] + target[:, 1:]
+    seen = np.bincount(follows[inside[:, 1:]], minlength=4).reshape(2, 2).astype(float)
     weights, bias, moves = np.zeros(1 << _FEATURE_BITS), -6.0, np.zeros((2, 2))
     grown = [np.full_like(weights, 1e-6), 1e-6, np.full((2, 2), 1e-6)]
-    for _ in range(_STEPS if len(windows) else 0):
-        marginals, pairs = forward_backward(weights[slots].sum(axis=2) + bias, lengths, moves)
-        miss = (target - marginals) * inside
+    for _ in range(_STEPS if windows else 0):
+        of_word = weights[slots].sum(axis=1) + bias
+        missed, pairs = np.zeros(len(slots)), np.zeros((2, 2))
+        for at in range(0, len(windows), _WINDOWS):
+            part = slice(at, at + _WINDOWS)
+            marginals, expected = forward_backward(of_word[tokens[part]], lengths[part], moves)
+            missed += np.bincount(tokens[part].ravel(), ((target[part] - marginals) * inside[part]).ravel(), len(slots))
+            pairs += expected.sum(axis=0)
         steps = [
-            np.bincount(slots.ravel(), np.repeat(miss.ravel(), 3), 1 << _FEATURE_BITS) - 0.01 * weights,
-            miss.sum() - 0.01 * bias,
-            seen - pairs.sum(axis=0) - 0.01 * moves,
+            np.bincount(slots.ravel(), np.repeat(missed, 3), 1 << _FEATURE_BITS) - 0.01 * weights,
+            missed.sum() - 0.01 * bias,
+            seen - pairs - 0.01 * moves,
         ]
         grown = [g + s * s for g, s in zip(grown, steps)]
         weights, bias, moves = (x + 0.5 * s / np.sqrt(g) for x, s, g in zip((weights, bias, moves), steps, grown))
