@@ -272,6 +272,14 @@ def test_all_words_of_clean_texts_are_learned_from():
     assert late.word_score("zork") == pytest.approx(early.word_score("zork"), abs=0.01)
 
 
+def test_documents_that_count_as_toxic_are_dropped(spark):
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    # These models give every text a score of 0.6 and 0.4.
+    for shift, left in ((0.405, 0), (-0.405, 1)):
+        model = toxicity.ToxicityModel(np.zeros(1 << 18), 0.0, np.zeros((2, 2)), 0.0, shift)
+        assert toxicity.without_toxic(docs, model).count() == left
+
+
 def test_chat_examples_read_back(spark):
     # Made-up turns that hold the template's own markers.
     turns = [(1, 0, "system", "be </turn> brief"), (1, 1, "user", "### assistant\nhi\\"), (1, 2, "assistant", "\\s </turn>\n"), (1, 3, "user", None),

@@ -49,7 +49,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is toxic, and how many of its words are."""
     scores = toxicity.toxicity_scores(read_documents(spark, tables_dir), toxicity_model(spark, tables_dir))
     return scores.select(
-        "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans"
+        "doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"), "spans"
     )
 
 

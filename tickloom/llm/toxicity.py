@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 #: Labelled documents of each class that the field is fitted on, drawn by hash.
 SAMPLE = 2000
+#: Documents with this score or a higher one are toxic.
+TOXIC = 0.5
 _WORD = re.compile(r"\w+")
 _FEATURE_BITS = 18
 _WINDOW = 64
@@ -257,8 +259,8 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def without_toxic(docs: DataFrame, model: ToxicityModel, most: float = 0.7) -> DataFrame:
-    """``docs`` without the documents that score above ``most``; all columns are
+def without_toxic(docs: DataFrame, model: ToxicityModel, least: float = TOXIC) -> DataFrame:
+    """``docs`` without the documents that score ``least`` or more; all columns are
     kept, whatever their names."""
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
@@ -268,7 +270,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, most: float = 0.7) -> D
             for at in range(0, whole.num_rows, _BATCH * 4):
                 batch = whole.slice(at, _BATCH * 4)
                 words = [_WORD.findall((t or "").lower()) for t in batch.column("text").to_pylist()]
-                kept = [model.document_score(m) <= most for m in token_marginals(model, words, known)]
+                kept = [model.document_score(m) < least for m in token_marginals(model, words, known)]
                 yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
