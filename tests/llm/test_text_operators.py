@@ -136,6 +136,12 @@ def test_lines_within_two_edits_are_linked(spark):
     assert found == {(1, 2, 2), (2, 1, 1), (3, 1, 1), (4, 1, 0)}
 
 
+def test_short_lines_are_linked_by_fewer_edits(spark):
+    texts = ["Are is anwh reenen.", "Are, is anwh reenen.", "0123456789", "01x3456y89", "seven", "sevens", "eleven", "cat", "cot"]
+    found = lines.similar_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.n_links for r in sorted(found, key=lambda r: r.doc_id)] == [1, 1, 1, 1, 1, 1, 0, 0, 0]
+
+
 def test_quality_counts_match_brute_force(docs, rows, nothing):
     expected = set()
     for doc_id, text, *_ in rows:

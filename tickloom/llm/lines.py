@@ -24,9 +24,9 @@ from tickloom.llm.membership import bits_among, in_bits
 from tickloom.plans.storage import materialize
 
 MAX_EDITS = 2
-#: Shorter lines, in bytes, are joined with equal ones only: two edits can make any
-#: short word into another.
-LEAST_BYTES = 20
+#: Bytes that the shorter of two lines has for each edit between them: a few edits can
+#: make any short word into another.
+BYTES_AN_EDIT = 5
 
 
 def edits_within(a: bytes, b: bytes, most: int) -> bool:
@@ -59,17 +59,18 @@ def _segment(length: np.ndarray, number: int, most: int) -> tuple[np.ndarray, np
     return number * size + extra, size + (number >= most + 1 - longer)
 
 
-def _line_ids(texts: list[bytes]) -> Iterator[tuple[int, SpanHasher, np.ndarray, np.ndarray, np.ndarray]]:
-    """For slices of ``texts``: the first text's number, and of each line that is not
-    empty the text it stands in, its span and its id."""
+def _line_spans(texts: list[bytes]) -> Iterator[tuple[int, SpanHasher, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For slices of ``texts``: the first text's number, a hasher, and of each line that
+    is not empty the text it stands in, its number there and its span."""
     for first, last in slices(texts):
         data = np.frombuffer(b"\n".join(texts[first:last]) + b"\n", dtype=np.uint8)
         ends = np.flatnonzero(data == 10)
         starts = np.concatenate(([0], ends[:-1] + 1))
         text_ends = np.cumsum([len(t) + 1 for t in texts[first:last]])
+        of = np.searchsorted(text_ends, starts, side="right")
+        numbers = np.arange(len(starts)) - np.searchsorted(of, of)
         some = ends > starts
-        starts, ends = starts[some], ends[some]
-        yield first, SpanHasher(data), np.searchsorted(text_ends, starts, side="right"), starts, ends
+        yield first, SpanHasher(data), of[some], numbers[some], starts[some], ends[some]
 
 
 def _signatures(docs: DataFrame, most: int) -> DataFrame:
@@ -77,21 +78,23 @@ def _signatures(docs: DataFrame, most: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, hasher, _, starts, ends in _line_ids(byte_texts(batch)):
+            for _, hasher, _, _, starts, ends in _line_spans(byte_texts(batch)):
                 ids, at = np.unique(hasher.spans(starts, ends), return_index=True)
-                at = at[long := ends[at] - starts[at] >= LEAST_BYTES]
-                ids, starts, length = ids[long], starts[at], ends[at] - starts[at]
-                keys, lines, indexed = [], [], []
-                for shorter in range(most + 1):
-                    for number in range(most + 1):
-                        place, size = _segment(length - shorter, number, most)
-                        low, high = max(-number, shorter - (most - number)), min(number, shorter + most - number)
+                keys, lines, indexed = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, bool)]
+                # The shorter line of a pair decides on the edits and so on the segments.
+                for shorter, edits in ((s, e) for s in range(most + 1) for e in range(max(1, s), most + 1)):
+                    length = ends[at] - starts[at]
+                    chosen = np.minimum((length - shorter) // BYTES_AN_EDIT, most) == edits
+                    length, begins, own = length[chosen], starts[at][chosen], ids[chosen]
+                    for number in range(edits + 1):
+                        place, size = _segment(length - shorter, number, edits)
+                        low, high = max(-number, shorter - (edits - number)), min(number, shorter + edits - number)
                         for shift in range(low, high + 1):
                             begin = place + shift
                             fits = (begin >= 0) & (begin + size <= length)
-                            part = hasher.spans(starts[fits] + begin[fits], starts[fits] + begin[fits] + size[fits])
+                            part = hasher.spans(begins[fits] + begin[fits], begins[fits] + begin[fits] + size[fits])
                             keys.append(mix(part + mix((length[fits] - shorter).astype(np.uint64) * np.uint64(most + 1) + np.uint64(number))))
-                            lines.append(ids[fits])
+                            lines.append(own[fits])
                             # A line's own segments are both indexed and looked up.
                             indexed.append(np.full(int(fits.sum()), shorter == 0 and shift == 0))
                 columns = [np.concatenate(keys).view(np.int64), np.concatenate(lines).view(np.int64), np.concatenate(indexed)]
@@ -107,7 +110,7 @@ def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, found = byte_texts(batch), {}
-            for first, hasher, of, starts, ends in _line_ids(texts):
+            for first, hasher, of, _, starts, ends in _line_spans(texts):
                 ids = hasher.spans(starts, ends)
                 kept = in_bits(shared.value, ids)
                 ids = ids.view(np.int64)
@@ -119,26 +122,35 @@ def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "line_id long, line binary").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"])
 
 
+def _places(docs: DataFrame) -> DataFrame:
+    """(line_id, doc_id, line_number) of every line that is not empty."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids = batch.column("doc_id")
+            for first, hasher, of, numbers, starts, ends in _line_spans(byte_texts(batch)):
+                ids = hasher.spans(starts, ends).view(np.int64)
+                columns = [pa.array(ids), doc_ids.take(pa.array(first + of)), pa.array(numbers, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["line_id", "doc_id", "line_number"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "line_id long, doc_id long, line_number long")
+
+
 def similar_lines(docs: DataFrame, most: int = MAX_EDITS) -> DataFrame:
     """Classes of the distinct lines of ``docs`` (doc_id, text) that are linked by at
-    most ``most`` edits of bytes.
+    most ``most`` edits of bytes, and one edit for every ``BYTES_AN_EDIT`` bytes.
 
     One row per distinct line: line_id, doc_id (the smallest that holds it), n_copies,
     class_id (the smallest line_id reachable by links) and n_links.  Lines end at line
     feeds; empty lines and missing texts are passed over, other columns are ignored,
     and no rows give no rows.
     """
-    spark = docs.sparkSession
+    return _classes(docs, _places(docs), most)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc_ids = batch.column("doc_id")
-            for first, hasher, of, starts, ends in _line_ids(byte_texts(batch)):
-                ids = hasher.spans(starts, ends).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), doc_ids.take(pa.array(first + of))], ["line_id", "doc_id"])
 
-    copies = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "line_id long, doc_id long")
-    copies = copies.groupBy("line_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
+def _classes(docs: DataFrame, places: DataFrame, most: int) -> DataFrame:
+    spark = docs.sparkSession
+    copies = places.groupBy("line_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
     signatures = _signatures(docs, most)
     index = signatures.where("indexed").select("key", F.col("line_id").alias("a")).distinct()
     pairs = index.join(signatures.select("key", F.col("line_id").alias("b")), "key").where("a != b")
@@ -147,7 +159,7 @@ def similar_lines(docs: DataFrame, most: int = MAX_EDITS) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def close(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([edits_within(x, y, most) for x, y in zip(a, b)], dtype=bool)
+        return pd.Series([edits_within(x, y, min(most, len(x) // BYTES_AN_EDIT, len(y) // BYTES_AN_EDIT)) for x, y in zip(a, b)], dtype=bool)
 
     one, other = (texts.select(F.col("line_id").alias(c), F.col("line").alias(f"line_{c}")) for c in ("a", "b"))
     links = materialize(spark, pairs.join(one, "a").join(other, "b").where(close("line_a", "line_b")).select("a", "b"))
