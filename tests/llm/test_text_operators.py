@@ -142,6 +142,21 @@ def test_short_lines_are_linked_by_fewer_edits(spark):
     assert [r.n_links for r in sorted(found, key=lambda r: r.doc_id)] == [1, 1, 1, 1, 1, 1, 0, 0, 0]
 
 
+def test_every_copy_of_a_line_is_returned_and_removed(spark):
+    line, near, other = "a line that is long enough", "a line that was long enough", "something else"
+    texts = [(1, f"{other}\n\n{line}", "x"), (2, f"{line}\nonly here\n{near}\n", "x"), (3, line, "x"), (4, None, "x"), (5, "", "x")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, kept string").repartition(2)
+    members = lines.line_members(docs).collect()
+    classes = collections.defaultdict(set)
+    for r in members:
+        classes[r.class_id].add((r.doc_id, r.line_number))
+    assert sorted(map(sorted, classes.values())) == [[(1, 0)], [(1, 2), (2, 0), (2, 2), (3, 0)], [(2, 1)]]
+    assert len({r.line_id for r in members}) == 4
+    left = lines.without_repeated_lines(docs)
+    assert left.columns == docs.columns
+    assert result(left) == {(1, texts[0][1], "x"), (2, "only here\n", "x"), (3, "", "x"), (4, None, "x"), (5, "", "x")}
+
+
 def test_quality_counts_match_brute_force(docs, rows, nothing):
     expected = set()
     for doc_id, text, *_ in rows:

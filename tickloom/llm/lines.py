@@ -21,6 +21,7 @@ from tickloom.llm.batches import byte_texts
 from tickloom.llm.graph import components
 from tickloom.llm.hashing import SpanHasher, mix, slices
 from tickloom.llm.membership import bits_among, in_bits
+from tickloom.llm.tables import sized
 from tickloom.plans.storage import materialize
 
 MAX_EDITS = 2
@@ -168,3 +169,38 @@ def _classes(docs: DataFrame, places: DataFrame, most: int) -> DataFrame:
     return copies.join(classes, F.col("line_id") == F.col("node"), "left").select(
         "line_id", "doc_id", "n_copies", F.coalesce("component", "line_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     )
+
+
+def line_members(docs: DataFrame, most: int = MAX_EDITS) -> DataFrame:
+    """Every line of ``docs`` that is not empty, with its class of :func:`similar_lines`.
+
+    Columns: doc_id, line_number (from 0, empty lines count), line_id, class_id,
+    n_copies and n_links.
+    """
+    places = sized(_places(docs))
+    classes = sized(_classes(docs, places, most).drop("doc_id"))
+    return places.join(classes, "line_id").select("doc_id", "line_number", "line_id", "class_id", "n_copies", "n_links")
+
+
+def without_repeated_lines(docs: DataFrame, most: int = MAX_EDITS) -> DataFrame:
+    """``docs`` (doc_id, text, ...) with only the first line of each class left in the
+    texts, by doc_id and line number.  Empty lines and all other columns stay.  Each
+    doc_id names one text."""
+    members = sized(line_members(docs, most).select("doc_id", "line_number", "class_id"))
+    place = F.struct("doc_id", "line_number")
+    first = sized(members.groupBy("class_id").agg(F.min(place).alias("first")))
+    repeated = members.join(first, "class_id").where(~place.eqNullSafe(F.col("first")))
+    repeated = repeated.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list("line_number").alias("_repeated"))
+
+    @F.pandas_udf("string")
+    def remaining(texts: pd.Series, repeated: pd.Series) -> pd.Series:
+        out = []
+        for text, numbers in zip(texts, repeated):
+            if text is not None and numbers is not None:
+                gone = set(numbers)
+                text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+            out.append(text)
+        return pd.Series(out, dtype=object)
+
+    joined = docs.join(repeated, F.col("doc_id").cast("long").eqNullSafe(F.col("_of")), "left")
+    return joined.withColumn("text", remaining("text", "_repeated")).select(*docs.columns)

@@ -65,5 +65,5 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which lines of the corpus repeat, exactly or but for a few edits."""
-    return lines.similar_lines(read_documents(spark, tables_dir))
+    """Where lines of the corpus repeat, exactly or but for a few edits."""
+    return lines.line_members(read_documents(spark, tables_dir))
