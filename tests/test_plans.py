@@ -1,5 +1,6 @@
 """Physical plans: shuffles, pushed filters, group limits, no row-at-a-time Python."""
 
+import collections
 import contextlib
 import io
 import re
@@ -156,7 +157,7 @@ def test_scan_reports_whatever_is_scored_or_skipped(spark, tmp_path, monkeypatch
     folder = str(tmp_path)
     rows = [("AAA", 10.0, "USD", scan.BUY, 61.5), ("BBB", 20.0, "USD", scan.SELL, 44.0), ("CCC", 5.0, "VND", scan.BUY, 61.5)]
     schema = "ticker string, price double, currency string, signal string, confidence double"
-    skips = [(f"S{i:02d}", 3, "only 3 bars, 50 needed") for i in range(20)]
+    skips = [(f"S{i:02d}", 3, "only 3 bars, 50 needed") for i in range(20)] + [("S20", 0, "no bars in the lookback window")]
 
     def stored(scored, skipped):
         frames = spark.createDataFrame(scored, schema), spark.createDataFrame(skipped, "symbol string, n_bars long, reason string")
@@ -164,7 +165,10 @@ def test_scan_reports_whatever_is_scored_or_skipped(spark, tmp_path, monkeypatch
         caplog.clear()
         returned = [r.ticker for r in scan.watchlist_scan(spark, folder).collect()]
         assert [r.ticker for r in scan.report_latest_scan(spark, folder).collect()] == returned
-        assert sum("skipped" in m for m in caplog.messages) == len(skipped)
+        counts = collections.Counter(reason for _, _, reason in skipped)
+        assert [m.split(" skipped ")[1] for m in caplog.messages if "skipped" in m] == [f"{n}: {reason}" for reason, n in sorted(counts.items())]
+        stored_skips = spark.read.option("header", True).csv(scan.report_dir(spark, folder, "daily_scan_skipped"))
+        assert sorted(r.symbol for r in stored_skips.collect()) == [symbol for symbol, _, _ in skipped]
         return returned
 
     assert stored(rows, []) == ["AAA", "CCC", "BBB"]

@@ -106,15 +106,16 @@ def watchlist_scan(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS
                    show: int = 15) -> DataFrame:
     """Run the daily scan: write the ranked report as a UTF-8 CSV for the
     report date (a rerun replaces it), record skipped symbols with their
-    reason, log the top ``show`` rows, and return the ranked report."""
+    reason, log how many each reason has and the top ``show`` rows, and return
+    the ranked report."""
     report, skipped = scan(spark, tables_dir, as_of, days)
     date = as_of.strftime("%Y-%m-%d")
     report = materialize(spark, report)
     write_dated_csv(report, report_dir(spark, tables_dir, "daily_scan"), date, order=(F.col("confidence").desc(), F.col("ticker")))
     skipped = materialize(spark, skipped)
     write_dated_csv(skipped, report_dir(spark, tables_dir, "daily_scan_skipped"), date)
-    for row in skipped.toLocalIterator():
-        log.warning("scan %s skipped %s: %s", date, row["symbol"], row["reason"])
+    for row in skipped.groupBy("reason").count().orderBy("reason").collect():
+        log.warning("scan %s skipped %d: %s", date, row["count"], row["reason"])
     ranked = report.orderBy(F.col("confidence").desc(), F.col("ticker")).select(*REPORT_COLUMNS)
     for row in ranked.limit(show).collect():
         log.warning("scan %s: %s", date, " | ".join(str(row[c]) for c in REPORT_COLUMNS))
