@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import credentials, exact, lines, mixing, packing, quality, repeats, similar, toxicity
+from tickloom.llm import credentials, exact, lexical, lines, mixing, neighbours, packing, quality, repeats, similar, toxicity
 from tickloom.sources.tables import table_path
 
 
@@ -67,3 +67,14 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where lines of the corpus repeat, exactly or but for a few edits."""
     return lines.line_members(read_documents(spark, tables_dir))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that share most with each benchmark item, by weighted terms."""
+    items = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return lexical.best_documents(read_documents(spark, tables_dir), items)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest other vectors of every twentieth one."""
+    return neighbours.nearest_neighbours(spark.read.parquet(table_path(tables_dir, "embeddings")), F.col("vec_id") % 20 == 0)
