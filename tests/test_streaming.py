@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same
 from tickloom.operators.resample import clock_hours
 from tickloom.operators.strategy import hysteresis_signal
-from tickloom.plans import bars, indicators, inputs
+from tickloom.plans import indicators, inputs, streams
 from tickloom.streaming import jobs
 
 
@@ -115,13 +115,19 @@ def test_signal_state_equals_batch(spark, staged):
     assert_same(actual, expected, rtol=0, atol=0)
 
 
-def test_stream_reads_a_table_stored_as_part_files(spark, tables, tmp_path):
-    from tickloom.plans.bars import daily_bars
-    from tickloom.plans.streams import stream_daily_bars_upsert
-
-    feed = spark.read.parquet(f"{tables('sf0.001')}/bar_feed.parquet")
-    feed.repartition(3).write.parquet(str(tmp_path / "bar_feed.parquet"))
-    assert stream_daily_bars_upsert(spark, str(tmp_path)).count() == daily_bars(spark, tables("sf0.001")).count() > 0
+@pytest.mark.parametrize("layout", ["file", "folder"])
+def test_stream_jobs_read_both_layouts_of_a_table(spark, tables, tmp_path, layout):
+    source = folder = tables("sf0.001")
+    if layout == "folder":
+        folder = str(tmp_path)
+        for name in ("bar_feed", "model_scores"):
+            spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    assert_same(streams.stream_daily_bars_upsert(spark, folder).toPandas(), inputs.daily(spark, source).toPandas(), rtol=0, atol=0)
+    assert_same(streams.stream_hot_pair_hourly_bars(spark, folder).toPandas(), clock_hours(inputs.minutes(spark, source)).toPandas())
+    emas = streams.stream_recurrence_indicators(spark, folder).select("symbol", "ts", "ema_20").toPandas()
+    assert_same(emas, indicators.ema(spark, source).toPandas())
+    batch = hysteresis_signal(inputs.scores(spark, source), 0.6, 0.4)
+    assert_same(streams.stream_signal_state(spark, folder).toPandas(), batch.withColumn("signal", F.col("signal").cast("int")).toPandas(), rtol=0, atol=0)
 
 
 def test_a_repeated_batch_replaces_only_its_own_rows(spark, tmp_path):

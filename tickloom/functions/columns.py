@@ -6,6 +6,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +47,17 @@ def lenient_double(c: str | Column) -> Column:
     return F.when(F.abs(x) == float("inf"), F.lit(None).cast("double")).otherwise(x)
 
 
+def finite_or_null(c: str | Column) -> Column:
+    """A number as double; NaN and infinities become NULL."""
+    x = col(c).cast("double")
+    return F.when(F.abs(x) < float("inf"), x)
+
+
+def wall_time(moment: dt.datetime) -> Column:
+    """A zone-less timestamp that no time zone setting shifts."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch_millis_to_ntz(ms: str | Column) -> Column:
     """Epoch milliseconds (UTC) to a zone-less timestamp."""
     return F.timestamp_add("MILLISECOND", col(ms).cast("long"), F.lit(EPOCH_NTZ_TEXT).cast("timestamp_ntz"))

@@ -24,50 +24,40 @@ MODEL_FEATURES = INDICATOR_COLUMNS + MACRO_COLUMNS
 FULL_FEATURES = FEATURE_TABLE_COLUMNS[2:]
 
 
-def indicator_frame(complete: DataFrame, panel: DataFrame | None, extra: dict | None = None) -> DataFrame:
+def indicator_frame(complete: DataFrame, panel: DataFrame | None) -> DataFrame:
     """Complete bars with every indicator and macro column, before dropping
     undefined rows.  One exchange and one sort on ``symbol`` serve both the
-    window indicators and the recurrence pass.  ``extra`` adds more window
-    columns (name to expression) in the same window step."""
+    window indicators and the recurrence pass."""
     bars = complete.select(*BAR_COLUMNS)
     if panel is not None:
         bars = join_panel(bars, panel)
     else:
         bars = bars.withColumns({c: F.lit(None).cast("double") for c in MACRO_COLUMNS})
     bars = with_window_features(bars)
-    if extra:
-        bars = bars.withColumns(extra)
     if panel is not None:
         bars = fill_along_series(bars, MACRO_COLUMNS)
     return with_recurrences(bars, ("ema_20", "macd", "macd_signal", "rsi_14", "atr", "adx"))
 
 
-def feature_table(complete: DataFrame, panel: DataFrame | None, extra: Sequence[str] = (),
-                  extra_cols: dict | None = None) -> DataFrame:
+def feature_table(complete: DataFrame, panel: DataFrame | None, extra: Sequence[str] = ()) -> DataFrame:
     """Bars plus 14 indicators and 2 macro columns; rows with any undefined
     value (the warm-up and any interior gap) are dropped.  ``extra`` keeps
-    more columns of the indicator frame (such as ``mean_range``) and
-    ``extra_cols`` adds window columns computed over the full history."""
-    cols = FEATURE_TABLE_COLUMNS + tuple(extra) + tuple(extra_cols or ())
-    frame = indicator_frame(complete, panel, extra_cols)
+    more columns of the indicator frame (such as ``mean_range``)."""
+    cols = FEATURE_TABLE_COLUMNS + tuple(extra)
+    frame = indicator_frame(complete, panel)
     return frame.select(*cols).dropna(subset=list(FEATURE_TABLE_COLUMNS))
 
 
 def feature_align(frame: DataFrame, features: Sequence[str], keep: Sequence[str] = ("symbol", "ts"),
-                  names: Sequence[str] | None = None, rebuilt: dict | None = None) -> DataFrame:
-    """Select ``features`` in order.  A missing feature found in ``rebuilt``
-    takes that expression; a missing ``sma_50`` is otherwise rebuilt as the
-    partial 50-bar mean of the frame's closes; any other missing feature is
-    0.0."""
+                  names: Sequence[str] | None = None) -> DataFrame:
+    """Select ``features`` in order.  A missing ``sma_50`` is rebuilt as the partial
+    50-row mean of the frame's closes; any other missing feature is 0.0."""
     present = set(frame.columns)
-    rebuilt = rebuilt or {}
     out = []
     for i, f in enumerate(features):
         alias = names[i] if names else f
         if f in present:
             out.append(F.col(f).cast("double").alias(alias))
-        elif f in rebuilt:
-            out.append(rebuilt[f].cast("double").alias(alias))
         elif f == "sma_50" and "close" in present:
             out.append(sma_partial_col(50).alias(alias))
         else:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.windows import SYMBOL, Keys, ordered, whole
@@ -33,6 +33,16 @@ def chronological_split(rows: DataFrame, test_size: float = 0.2, keys: Keys = SY
     return rows.withColumn("split", F.when(pos <= cut, F.lit("train")).otherwise(F.lit("test")))
 
 
+def forward_folds(rows: DataFrame, folds: int) -> DataFrame:
+    """Add ``block``: the distinct dates of all rows in ``folds`` + 1 runs of about equal
+    length, numbered from 0."""
+    # One row per calendar date, so the window over all of them stays small.
+    dates = rows.select("ts").distinct()
+    place = F.row_number().over(Window.orderBy("ts")) - 1
+    blocks = dates.select("ts", F.floor(place * (folds + 1) / F.count(F.lit(1)).over(Window.partitionBy())).cast("int").alias("block"))
+    return rows.join(F.broadcast(blocks), "ts")
+
+
 def label_distribution(labelled: DataFrame, keys: Keys = SYMBOL) -> DataFrame:
     return labelled.groupBy(*keys, "target").agg(F.count(F.lit(1)).alias("count"))
 

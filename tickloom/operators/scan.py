@@ -52,14 +52,14 @@ def stance(p: Column, bullish: float = 0.42, bearish: float = 0.25) -> Column:
     return F.when(p >= bullish, F.lit("BULLISH")).when(p < bearish, F.lit("BEARISH")).otherwise(F.lit("NEUTRAL"))
 
 
-def recommendation(latest: DataFrame) -> DataFrame:
-    """Stateless call from ``(model_name, symbol, ts, probability, close,
-    atr)``: bullish reports all levels, neutral only the stop, bearish none."""
+def recommendation(latest: DataFrame, keep: Sequence[str] = ("model_name", "symbol", "ts", "probability", "close")) -> DataFrame:
+    """Stateless call from rows with ``probability``, ``close`` and ``atr``: bullish
+    reports all levels, neutral only the stop, bearish none.  ``keep`` comes first."""
     s = stance(F.col("probability"))
     levels = trade_levels(F.col("close"), F.col("atr"))
     bull = s == "BULLISH"
     return latest.select(
-        "model_name", "symbol", "ts", "probability", "close", s.alias("stance"),
+        *keep, s.alias("stance"),
         F.when(bull, levels["zone_low"]).alias("zone_low"),
         F.when(bull, levels["zone_high"]).alias("zone_high"),
         F.when(s != "BEARISH", levels["stop"]).alias("stop"),
@@ -67,22 +67,45 @@ def recommendation(latest: DataFrame) -> DataFrame:
     )
 
 
-def directional_confidence(scores: DataFrame) -> DataFrame:
+def directional_confidence(scores: DataFrame, keep: Sequence[str] = ("model_name", "symbol", "ts")) -> DataFrame:
     """Bullish above 0.5 with confidence 100p, else bearish with 100(1-p)."""
     p = F.col("probability")
     bull = p > 0.5
     return scores.select(
-        "model_name", "symbol", "ts",
+        *keep,
         F.when(bull, F.lit("BULLISH")).otherwise(F.lit("BEARISH")).alias("direction"),
         F.when(bull, 100 * p).otherwise(100 * (1 - p)).alias("confidence"),
     )
 
 
-def rank_by_confidence(latest: DataFrame, k: int = 15, group: Sequence[str] = ("model_name",)) -> DataFrame:
-    """Top ``k`` per group by confidence (100p rounded half-even to 2
-    decimals), ties by symbol."""
-    conf = F.bround(100 * F.col("probability"), 2)
-    staged = latest.withColumn("confidence", conf)
+def with_confidence_rank(scores: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add ``confidence`` (100p rounded half-even to 2 decimals) and ``rank``, its place
+    in the group, ties by symbol."""
+    staged = scores.withColumn("confidence", F.bround(100 * F.col("probability"), 2))
     w = Window.partitionBy(*group).orderBy(F.col("confidence").desc(), F.col("symbol"))
-    ranked = staged.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return staged.withColumn("rank", F.row_number().over(w))
+
+
+def rank_by_confidence(latest: DataFrame, k: int = 15, group: Sequence[str] = ("model_name",)) -> DataFrame:
+    """Top ``k`` per group by confidence, ties by symbol."""
+    ranked = with_confidence_rank(latest, group).where(F.col("rank") <= k)
     return ranked.select(*group, F.col("rank").cast("int"), "symbol", "ts", "confidence")
+
+
+def ranking_outcomes(scores: DataFrame, returns: DataFrame, k: int = 15) -> DataFrame:
+    """What followed each day's top ``k``: one row per model and day on which a pick has
+    a ``next_return`` in ``returns`` (symbol, ts, next_return).
+
+    Symbols are ranked before missing returns are left out, so that a list holds what it
+    would have shown on that day."""
+    day = ("model_name", "ts")
+    ranked = with_confidence_rank(scores.join(returns, ["symbol", "ts"], "left"), day)
+    known = (F.col("rank") <= k) & F.col("next_return").isNotNull()
+    picked = F.when(known, F.col("next_return"))
+    return ranked.groupBy(*day).agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.count(picked).alias("n_picks"),
+        F.avg(picked).alias("pick_return"),
+        F.avg("next_return").alias("all_return"),
+        F.avg((picked > 0).cast("double")).alias("hit_rate"),
+    ).where(F.col("n_picks") > 0)

@@ -124,6 +124,25 @@ def performance_summary(ledger: DataFrame, keys: Keys, capital: float) -> DataFr
     )
 
 
+def portfolio(ledger: DataFrame, account: Keys = ("model_name",), capital: float = 10000.0) -> DataFrame:
+    """One account spread equally over all series with a ledger row on a day, in the
+    market or not, beside one that holds them all.  One row per ``account`` and day."""
+    days = ledger.groupBy(*account, "ts").agg(
+        F.count(F.lit(1)).alias("n_symbols"),
+        F.count_if(F.col("position") == 1).alias("n_long"),
+        F.avg("strategy_return").alias("strategy_return"),
+        F.avg("asset_return").alias("buy_hold_return"),
+    )
+    cum = running(account)
+    days = days.withColumns(
+        {
+            "equity_strategy": F.lit(capital) * F.product(1 + F.col("strategy_return")).over(cum),
+            "equity_buy_hold": F.lit(capital) * F.product(1 + F.col("buy_hold_return")).over(cum),
+        }
+    )
+    return days.withColumn("drawdown", drawdown_cols(account)["dd_strategy"])
+
+
 def backtest(df: DataFrame, keys: Keys, capital: float = 10000.0, fee_rate: float = 0.001) -> DataFrame:
     """Ledger, drawdowns and the seven figures in one plan."""
     return performance_summary(with_drawdown(strategy_ledger(df, keys, capital, fee_rate), keys), keys, capital)

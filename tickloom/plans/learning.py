@@ -10,15 +10,19 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import wall_time
 from tickloom.operators import labels, models, sequences
 from tickloom.operators.features import FULL_FEATURES, MODEL_FEATURES, feature_align as align, feature_table
-from tickloom.operators.indicators import sma_partial_col
 from tickloom.operators.metrics import classification_metrics, roc_auc
 from tickloom.operators.scan import directional_confidence
+from tickloom.operators.windows import ordered
 from tickloom.plans import inputs
 from tickloom.plans.bars import lookback_scan
 from tickloom.plans.storage import materialize, model_dir, new_table_dir
@@ -78,6 +82,19 @@ def ml_ready_features(spark: SparkSession, tables_dir: str, top: int = 10) -> Da
     return rows.select("symbol", "ts", *[F.col(n).alias(f"top_{i + 1}") for i, n in enumerate(names)], "close", "target")
 
 
+def feature_selection_top10(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """The training dataset, stored as Parquet: labelled feature rows with the names and
+    values of the ``top`` most important features, plus close and target."""
+    rows = materialize(spark, labelled_features(spark, tables_dir).select("symbol", "ts", "close", *MODEL_FEATURES, "target"))
+    ranked = models.forest_importance(spark, rows, MODEL_FEATURES, top=top)
+    names = [r.feature for r in ranked.where("top").orderBy("rank").collect()]
+    path = new_table_dir(spark, tables_dir, "training_features")
+    rows.select(
+        "symbol", "ts", F.array(*[F.lit(n) for n in names]).alias("feature_names"), F.array(*names).alias("features"), "close", "target"
+    ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def boosted_train(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> DataFrame:
     """Fit the boosted direction classifier on every symbol's training part
     (positives weighted by the pooled class ratio), save it, and report
@@ -98,6 +115,51 @@ def boosted_train(spark: SparkSession, tables_dir: str, test_size: float = 0.2)
     )
 
 
+def fold_metrics(rows: DataFrame, fold: int, **params) -> DataFrame | None:
+    """Metrics of one fold of ``rows`` (ts, next_ts, block, target, features): fit on all
+    earlier blocks, score block ``fold``.  None without test rows, or when the training
+    rows lack a class."""
+    spark = rows.sparkSession
+    test = rows.where(F.col("block") == fold)
+    start, end, n_test = test.agg(F.min("ts"), F.max("ts"), F.count(F.lit(1))).first()
+    if not n_test:
+        return None
+    # A label that is only known from the test period on would leak it into training.
+    train = rows.where((F.col("block") < fold) & (F.col("next_ts") < wall_time(start)))
+    classes = {row["target"]: row["count"] for row in train.groupBy("target").count().collect()}
+    if len(classes) < 2:
+        return None
+    model = models.fit_boosted(train.select(*MODEL_FEATURES, "target"), MODEL_FEATURES, **params)
+    scored = materialize(spark, models.score(model, test, keep=("target",)))
+    auc = roc_auc(scored, ()).select("auc").scalar()
+    return classification_metrics(scored, ()).select(
+        F.lit(fold).alias("fold"), wall_time(start).alias("test_from"), wall_time(end).alias("test_to"),
+        F.lit(sum(classes.values())).cast("long").alias("n_train"), F.lit(n_test).cast("long").alias("n_test"),
+        "accuracy", "precision", "recall", "f1", auc.alias("roc_auc"),
+    )
+
+
+FOLD_COLUMNS = (
+    "fold int, test_from timestamp_ntz, test_to timestamp_ntz, n_train long, n_test long, "
+    "accuracy double, precision double, recall double, f1 double, roc_auc double"
+)
+
+
+def walk_forward_validation(spark: SparkSession, tables_dir: str, folds: int = 4, **params) -> DataFrame:
+    """How the direction model does out of time: for each period after the first, a model
+    fitted on all earlier ones scores it.  Folds are fitted side by side, since boosting
+    runs many short jobs that leave a cluster idle."""
+    features = inputs.features(spark, tables_dir)
+    features = features.withColumn("next_ts", F.lead("ts").over(ordered()))
+    labelled = labels.forward_label(features).select("ts", "next_ts", *MODEL_FEATURES, "target")
+    rows = materialize(spark, labels.forward_folds(labelled, folds))
+    settings = {**models.BOOSTED_PRESETS["sampled"], **params}
+    with ThreadPoolExecutor(folds) as pool:
+        fit = inheritable_thread_target(spark)(lambda fold: fold_metrics(rows, fold, **settings))
+        found = [figures for figures in pool.map(fit, range(1, folds + 1)) if figures is not None]
+    return reduce(DataFrame.unionByName, found, spark.createDataFrame([], FOLD_COLUMNS))
+
+
 def training_rows(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF, days: int = 730) -> DataFrame:
     """Labelled feature rows computed on the trailing ``days`` of bars only."""
     bars = complete_bars(lookback_scan(inputs.daily(spark, tables_dir), as_of, days))
@@ -180,7 +242,7 @@ def sequence_score(spark: SparkSession, tables_dir: str, length: int = 30) -> Da
 def sequence_outlook(latest: DataFrame, model: Callable, length: int = 30) -> DataFrame:
     """Direction and confidence of each symbol's newest window under ``model``."""
     scored = models.sequence_scores(latest, model, length, len(sequences.SEQUENCE_FEATURES))
-    return directional_confidence(scored.withColumn("model_name", F.lit("sequence"))).drop("model_name")
+    return directional_confidence(scored, keep=("symbol", "ts"))
 
 
 def live_sequence_score(spark: SparkSession, tables_dir: str, length: int = 30) -> DataFrame:
@@ -189,13 +251,21 @@ def live_sequence_score(spark: SparkSession, tables_dir: str, length: int = 30)
     return sequence_outlook(latest_sequence(spark, tables_dir, length), model, length)
 
 
+def live_sequence_signals(spark: SparkSession, tables_dir: str, length: int = 30) -> DataFrame:
+    """Direction and confidence of each symbol's newest window, with the day and close it
+    ends on."""
+    _, model = _sequence_model(spark, tables_dir, length)
+    latest = latest_sequence(spark, tables_dir, length)
+    scored = models.sequence_scores(latest, model, length, len(sequences.SEQUENCE_FEATURES))
+    calls = directional_confidence(scored, keep=("symbol", "ts", "probability"))
+    return calls.join(inputs.complete(spark, tables_dir).select("symbol", "ts", "close"), ["symbol", "ts"]).select(
+        "symbol", "ts", "close", "probability", "direction", "confidence"
+    )
+
+
 def feature_align(spark: SparkSession, tables_dir: str,
                   features: tuple[str, ...] = ("close", "sma_50", "rsi_14", "vwap_gap")) -> DataFrame:
-    """Align feature rows lacking ``sma_50`` to a model's column list: the
-    50-bar partial mean over the full history rebuilds it, and other absent
-    features are 0.0."""
-    complete = inputs.complete(spark, tables_dir)
-    rows = feature_table(complete, inputs.panel(spark, tables_dir), extra_cols={"_sma_partial": sma_partial_col(50)})
-    rows = rows.drop("sma_50")
+    """Align feature rows lacking ``sma_50`` to a model's column list: the mean
+    close of up to 50 of these rows rebuilds it, and other absent features are 0.0."""
     names = [f"f{i + 1}" for i in range(len(features))]
-    return align(rows, features, names=names, rebuilt={"sma_50": F.col("_sma_partial")})
+    return align(inputs.features(spark, tables_dir).drop("sma_50"), features, names=names)

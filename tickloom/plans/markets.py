@@ -6,11 +6,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.enrich import macro_enrich as enrich_bars
-from tickloom.operators.symbols import qualify_vn, resolve_watchlist
+from tickloom.operators.resample import calendar_days
+from tickloom.operators.symbols import VN_SUFFIX, qualify_vn, resolve_watchlist
 from tickloom.plans import inputs
 from tickloom.plans.storage import materialize, new_table_dir, table_dir
 from tickloom.sources.feed import complete_bars
@@ -77,6 +78,31 @@ def routed_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return us.select(*cols).unionByName(vn.select(*cols)).unionByName(crypto.select(*cols))
 
 
+def bars_by_source(symbols: DataFrame, daily: DataFrame, vn: DataFrame, klines: DataFrame, pair_days: DataFrame) -> DataFrame:
+    """Complete daily bars of ``symbols`` (symbol, market), each from its own source.
+
+    Vietnamese symbols take ``vn``.  Crypto pairs take the exchange's daily ``klines``,
+    or ``pair_days`` when the exchange has no daily bar of theirs at all.  All others,
+    unknown ones included, take the vendor's ``daily`` bars."""
+    is_vn = F.col("symbol").contains(VN_SUFFIX)
+    is_crypto = ~is_vn & F.coalesce(F.col("market") == "CRYPTO", F.lit(False))
+
+    def bars(source: DataFrame, of: Column) -> DataFrame:
+        return source.join(symbols.where(of).select("symbol"), "symbol", "left_semi").select("symbol", "ts", *OHLCV)
+
+    crypto = bars(klines, is_crypto).withColumn("_source", F.lit(0)).unionByName(bars(pair_days, is_crypto).withColumn("_source", F.lit(1)))
+    first = F.min("_source").over(Window.partitionBy("symbol"))
+    crypto = crypto.withColumn("_first", first).where(F.col("_source") == F.col("_first")).drop("_source", "_first")
+    return complete_bars(bars(vn, is_vn).unionByName(crypto).unionByName(bars(daily, ~is_vn & ~is_crypto)))
+
+
+def market_bars(spark: SparkSession, tables_dir: str, symbols: DataFrame) -> DataFrame:
+    """:func:`bars_by_source` from the landed tables."""
+    klines = crypto_bars(spark, tables_dir).where(F.col("bar_interval") == "1d")
+    pair_days = calendar_days(inputs.minutes(spark, tables_dir))
+    return bars_by_source(symbols, inputs.daily(spark, tables_dir), vn_daily_bars(spark, tables_dir), klines, pair_days)
+
+
 def with_fallback(daily: DataFrame, instruments: DataFrame) -> DataFrame:
     """For instruments naming a fallback: their own bars when they have any,
     else all bars of the fallback relabelled; never a mix."""

@@ -773,9 +773,8 @@ FROM split WHERE split = 'train' GROUP BY symbol""",
 FROM latest""",
         "feature_align": with_ctes(
             *FEATURE_CTES,
-            f"""partial AS (SELECT symbol, ts, avg(close) OVER {_rows(50)} AS sma_partial FROM complete)""",
             recursive=True,
-        ) + """SELECT f.symbol, f.ts, f.close AS f1, p.sma_partial AS f2, f.rsi_14 AS f3, 0.0 AS f4
-FROM features f JOIN partial p USING (symbol, ts)""",
+        ) + f"""SELECT symbol, ts, close AS f1, avg(close) OVER {_rows(50)} AS f2, rsi_14 AS f3, 0.0 AS f4
+FROM features""",
     }
 )

@@ -18,9 +18,8 @@ from tickloom.operators.symbols import resolve_watchlist
 from tickloom.plans import inputs
 from tickloom.plans.bars import lookback_scan
 from tickloom.plans.learning import AS_OF, direction_model, materialize
-from tickloom.plans.markets import vn_daily_bars
+from tickloom.plans.markets import market_bars
 from tickloom.plans.storage import report_dir
-from tickloom.sources.feed import complete_bars
 from tickloom.sources.sinks import path_exists, read_latest_csv, write_dated_csv
 
 log = logging.getLogger("tickloom")
@@ -40,31 +39,21 @@ REPORT_SCHEMA = StructType(
 
 
 def scan_entries(watchlist: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Distinct resolved watchlist symbols with their market flag and currency."""
+    """Distinct resolved watchlist symbols with their market, if known, and currency."""
     resolved = resolve_watchlist(watchlist, instruments)
-    return resolved.select("symbol", "vn", "currency").distinct()
-
-
-def scan_bars(entries: DataFrame, vn_bars: DataFrame, complete: DataFrame) -> DataFrame:
-    """Each entry's bars from the feed of its market: Vietnamese symbols
-    from the Vietnamese source, all others from the vendor's complete bars."""
-    vn = vn_bars.join(entries.where(F.col("vn")).select("symbol"), "symbol", "left_semi")
-    other = complete.join(entries.where(~F.col("vn")).select("symbol"), "symbol", "left_semi")
-    cols = ("symbol", "ts", "open", "high", "low", "close", "volume")
-    return vn.select(*cols).unionByName(other.select(*cols))
+    return resolved.join(instruments.select("symbol", "market"), "symbol", "left").select("symbol", "market", "currency").distinct()
 
 
 def scan_inputs(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF, days: int = 100,
                 min_bars: int = 50) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Entries, their lookback bars, and each eligible entry's newest feature row."""
     entries = scan_entries(inputs.table(spark, tables_dir, "watchlist"), inputs.table(spark, tables_dir, "instruments"))
-    complete = complete_bars(inputs.daily(spark, tables_dir))
-    # The lookback bars of the entries are small (entries x days) and feed
-    # both the report and the skipped list, so the feeds are scanned once.
-    bars = materialize(spark, lookback_scan(scan_bars(entries, vn_daily_bars(spark, tables_dir), complete), as_of, days))
+    # The lookback bars and newest rows of the entries are small (entries x days) and
+    # feed both the report and the skipped list, so both are computed once.
+    bars = materialize(spark, lookback_scan(market_bars(spark, tables_dir, entries), as_of, days))
     counted = bars.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("symbol")))
     eligible = counted.where(F.col("_n") >= min_bars).drop("_n")
-    latest = latest_row(feature_table(eligible, inputs.panel(spark, tables_dir)))
+    latest = materialize(spark, latest_row(feature_table(eligible, inputs.panel(spark, tables_dir))))
     return entries, bars, latest
 
 
@@ -135,13 +124,23 @@ def report_latest_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_signals(model: PipelineModel, latest: DataFrame) -> DataFrame:
     """Stance and trade levels of each newest feature row, scored by ``model``."""
     scored = models.score(model, latest, keep=("symbol", "ts", "close", "atr"))
-    return recommendation(scored.withColumn("model_name", F.lit("direction_model"))).drop("model_name")
+    return recommendation(scored, keep=("symbol", "ts", "close", "atr", "probability"))
 
 
 def live_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the saved direction model says of each symbol today: probability of a
     higher close, stance, and the levels to trade at."""
-    return live_signals(direction_model(spark, tables_dir), latest_row(inputs.features(spark, tables_dir)))
+    signals = live_signals(direction_model(spark, tables_dir), latest_row(inputs.features(spark, tables_dir)))
+    return signals.select("symbol", "ts", "probability", "close", "stance", "zone_low", "zone_high", "stop", "target")
+
+
+def live_trade_signals(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF, days: int = 250) -> DataFrame:
+    """The live signal job over all markets: each instrument's stance and trade levels
+    on ``as_of``, from features of its last ``days`` days.  An instrument without a
+    complete feature row in them gives none."""
+    instruments = inputs.table(spark, tables_dir, "instruments").select("symbol", "market")
+    bars = lookback_scan(market_bars(spark, tables_dir, instruments), as_of, days)
+    return live_signals(direction_model(spark, tables_dir), latest_row(feature_table(bars, inputs.panel(spark, tables_dir))))
 
 
 def atr_trade_plan(spark: SparkSession, tables_dir: str) -> DataFrame:

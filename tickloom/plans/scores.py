@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators import metrics, scan, strategy
+from tickloom.operators import metrics, outcomes, scan, strategy
 from tickloom.operators.recurrences import with_recurrences
 from tickloom.operators.windows import ordered
 from tickloom.plans import inputs
@@ -129,6 +129,24 @@ def performance_report(spark: SparkSession, tables_dir: str, capital: float = 10
     return strategy.formatted_summary(performance_summary(spark, tables_dir, capital), MODEL_SYMBOL)
 
 
+def portfolio_backtest(spark: SparkSession, tables_dir: str, capital: float = 10000.0) -> DataFrame:
+    """Each model as one account over all its symbols, against holding them all."""
+    return strategy.portfolio(ledger(spark, tables_dir, capital), MODEL, capital)
+
+
+def ranking_track_record(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
+    """Did the symbols of each day's top ``k`` rise more by the next bar than all scored ones?"""
+    following = F.lead("close").over(ordered(("symbol",)))
+    returns = inputs.complete(spark, tables_dir).select("symbol", "ts", (F.try_divide(following, F.col("close")) - 1).alias("next_return"))
+    return scan.ranking_outcomes(inputs.scores(spark, tables_dir), returns, k)
+
+
+def trade_plan_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the price reached the target or the stop first after each bullish score."""
+    bars = inputs.complete(spark, tables_dir).select("symbol", "ts", "high", "low", "close")
+    return outcomes.plan_outcomes(inputs.table(spark, tables_dir, "model_scores"), bars)
+
+
 def latest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan.latest_row(inputs.scores(spark, tables_dir), MODEL_SYMBOL)
 

@@ -38,14 +38,18 @@ def first_delivery(
     )
 
 
-def daily_bars(feed: DataFrame) -> DataFrame:
-    """Daily bars: one row per (symbol, ts) from ``1d`` rows of the feed,
-    first delivery kept, NaN turned to NULL, nulls and weekend bars kept."""
-    rows = feed.where(F.col("bar_interval") == "1d").select(
+def daily_deliveries(feed: DataFrame) -> DataFrame:
+    """Every delivery of a daily bar, NaN turned to NULL."""
+    return feed.where(F.col("bar_interval") == "1d").select(
         "symbol", "ts", "arrival", "row_id",
         *[nan_to_null(c).alias(c) for c in DAILY_VALUES],
     )
-    return first_delivery(rows, ("symbol", "ts"), DAILY_VALUES)
+
+
+def daily_bars(feed: DataFrame) -> DataFrame:
+    """Daily bars: one row per (symbol, ts) from ``1d`` rows of the feed,
+    first delivery kept, NaN turned to NULL, nulls and weekend bars kept."""
+    return first_delivery(daily_deliveries(feed), ("symbol", "ts"), DAILY_VALUES)
 
 
 def complete_bars(daily: DataFrame, keep_adj_close: bool = False) -> DataFrame:

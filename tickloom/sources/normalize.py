@@ -9,12 +9,13 @@ volume[, adj_close]`` with lenient parsing, in one projection.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampNTZType, TimestampType
 
-from tickloom.functions.columns import all_not_null, lenient_double, nan_to_null
+from tickloom.functions.columns import all_not_null, date_start, finite_or_null, lenient_double
 
 # Accepted spellings per bar column, compared case-insensitively after
 # replacing spaces and dots with underscores.
@@ -107,13 +108,30 @@ def normalize_bars(raw: DataFrame, symbol: str | None = None, strict: bool = Fal
             continue
         src = F.col(f"`{found[target]}`")
         dtype = df.schema[found[target]].dataType
-        values.append((nan_to_null(src.cast("double")) if isinstance(dtype, NumericType) else lenient_double(src)).alias(target))
+        values.append((finite_or_null(src) if isinstance(dtype, NumericType) else lenient_double(src)).alias(target))
     out = df.select(sym.alias("symbol"), parse_time(df, time_col).alias("ts"), *values)
     if strict:
         out = out.where(all_not_null("ts", *REQUIRED)).select("symbol", "ts", *REQUIRED)
     return out
 
 
+def land_frames(frames: dict[str, DataFrame]) -> DataFrame:
+    """Differing vendor frames in one table of standard columns, one row for each of
+    theirs: (frame, symbol, ts, open, high, low, close, adj_close, volume).
+
+    ``ts`` is the date at 00:00.  A cell that is missing or no number is NULL and its row
+    stays.  A frame without a time or an OHLCV column is refused before any is read."""
+    landed = []
+    for name, frame in frames.items():
+        bars = normalize_bars(frame)
+        if "adj_close" not in bars.columns:
+            bars = bars.withColumn("adj_close", F.lit(None).cast("double"))
+        landed.append(bars.select(
+            F.lit(name).alias("frame"), "symbol", date_start("ts").alias("ts"), "open", "high", "low", "close", "adj_close", "volume"
+        ))
+    return reduce(DataFrame.unionByName, landed)
+
+
 def with_time_column(stored: DataFrame, candidates: Sequence[str] = TIME_COLUMNS) -> DataFrame:
     """A stored table with its time column (the first present of
     ``candidates``) parsed into ``ts``; unchanged when none is present."""
