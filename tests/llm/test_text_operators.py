@@ -128,18 +128,67 @@ def test_band_distance_matches_the_full_table():
         assert [lines.edits_within(a, b, most) for most in range(4)] == [distance(a, b) <= most for most in range(4)]
 
 
+def classes_of(found) -> list[list]:
+    classes = collections.defaultdict(list)
+    for r in found:
+        classes[r.class_id].append(r.doc_id)
+    return sorted(map(sorted, classes.values()))
+
+
 def test_lines_within_two_edits_are_linked(spark):
     line = "a line that is long enough to be compared"
     texts = [(1, f"{line}\n{line}"), (2, line.replace("long", "lang")), (3, line + "!?"), (4, "something else that is long too"), (5, None)]
-    found = {(r.doc_id, r.n_copies, r.n_links) for r in lines.similar_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
-    # The second and third lines are three edits apart.
-    assert found == {(1, 2, 2), (2, 1, 1), (3, 1, 1), (4, 1, 0)}
+    found = lines.similar_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    # The second and third lines are three edits apart, and linked through the first.
+    assert classes_of(found) == [[1, 2, 3], [4]] and {r.doc_id: r.n_copies for r in found} == {1: 2, 2: 1, 3: 1, 4: 1}
 
 
 def test_short_lines_are_linked_by_fewer_edits(spark):
     texts = ["Are is anwh reenen.", "Are, is anwh reenen.", "0123456789", "01x3456y89", "seven", "sevens", "eleven", "cat", "cot"]
     found = lines.similar_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert [r.n_links for r in sorted(found, key=lambda r: r.doc_id)] == [1, 1, 1, 1, 1, 1, 0, 0, 0]
+    assert classes_of(found) == [[0, 1], [2, 3], [4, 5], [6], [7], [8]]
+
+
+@pytest.mark.parametrize("part", [3, 2048])
+def test_line_classes_match_brute_force(spark, monkeypatch, part):
+    """Chains and groups of made-up lines, most of which share their segments."""
+    monkeypatch.setattr(lines, "LINES_A_PART", part)
+    rng = random.Random(8)
+    texts = {"".join(rng.choice("ab") for _ in range(rng.randrange(3, 24))) for _ in range(150)} | {"é" * n for n in range(1, 9)}
+    for text in sorted(texts)[:60]:
+        at = rng.randrange(len(text))
+        texts |= {text[:at] + rng.choice(("", "x", "yz")) + text[at + rng.randrange(2) :], text + text}
+    texts = sorted(texts - {""})
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    component = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts[:i]):
+            x, y = a.encode(), b.encode()
+            if abs(len(x) - len(y)) <= 2 and distance(x, y) <= min(2, len(x) // 5, len(y) // 5) and component[i] != component[j]:
+                old, new = component[i], component[j]
+                component = [new if c == old else c for c in component]
+    expected = collections.defaultdict(list)
+    for i, c in enumerate(component):
+        expected[c].append(i)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert classes_of(lines.similar_lines(docs).collect()) == sorted(expected.values())
+    assert lines.similar_lines(docs.limit(0)).count() == 0
+
+
+def test_texts_without_id_keep_their_lines(spark):
+    rows = [(None, "only here\nthe same line"), (None, "the same line"), (1, "the same line\nthe same line"), (2, None)]
+    docs = spark.createDataFrame([(*r, 1, [2]) for r in rows], "doc_id long, text string, _of long, repeated array<int>")
+    left = sorted(((r.doc_id, r.text) for r in lines.without_repeated_lines(docs).collect()), key=str)
+    assert left == sorted([rows[0], rows[1], (1, "the same line"), (2, None)], key=str)
+    assert lines.without_repeated_lines(docs.limit(0)).columns == docs.columns
 
 
 def test_every_copy_of_a_line_is_returned_and_removed(spark):

@@ -14,10 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import byte_texts
+from tickloom.llm.batches import byte_texts, group_bounds, whole_groups
 from tickloom.llm.graph import components
 from tickloom.llm.hashing import SpanHasher, mix, slices
 from tickloom.llm.membership import bits_among, in_bits
@@ -28,6 +28,8 @@ MAX_EDITS = 2
 #: Bytes that the shorter of two lines has for each edit between them: a few edits can
 #: make any short word into another.
 BYTES_AN_EDIT = 5
+#: Lines that share a segment and are compared with each other in one task.
+LINES_A_PART = 2048
 
 
 def edits_within(a: bytes, b: bytes, most: int) -> bool:
@@ -137,14 +139,71 @@ def _places(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "line_id long, doc_id long, line_number long")
 
 
+def _shared_segments(docs: DataFrame, most: int) -> DataFrame:
+    """(key, line_id, indexed, lead) of the keys that several lines meet at.  The lead is
+    the least line that is indexed there."""
+    of_key = Window.partitionBy("key")
+    found = _signatures(docs, most).withColumns({
+        "lead": F.min(F.when(F.col("indexed"), F.col("line_id"))).over(of_key),
+        "least": F.min("line_id").over(of_key),
+        "largest": F.max("line_id").over(of_key),
+    })
+    return found.where("lead is not null and least != largest").groupBy("key", "line_id", "lead").agg(F.max("indexed").alias("indexed"))
+
+
+def _edits_allowed(a: bytes, b: bytes, most: int) -> int:
+    return min(most, len(a) // BYTES_AN_EDIT, len(b) // BYTES_AN_EDIT)
+
+
+def _links_between_classes(entries: DataFrame, texts: DataFrame, classes: DataFrame, most: int) -> DataFrame:
+    """Links (a, b) that join different ``classes`` (node, component), at least one where
+    there are any.  Lines of a key are compared inside a task; many lines in parts."""
+    entries = entries.drop("lead").join(classes.withColumnRenamed("node", "line_id"), "line_id", "left")
+    entries = entries.withColumn("component", F.coalesce("component", "line_id"))
+    keys = entries.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other"), F.ceil(F.count("*") / LINES_A_PART).alias("parts"))
+    entries = entries.join(sized(keys.where("one != other").select("key", "parts")), "key")
+    entries = entries.withColumns({"part": F.pmod(F.xxhash64("line_id"), "parts"), "with": F.explode(F.expr("sequence(0L, parts - 1)"))})
+    entries = entries.withColumns({"low": F.least("part", "with"), "high": F.greatest("part", "with")}).drop("parts", "with")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, ["key", "low", "high"]):
+            lines, ids, component, indexed, part = (rows[c].to_pylist() for c in ("line", "line_id", "component", "indexed", "part"))
+            joined: dict[int, int] = {}
+
+            def class_of(i: int) -> int:
+                at = component[i]
+                while at in joined:
+                    at = joined[at]
+                return at
+
+            links = []
+            for start, end in group_bounds(rows, ["key", "low", "high"]):
+                # Lines of one part are compared where the part meets itself.
+                apart = rows["low"][start].as_py() != rows["high"][start].as_py()
+                for i in range(start, end):
+                    for j in range(i + 1, end):
+                        if (indexed[i] or indexed[j]) and not (apart and part[i] == part[j]) and class_of(i) != class_of(j):
+                            if edits_within(lines[i], lines[j], _edits_allowed(lines[i], lines[j], most)):
+                                links.append((ids[i], ids[j]))
+                                joined[class_of(i)] = class_of(j)
+            yield pa.RecordBatch.from_arrays([pa.array([link[at] for link in links], pa.int64()) for at in (0, 1)], ["a", "b"])
+
+    rows = entries.join(texts, "line_id").repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+    return rows.mapInArrow(run, "a long, b long")
+
+
 def similar_lines(docs: DataFrame, most: int = MAX_EDITS) -> DataFrame:
     """Classes of the distinct lines of ``docs`` (doc_id, text) that are linked by at
     most ``most`` edits of bytes, and one edit for every ``BYTES_AN_EDIT`` bytes.
 
-    One row per distinct line: line_id, doc_id (the smallest that holds it), n_copies,
-    class_id (the smallest line_id reachable by links) and n_links.  Lines end at line
-    feeds; empty lines and missing texts are passed over, other columns are ignored,
-    and no rows give no rows.
+    One row per distinct line: line_id, doc_id (the smallest that holds it), n_copies and
+    class_id (the smallest line_id reachable by links).  Lines end at line feeds; empty
+    lines and missing texts are passed over, other columns are ignored, and no rows give
+    no rows.
+
+    First each line is compared with one lead line of each of its segments, then only
+    lines of different classes with each other, so that a large group of similar lines
+    costs a few comparisons a line, not one a pair.
     """
     return _classes(docs, _places(docs), most)
 
@@ -152,45 +211,43 @@ def similar_lines(docs: DataFrame, most: int = MAX_EDITS) -> DataFrame:
 def _classes(docs: DataFrame, places: DataFrame, most: int) -> DataFrame:
     spark = docs.sparkSession
     copies = places.groupBy("line_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_copies"))
-    signatures = _signatures(docs, most)
-    index = signatures.where("indexed").select("key", F.col("line_id").alias("a")).distinct()
-    pairs = index.join(signatures.select("key", F.col("line_id").alias("b")), "key").where("a != b")
-    pairs = materialize(spark, pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    texts = materialize(spark, _texts_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()))
+    entries = materialize(spark, _shared_segments(docs, most))
+    texts = sized(_texts_of(docs, entries.select("line_id").distinct()))
 
     @F.pandas_udf("boolean")
     def close(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([edits_within(x, y, min(most, len(x) // BYTES_AN_EDIT, len(y) // BYTES_AN_EDIT)) for x, y in zip(a, b)], dtype=bool)
+        return pd.Series([edits_within(x, y, _edits_allowed(x, y, most)) for x, y in zip(a, b)], dtype=bool)
 
+    pairs = entries.where("lead != line_id").select(F.col("lead").alias("a"), F.col("line_id").alias("b")).distinct()
     one, other = (texts.select(F.col("line_id").alias(c), F.col("line").alias(f"line_{c}")) for c in ("a", "b"))
-    links = materialize(spark, pairs.join(one, "a").join(other, "b").where(close("line_a", "line_b")).select("a", "b"))
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    classes = components(links).join(degrees, "node")
+    links = sized(pairs.join(one, "a").join(other, "b").where(close("line_a", "line_b")).select("a", "b"))
+    more = _links_between_classes(entries, texts, components(links), most)
+    classes = components(links.unionByName(more))
     return copies.join(classes, F.col("line_id") == F.col("node"), "left").select(
-        "line_id", "doc_id", "n_copies", F.coalesce("component", "line_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
+        "line_id", "doc_id", "n_copies", F.coalesce("component", "line_id").alias("class_id")
     )
 
 
 def line_members(docs: DataFrame, most: int = MAX_EDITS) -> DataFrame:
     """Every line of ``docs`` that is not empty, with its class of :func:`similar_lines`.
 
-    Columns: doc_id, line_number (from 0, empty lines count), line_id, class_id,
-    n_copies and n_links.
+    Columns: doc_id, line_number (from 0, empty lines count), line_id, class_id and
+    n_copies.
     """
     places = sized(_places(docs))
     classes = sized(_classes(docs, places, most).drop("doc_id"))
-    return places.join(classes, "line_id").select("doc_id", "line_number", "line_id", "class_id", "n_copies", "n_links")
+    return places.join(classes, "line_id").select("doc_id", "line_number", "line_id", "class_id", "n_copies")
 
 
 def without_repeated_lines(docs: DataFrame, most: int = MAX_EDITS) -> DataFrame:
     """``docs`` (doc_id, text, ...) with only the first line of each class left in the
     texts, by doc_id and line number.  Empty lines and all other columns stay.  Each
-    doc_id names one text."""
-    members = sized(line_members(docs, most).select("doc_id", "line_number", "class_id"))
+    doc_id names one text; texts without one stay whole and take no line from others."""
+    members = sized(line_members(docs.where("doc_id is not null"), most).select("doc_id", "line_number", "class_id"))
     place = F.struct("doc_id", "line_number")
     first = sized(members.groupBy("class_id").agg(F.min(place).alias("first")))
-    repeated = members.join(first, "class_id").where(~place.eqNullSafe(F.col("first")))
-    repeated = repeated.groupBy(F.col("doc_id").alias("_of")).agg(F.collect_list("line_number").alias("_repeated"))
+    repeated = members.join(first, "class_id").where(place != F.col("first"))
+    repeated = repeated.groupBy(F.col("doc_id").alias("of")).agg(F.collect_list("line_number").alias("repeated"))
 
     @F.pandas_udf("string")
     def remaining(texts: pd.Series, repeated: pd.Series) -> pd.Series:
@@ -202,5 +259,6 @@ def without_repeated_lines(docs: DataFrame, most: int = MAX_EDITS) -> DataFrame:
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    joined = docs.join(repeated, F.col("doc_id").cast("long").eqNullSafe(F.col("_of")), "left")
-    return joined.withColumn("text", remaining("text", "_repeated")).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
+    rows = rows.join(repeated, F.col("id") == F.col("of"), "left")
+    return rows.select(F.col("row").withField("text", remaining("row.text", "repeated")).alias("row")).select("row.*")
