@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -365,6 +366,71 @@ def test_chat_examples_read_back(spark):
         assert (found[conv_id].n_turns, found[conv_id].loss_chars) == (len(expected), len(replies))
 
 
+def test_turns_without_a_conversation_stand_alone(spark):
+    turns = [(None, i, "assistant" if i % 2 else "user", "same") for i in range(40)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = chat.read_back(chat.reply_examples(df)).collect()
+    assert sorted((r.conv_id, r.n_turns, r.loss_chars) for r in found) == [(None, 1, 0)] * 20 + [(None, 1, 4)] * 20
+    assert chat.read_back(chat.reply_examples(df.limit(0))).count() == 0
+
+
+def test_offsets_are_those_of_the_text_as_written(spark):
+    weights = np.zeros(1 << 18)
+    weights[toxicity._slots("vile")] = 9.0
+    model = toxicity.ToxicityModel(weights, -6.0, np.zeros((2, 2)), 1.0, 0.0)
+    # The first letter becomes two in lower case, the second of which is no part of a word.
+    text = "İstanbul VILE word vile end"
+    found = toxicity.toxicity_scores(spark.createDataFrame([(1, text)], "doc_id long, text string"), model).first()
+    assert [text[s.start : s.end] for s in found.spans] == ["VILE", "vile"]
+
+
+def test_very_long_labelled_texts_are_not_fetched(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_CHARACTERS", 1600)
+    fetched = {}
+    monkeypatch.setattr(toxicity, "fit_model", lambda toxic, clean: fetched.update({1: toxic, 0: clean}))
+    docs = spark.createDataFrame([(i, "x" * (10**6 if i == 3 else 90)) for i in range(60)], "doc_id long, text string")
+    toxicity.train(docs, docs.selectExpr("doc_id", "cast(doc_id < 20 as int) AS toxic"))
+    assert len(fetched[1]) == len(fetched[0]) == 17 and {len(t) for texts in fetched.values() for t in texts} == {90}
+
+
+def test_marginals_match_all_taggings():
+    rng = np.random.default_rng(2)
+    scores, moves, lengths = rng.normal(size=(3, 6)), rng.normal(size=(2, 2)), np.array([6, 4, 1])
+    marginals, pairs = toxicity.forward_backward(scores, lengths, moves, with_pairs=True)
+    for row, length in enumerate(lengths):
+        total, toxic, moved = 0.0, np.zeros(length), np.zeros((2, 2))
+        for tags in itertools.product((0, 1), repeat=int(length)):
+            weight = np.exp(sum(scores[row, i] * t for i, t in enumerate(tags)) + sum(moves[a, b] for a, b in zip(tags, tags[1:])))
+            total += weight
+            toxic += weight * np.array(tags)
+            for a, b in zip(tags, tags[1:]):
+                moved[a, b] += weight
+        np.testing.assert_allclose(marginals[row, :length], toxic / total)
+        np.testing.assert_allclose(pairs[row], moved / total, atol=1e-12)
+
+
+def test_very_long_strings_teach_no_formats(spark):
+    # Made-up credentials beside one very long code-like string.
+    texts = [f"password=a1b2c3d4{i:04d}" for i in range(50)] + ["0a" * 500_000, "token=" + "9f" * 500_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scorer = credentials.fit_scorer(docs)
+    found = {r.doc_id: r.spans for r in credentials.find_secrets(docs, scorer).collect()}
+    assert found[51][0].kind == "assign" and found[51][0].end == 6 + 10**6
+
+
+def test_an_unusual_but_consistent_source_is_kept(spark):
+    rng = random.Random(5)
+
+    # Made-up texts; code has a symbol after every other word.
+    def text(code):
+        return " ".join(f"w{rng.randrange(10**6)}" + "|" * (code and i % 2) for i in range(80))
+
+    texts = [(i, text(i < 400), "en", "code" if i < 400 else "web") for i in range(2000)]
+    texts += [(2000, text(False).replace("w", "#|$"), "en", "new")]
+    found = quality.quality_verdicts(spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in found if not r.kept} == {2000}
+
+
 def test_tags_do_not_depend_on_the_texts_beside(monkeypatch):
     weights = np.zeros(1 << 18)
     weights[toxicity._slots("vile")] = 3.0

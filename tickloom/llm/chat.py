@@ -32,21 +32,26 @@ def unescaped(text: Column, escapes: tuple[tuple[str, str], ...] = ESCAPES) -> C
     return text
 
 
+def _alone() -> Column:
+    """Tells rows without a conversation id apart."""
+    return F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id()).alias("alone")
+
+
 def reply_examples(conversations: DataFrame) -> DataFrame:
     """Training examples of ``conversations`` (conv_id, turn, role, text).
 
     Turns are taken by ``turn``, missing ones first; turns with the same number
-    follow each other by role and text.  A missing role or text is empty, rows
-    without a conversation id form one conversation, and other columns are
+    follow each other by role and text.  A missing role or text is empty, each row
+    without a conversation id is a conversation of its own, and other columns are
     ignored.
 
     Columns: conv_id, example (position of its last turn), text, and the
     trainable characters of the text: loss_start, loss_end (exclusive).
     """
     turns = conversations.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+        "conv_id", _alone(), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     )
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    order = Window.partitionBy("conv_id", "alone").orderBy("turn", "role", "text")
     body = escaped(F.col("text"))
     piece = F.concat(F.lit(TURN_START), escaped(F.col("role"), ROLE_ESCAPES), F.lit("\n"), body, F.lit(TURN_END))
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -74,7 +79,7 @@ def read_back(examples: DataFrame) -> DataFrame:
     the number and digest of the turns, and the length and digest of all text
     that is trainable."""
     loss = unescaped(F.expr("substring(text, loss_start + 1, loss_end - loss_start)"))
-    whole = examples.groupBy("conv_id").agg(
+    whole = examples.select("*", _alone()).groupBy("conv_id", "alone").agg(
         F.max_by("text", "example").alias("text"),
         F.sort_array(F.collect_list(F.struct("example", loss.alias("loss")))).alias("losses"),
         F.sum(F.length("text").cast("long")).alias("formatted_chars"),

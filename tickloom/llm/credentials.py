@@ -31,6 +31,8 @@ _LEAST_VALUE = 6
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{12,}")
 #: Distinct strings of each label that the automata are inferred from.
 SAMPLE = 2000
+#: Characters of such a string at most.  Longer ones teach nothing, but are scored whole.
+LONGEST_LEARNED = 1024
 #: A string is reported when it is this many nats likelier as a credential, and has
 #: more than half the evidence per character of the weakest known credentials.
 LEAST_EVIDENCE = 5.0
@@ -118,9 +120,10 @@ class FormatScorer:
 
 
 def fit_scorer(docs: DataFrame, sample: int = SAMPLE) -> FormatScorer | None:
-    """Infer the formats from at most ``sample`` strings of each label, drawn by
-    hash.  Without labelled credentials there is nothing to infer."""
-    strings = materialize(docs.sparkSession, labelled_strings(docs))
+    """Infer the formats from at most ``sample`` strings of each label, drawn by hash
+    from those of up to ``LONGEST_LEARNED`` characters.  Without labelled credentials
+    there is nothing to infer."""
+    strings = materialize(docs.sparkSession, labelled_strings(docs).where(F.length("value") <= LONGEST_LEARNED))
     drawn = {
         secret: sorted(r["value"] for r in strings.where(F.col("secret") == secret).orderBy(F.xxhash64("value"), "value").limit(sample).collect())
         for secret in (True, False)

@@ -46,6 +46,19 @@ def in_bits(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[at // 64] >> (at % 64)) & 1 == 1
 
 
+#: Tasks whose parts are merged at once.
+_TASKS = 256
+
+
+def merged_by_part(parts: DataFrame, merge: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Merge the rows of each ``part``, at most one for each part and task, into one.
+    ``merge`` keeps the columns.  Neighbouring tasks go first, so that no group grows
+    with their number."""
+    near = parts.withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS))
+    near = near.groupBy("part", "tasks").applyInPandas(lambda rows: merge(rows.drop(columns="tasks")), schema)
+    return near.groupBy("part").applyInPandas(merge, schema)
+
+
 def _collected(parts: DataFrame) -> np.ndarray:
     """The filter from rows (part, bits), at most one for each part and task."""
 
@@ -54,7 +67,7 @@ def _collected(parts: DataFrame) -> np.ndarray:
         return pd.DataFrame({"part": rows["part"].iloc[:1], "bits": [zlib.compress(bits.tobytes(), 1)]})
 
     out = np.zeros((_PARTS, BITS // 64 // _PARTS), dtype=np.int64)
-    for row in parts.groupBy("part").applyInPandas(merged, "part int, bits binary").toLocalIterator():
+    for row in merged_by_part(parts, merged, "part int, bits binary").toLocalIterator():
         out[row["part"]] = np.frombuffer(zlib.decompress(row["bits"]), dtype=np.int64)
     return out.ravel()
 

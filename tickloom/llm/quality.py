@@ -3,8 +3,9 @@
 Each document's measures are taken in one pass.  Quantile sketches of the
 measures are built per language and source, and merged to languages and to the
 whole corpus.  Each level gives fences from its lower quantiles, which stay those of
-proper texts when half of the documents are junk; a document outside the tightest
-fence of its group, its language and the corpus is rejected.
+proper texts when half of the documents are junk.  A group with many documents follows
+its own fences, so that an unusual source is kept; the fewer it has, the more those of
+its language, and of the corpus, count.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ LOW, CENTRE = 0.2, 0.4
 #: Distance between the quartiles of a normal distribution, in distances from LOW to
 #: CENTRE.
 _QUARTILES = 2.3
-#: A group or language with fewer documents gives no fences.
-LEAST_GROUP = 100
+#: Documents at which a group's own fences count as much as the wider ones.
+EVEN_GROUP = 100
 #: Size of a sketch: about 1.3% rank error, a few KB whatever it has seen.
 SKETCH_K = 200
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
@@ -159,15 +160,15 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
         .join(by_lang, F.col("lang").eqNullSafe(F.col("lang_of")))
         .join(overall, F.col("one") == F.col("all_of"))
     )
-    enough = {level: F.col(f"n_docs_{level}") >= LEAST_GROUP for level in ("group", "lang")}
-    fences = fences.select(
-        F.col("lang").alias("of_lang"),
-        F.col("source").alias("of_source"),
-        *(
-            F.least(F.col(f"{m}_all"), *(F.when(enough[level], F.col(f"{m}_{level}")) for level in enough)).alias(f"most_{m}")
-            for m in MEASURES
-        ),
-    )
+
+    def blended(measure: str) -> Column:
+        limit = F.col(f"{measure}_all")
+        for level in ("lang", "group"):
+            own = F.col(f"n_docs_{level}") / (F.col(f"n_docs_{level}") + EVEN_GROUP)
+            limit = own * F.col(f"{measure}_{level}") + (1 - own) * limit
+        return limit.alias(f"most_{measure}")
+
+    fences = fences.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *(blended(m) for m in MEASURES))
     joined = rows.join(fences, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")))
     inside = F.lit(True)
     for m in MEASURES:

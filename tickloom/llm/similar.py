@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import byte_texts, in_small_parts
 from tickloom.llm.graph import components
 from tickloom.llm.hashing import mix, shingles, slices, word_hashes
-from tickloom.llm.membership import in_bits, maybe_among, repeated_bits
+from tickloom.llm.membership import in_bits, maybe_among, merged_by_part, repeated_bits
 from tickloom.llm.tables import sized
 from tickloom.plans.storage import materialize
 
@@ -69,18 +69,18 @@ def shingle_frequencies(docs: DataFrame, n: int) -> np.ndarray:
         parts = [zlib.compress(p.astype("<u4").tobytes(), 1) for p in np.split(total, _CELL_PARTS)]
         yield pa.RecordBatch.from_arrays([pa.array(range(_CELL_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
 
-    def levels(part: pd.DataFrame) -> pd.DataFrame:
+    def added(part: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(cells // _CELL_PARTS, dtype=np.int64)
         for counts in part["counts"]:
             total += np.frombuffer(zlib.decompress(counts), dtype="<u4")
-        level = np.minimum(8 * np.log2(1 + total), 255)
-        return pd.DataFrame({"part": part["part"].iloc[:1], "levels": [level.astype(np.uint8).tobytes()]})
-
-    rows = docs.select("text").mapInArrow(count, "part int, counts binary").groupBy("part").applyInPandas(levels, "part int, levels binary").collect()
-    found = np.zeros(cells, dtype=np.uint8)
-    for row in rows:
-        size = cells // _CELL_PARTS
-        found[row["part"] * size : (row["part"] + 1) * size] = np.frombuffer(row["levels"], dtype=np.uint8)
+        total = np.minimum(total, (1 << 32) - 1).astype("<u4")
+        return pd.DataFrame({"part": part["part"].iloc[:1], "counts": [zlib.compress(total.tobytes(), 1)]})
+
+    counted = docs.select("text").mapInArrow(count, "part int, counts binary")
+    found, size = np.zeros(cells, dtype=np.uint8), cells // _CELL_PARTS
+    for row in merged_by_part(counted, added, "part int, counts binary").toLocalIterator():
+        total = np.frombuffer(zlib.decompress(row["counts"]), dtype="<u4")
+        found[row["part"] * size : (row["part"] + 1) * size] = np.minimum(8 * np.log2(1.0 + total), 255).astype(np.uint8)
     return found
 
 

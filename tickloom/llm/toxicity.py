@@ -18,11 +18,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Labelled documents of each class that the field is fitted on, drawn by hash.
 SAMPLE = 2000
+#: Characters that these have together at most.  One with over a sixteenth of that
+#: teaches nothing, but is scored like any other.
+SAMPLE_CHARACTERS = 1 << 24
 #: Documents with this score or a higher one are toxic.
 TOXIC = 0.5
 _WORD = re.compile(r"\w+")
@@ -39,6 +42,13 @@ _BATCH = 256
 _TOKENS = 1 << 18
 
 
+def _words(text: str) -> list[str]:
+    """The text's words in lower case, as many as it has in its own."""
+    lowered = text.lower()
+    # A letter that becomes two can cut its word.
+    return _WORD.findall(lowered) if len(lowered) == len(text) else [w.lower() for w in _WORD.findall(text)]
+
+
 def _features(word: str) -> tuple[str, ...]:
     """The word itself and its beginnings, by which inflected forms agree."""
     return (f"w{word}", f"5{word[:5]}", f"4{word[:4]}")
@@ -69,9 +79,9 @@ def _evidence(marginals: np.ndarray) -> float:
     return math.log(1e-2 + float(np.square(marginals).sum()))
 
 
-def forward_backward(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray, with_pairs: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
     """Marginals of a batch of padded sequences: the probability of the toxic tag
-    at each token, and expected tag pairs summed over each sequence.
+    at each token, and, for fitting, expected tag pairs summed over each sequence.
 
     ``scores`` (sequence, token) are log potentials of the toxic tag; that of the
     clean tag is 0."""
@@ -91,6 +101,8 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray)
         behind[t] = np.where(inside[:, t + 1, None], state, 1.0)
     joint = ahead * behind
     marginals = (joint[:, :, 1] / joint.sum(axis=2)).T * inside
+    if not with_pairs:
+        return marginals, None
     pairs = ahead[:-1, :, :, None] * move * (potential.transpose(1, 0, 2)[1:] * behind[1:])[:, :, None, :]
     pairs /= pairs.sum(axis=(2, 3), keepdims=True)
     return marginals, (pairs * inside.T[1:, :, None, None]).sum(axis=0)
@@ -131,7 +143,7 @@ def toxic_features(toxic: list[list[str]], clean: list[list[str]]) -> set[str]:
 
 def fit_model(toxic: list[str], clean: list[str]) -> ToxicityModel:
     """Fit the field and its calibration to labelled texts."""
-    toxic_words, clean_words = (without_near_copies([_WORD.findall(t.lower()) for t in texts]) for texts in (toxic, clean))
+    toxic_words, clean_words = (without_near_copies([_words(t) for t in texts]) for texts in (toxic, clean))
     marks = toxic_features(toxic_words, clean_words)
     # Words by number; 0 fills the windows up.
     numbers: dict[str, int] = {}
@@ -158,7 +170,7 @@ def fit_model(toxic: list[str], clean: list[str]) -> ToxicityModel:
         missed, pairs = np.zeros(len(slots)), np.zeros((2, 2))
         for at in range(0, len(windows), _WINDOWS):
             part = slice(at, at + _WINDOWS)
-            marginals, expected = forward_backward(of_word[tokens[part]], lengths[part], moves)
+            marginals, expected = forward_backward(of_word[tokens[part]], lengths[part], moves, with_pairs=True)
             missed += np.bincount(tokens[part].ravel(), ((target[part] - marginals) * inside[part]).ravel(), len(slots))
             pairs += expected.sum(axis=0)
         steps = [
@@ -214,12 +226,16 @@ def token_marginals(model: ToxicityModel, texts: list[list[str]], known: dict[st
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
     """Fit to at most ``sample`` labelled documents of each class of ``labels``
-    (doc_id, toxic).  Rows without an id or a label teach nothing."""
+    (doc_id, toxic), of ``SAMPLE_CHARACTERS`` at most.  Rows without an id or a label
+    teach nothing."""
     labelled = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").alias("label"))
     texts = {}
     for label in (1, 0):
         drawn = labelled.where(F.col("label") == label).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-        texts[label] = sorted(r["text"] or "" for r in docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").limit(sample).collect())
+        rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(drawn), "doc_id").limit(sample)
+        rows = rows.withColumn("size", F.length("text")).where(F.col("size") <= SAMPLE_CHARACTERS // 16)
+        rows = rows.withColumn("so_far", F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id", "text")))
+        texts[label] = sorted(r["text"] for r in rows.where(F.col("so_far") <= SAMPLE_CHARACTERS).select("text").collect())
     return fit_model(texts[1], texts[0])
 
 
@@ -240,7 +256,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             for at in range(0, whole.num_rows, _BATCH * 4):
                 batch = whole.slice(at, _BATCH * 4)
                 texts = [t or "" for t in batch.column("text").to_pylist()]
-                marginals = token_marginals(model, [_WORD.findall(t.lower()) for t in texts], known)
+                marginals = token_marginals(model, [_words(t) for t in texts], known)
                 spans = []
                 for text, found in zip(texts, marginals):
                     toxic = set(np.flatnonzero(found > 0.5).tolist())
@@ -269,7 +285,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, least: float = TOXIC) -
         for whole in batches:
             for at in range(0, whole.num_rows, _BATCH * 4):
                 batch = whole.slice(at, _BATCH * 4)
-                words = [_WORD.findall((t or "").lower()) for t in batch.column("text").to_pylist()]
+                words = [_words(t or "") for t in batch.column("text").to_pylist()]
                 kept = [model.document_score(m) < least for m in token_marginals(model, words, known)]
                 yield batch.filter(pa.array(kept, pa.bool_()))
 
