@@ -7,14 +7,30 @@ lost executor repeats no more than the stage it worked on.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm import exact, mixing, packing, similar, toxicity
 from tickloom.llm.queries import read_documents
-from tickloom.session import fresh_run_path
+from tickloom.session import apply_runtime_conf, fresh_run_path
 from tickloom.sources.tables import table_path
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def with_settings(stage: Stage) -> Stage:
+    """The stage under the library's session settings, which bound the texts that a
+    Python worker gets at once."""
+
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        apply_runtime_conf(spark)
+        return stage(spark, docs, tables_dir)
+
+    return run_stage
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a model of the labelled ones does not find toxic."""
     labels = spark.read.parquet(table_path(tables_dir, "labels")).where(~toxicity.held_out())
@@ -43,16 +59,21 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 STAGES = [
-    ("toxicity", drop_toxic),
-    ("exact copies", drop_exact_copies),
-    ("near copies", drop_near_copies),
-    ("source mix", mix_sources),
-    ("packing", pack_sequences),
+    ("toxicity", with_settings(drop_toxic)),
+    ("exact copies", with_settings(drop_exact_copies)),
+    ("near copies", with_settings(drop_near_copies)),
+    ("source mix", with_settings(mix_sources)),
+    ("packing", with_settings(pack_sequences)),
 ]
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``tables_dir``."""
+    """Apply all stages to the documents of ``tables_dir``.
+
+    A missing text is empty: one of the empty documents passes the exact copies and none
+    the mix, which takes documents by their words.  Missing languages and sources count as
+    values of their own, and other columns pass all stages but the last.  No documents
+    give no sequences."""
     docs = read_documents(spark, tables_dir)
     folder = fresh_run_path(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):

@@ -35,7 +35,7 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 def strip_space(c: str | Column) -> Column:
     """Text without leading and trailing white space, tabs and line ends included."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.btrim(col(c), F.lit(" \t\n\x0b\f\r"))
 
 
 def lenient_double(c: str | Column) -> Column:

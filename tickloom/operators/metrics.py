@@ -2,17 +2,19 @@
 
 Everything is computed from per-key counts, so pooled metrics over any
 number of rows are plain aggregates.  The exact AUC collapses tied scores
-first and takes prefix sums of negatives in two levels (coarse score
-buckets, then within a bucket), so no task ever holds a whole key's rows.
+first and takes prefix sums of negatives in two levels (ranges of scores,
+then within a range), so no task ever holds a whole key's rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.windows import with_earlier_sums
+
 Keys = Sequence[str]
 
 
@@ -116,21 +118,13 @@ def pool_ties(ties: DataFrame, keys: Keys) -> DataFrame:
     return ties.groupBy(*keys, "probability").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
 
 
-def auc_from_ties(ties: DataFrame, keys: Keys, buckets: int = 1024) -> DataFrame:
+def auc_from_ties(ties: DataFrame, keys: Keys) -> DataFrame:
     """Exact ROC AUC per key from tie counts (see :func:`roc_auc`)."""
-    b = F.least(F.greatest(F.floor(F.col("probability") * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    ties = ties.withColumn("_b", b)
-    coarse = ties.groupBy(*keys, "_b").agg(F.sum("_neg").alias("_bneg"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    coarse = coarse.withColumn("_neg_before_bucket", F.coalesce(F.sum("_bneg").over(before), F.lit(0.0)))
-    within = Window.partitionBy(*keys, "_b").orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
-    ties = ties.withColumn("_neg_before_in_bucket", F.coalesce(F.sum("_neg").over(within), F.lit(0.0)))
-    joined = ties.join(coarse.select(*keys, "_b", "_neg_before_bucket"), [*keys, "_b"])
-    below = F.col("_neg_before_bucket") + F.col("_neg_before_in_bucket")
-    agg = joined.groupBy(*keys).agg(
+    below = with_earlier_sums(ties, keys, "probability", {"_neg": "_below"})
+    agg = below.groupBy(*keys).agg(
         F.sum("_pos").alias("_npos"),
         F.sum("_neg").alias("_nneg"),
-        F.sum(F.col("_pos") * (below + 0.5 * F.col("_neg"))).alias("_u"),
+        F.sum(F.col("_pos") * (F.col("_below") + 0.5 * F.col("_neg"))).alias("_u"),
     )
     defined = (F.col("_npos") > 0) & (F.col("_nneg") > 0)
     return agg.select(
@@ -141,11 +135,10 @@ def auc_from_ties(ties: DataFrame, keys: Keys, buckets: int = 1024) -> DataFrame
     )
 
 
-def roc_auc(labelled: DataFrame, keys: Keys, buckets: int = 1024) -> DataFrame:
+def roc_auc(labelled: DataFrame, keys: Keys) -> DataFrame:
     """Exact ROC AUC per key: P(score of a positive > score of a negative),
     ties counting half; NULL when a class is absent.  Tied scores are
     collapsed first, then negatives below each score are counted with prefix
-    sums in two levels -- over at most ``buckets`` score buckets per key, then
-    within a bucket -- so no task ranks a whole key's rows.  Scores are
-    expected in [0, 1]; outside it they share the end buckets and stay exact."""
-    return auc_from_ties(score_ties(labelled, keys), keys, buckets)
+    sums in two levels -- over ranges of scores, then within a range -- so no
+    task ranks a whole key's rows."""
+    return auc_from_ties(score_ties(labelled, keys), keys)

@@ -14,8 +14,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.columns import weekday_name
 from tickloom.functions.distributions import chi2_sf, f_sf, normal_quantile
@@ -142,26 +145,23 @@ def histogram(values: DataFrame, value: str = "log_return", keys: Keys = SYMBOL,
 
 def density(values: DataFrame, value: str = "log_return", keys: Keys = SYMBOL, points: int = 200) -> DataFrame:
     """Gaussian kernel density (Scott's bandwidth s * n^(-1/5)) on an even
-    grid over [min, max].  Each value contributes to every grid point inside
-    its own task and the partial aggregate sums them before any shuffle, so
-    the grid multiplies work but not shuffled data."""
+    grid over [min, max], in one pass over each series."""
     v = values.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("v"))
-    w = _per_series(keys)
-    staged = v.withColumns(
-        {
-            "_n": F.count("v").over(w),
-            "_s": F.stddev_samp("v").over(w),
-            "_lo": F.min("v").over(w),
-            "_hi": F.max("v").over(w),
-        }
-    ).where(F.col("_s") > 0)
-    staged = staged.withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2))
-    grid = staged.select(*keys, "v", "_n", "_h", "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"))
-    grid = grid.withColumn("x", F.col("_lo") + F.col("j") * (F.col("_hi") - F.col("_lo")) / (points - 1))
-    z = (F.col("x") - F.col("v")) / F.col("_h")
-    summed = grid.groupBy(*keys, "j", "x", "_n", "_h").agg(F.sum(F.exp(-z * z / 2)).alias("_k"))
-    dens = F.col("_k") / (F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi))
-    return summed.select(*keys, F.col("j").cast("int").alias("j"), "x", dens.alias("density"))
+    schema = StructType([*v.select(*keys).schema.fields, *StructType.fromDDL("j int, x double, density double").fields])
+
+    def per_series(rows: pd.DataFrame) -> pd.DataFrame:
+        x = rows["v"].to_numpy(dtype="float64")
+        spread = np.std(x, ddof=1) if len(x) > 1 else 0.0
+        if not spread > 0:
+            return pd.DataFrame(columns=schema.fieldNames())
+        width, grid = spread * len(x) ** -0.2, x.min() + np.arange(points) * (x.max() - x.min()) / (points - 1)
+        total = np.zeros(points)
+        for part in np.array_split(x, 1 + len(x) // 4096):
+            total += np.exp(-(((grid[:, None] - part) / width) ** 2) / 2).sum(axis=1)
+        out = {key: rows[key].iloc[0] for key in keys}
+        return pd.DataFrame({**out, "j": np.arange(points), "x": grid, "density": total / (len(x) * width * math.sqrt(2 * math.pi))})
+
+    return v.groupBy(*keys).applyInPandas(per_series, schema)
 
 
 def qq_normal(values: DataFrame, value: str = "log_return", keys: Keys = SYMBOL) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import wall_time
-from tickloom.operators import labels, models, sequences
+from tickloom.operators import drift, labels, models, recurrent, sequences
 from tickloom.operators.features import FULL_FEATURES, MODEL_FEATURES, feature_align as align, feature_table
 from tickloom.operators.metrics import classification_metrics, roc_auc
 from tickloom.operators.scan import directional_confidence
@@ -95,6 +95,13 @@ def feature_selection_top10(spark: SparkSession, tables_dir: str, top: int = 10)
     return spark.read.parquet(path)
 
 
+def feature_drift(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF, training_days: int = 730, recent_days: int = 100) -> DataFrame:
+    """How far each model feature has moved between the training period and the days now
+    scanned: a reason to train anew."""
+    rows = lookback_scan(inputs.features(spark, tables_dir), as_of, training_days)
+    return drift.feature_drift(rows, MODEL_FEATURES, F.col("ts") >= wall_time(as_of - dt.timedelta(days=recent_days)))
+
+
 def boosted_train(spark: SparkSession, tables_dir: str, test_size: float = 0.2) -> DataFrame:
     """Fit the boosted direction classifier on every symbol's training part
     (positives weighted by the pooled class ratio), save it, and report
@@ -239,6 +246,18 @@ def sequence_score(spark: SparkSession, tables_dir: str, length: int = 30) -> Da
     return scored.select("symbol", "ts", "probability", "target", "split")
 
 
+def recurrent_sequence_score(spark: SparkSession, tables_dir: str, length: int = 30, units: int = 64) -> DataFrame:
+    """Score every window with a recurrent model, saved and read back: two recurrent
+    layers of ``units``, read out by weights fitted on the training windows."""
+    windows = materialize(spark, labels.chronological_split(sequence_windows(spark, tables_dir, length)))
+    width = len(sequences.SEQUENCE_FEATURES)
+    path = model_dir(spark, tables_dir, "recurrent_sequence")
+    recurrent.save_model(spark, recurrent.fit_readout(windows.where(F.col("split") == "train"), recurrent.seeded_layers(width, units)), path)
+    model = recurrent.recurrent_sequence_model(recurrent.load_model(spark, path))
+    scored = models.sequence_scores(windows, model, length, width)
+    return scored.select("symbol", "ts", "probability", "target", "split")
+
+
 def sequence_outlook(latest: DataFrame, model: Callable, length: int = 30) -> DataFrame:
     """Direction and confidence of each symbol's newest window under ``model``."""
     scored = models.sequence_scores(latest, model, length, len(sequences.SEQUENCE_FEATURES))

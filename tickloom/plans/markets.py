@@ -3,12 +3,15 @@ markets, fallbacks, symbol normalisation and macro data."""
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import wall_time
+from tickloom.operators.coverage import coverage
 from tickloom.operators.enrich import macro_enrich as enrich_bars
 from tickloom.operators.resample import calendar_days
 from tickloom.operators.symbols import VN_SUFFIX, qualify_vn, resolve_watchlist
@@ -103,6 +106,22 @@ def market_bars(spark: SparkSession, tables_dir: str, symbols: DataFrame) -> Dat
     return bars_by_source(symbols, inputs.daily(spark, tables_dir), vn_daily_bars(spark, tables_dir), klines, pair_days)
 
 
+def instrument_coverage(spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2026, 12, 31)) -> DataFrame:
+    """Which instruments have bars, where days are missing, and how far each lags behind.
+    One without any bar is judged by those of its fallback, if that has some."""
+    instruments = inputs.table(spark, tables_dir, "instruments").select("symbol", "market", "fallback_symbol", "delisted_on")
+    fallbacks = instruments.where(F.col("fallback_symbol").isNotNull()).select(F.col("fallback_symbol").alias("symbol"))
+    markets = instruments.select("symbol", "market")
+    symbols = markets.unionByName(fallbacks.join(markets, "symbol", "left")).distinct()
+    bars = market_bars(spark, tables_dir, symbols).where(F.col("ts") <= wall_time(as_of)).select("symbol", "ts")
+    bars = materialize(spark, bars)
+    held = bars.select(F.col("symbol").alias("held")).distinct()
+    own, other = (held.withColumnRenamed("held", name) for name in ("own", "other"))
+    chosen = instruments.join(own, F.col("symbol") == F.col("own"), "left").join(other, F.col("fallback_symbol") == F.col("other"), "left")
+    source = F.coalesce("own", "other", "symbol").alias("source_symbol")
+    return coverage(chosen.select("symbol", "market", "delisted_on", source), bars, as_of)
+
+
 def with_fallback(daily: DataFrame, instruments: DataFrame) -> DataFrame:
     """For instruments naming a fallback: their own bars when they have any,
     else all bars of the fallback relabelled; never a mix."""

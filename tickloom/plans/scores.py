@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators import metrics, outcomes, scan, strategy
+from tickloom.operators import metrics, outcomes, scan, strategy, tuning
 from tickloom.operators.recurrences import with_recurrences
 from tickloom.operators.windows import ordered
 from tickloom.plans import inputs
@@ -147,6 +147,12 @@ def trade_plan_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.plan_outcomes(inputs.table(spark, tables_dir, "model_scores"), bars)
 
 
+def threshold_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entry and exit percentiles chosen on each series' earlier scores, tested on its later ones."""
+    bars = inputs.complete(spark, tables_dir).where(F.col("close") > 0).select("symbol", "ts", "close")
+    return tuning.tuned_thresholds(inputs.scores(spark, tables_dir).join(bars, ["symbol", "ts"]))
+
+
 def latest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan.latest_row(inputs.scores(spark, tables_dir), MODEL_SYMBOL)
 

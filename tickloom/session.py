@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows go to Python in batches of this size, however long their texts are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.ui.enabled": "false",
     # Checkpoint files of the lineage cuts are removed once their data is no
     # longer referenced, so the shared checkpoint folder does not keep growing.
@@ -44,6 +46,7 @@ def apply_runtime_conf(spark: SparkSession) -> None:
         "spark.sql.ansi.enabled",
         "spark.sql.adaptive.enabled",
         "spark.sql.sources.partitionOverwriteMode",
+        "spark.sql.execution.arrow.maxBytesPerBatch",
     ):
         spark.conf.set(key, RECOMMENDED_CONF[key])
 
