@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickloom.operators import labels, models
-from tickloom.operators.features import MODEL_FEATURES, feature_align
+from tickloom.operators.features import FULL_FEATURES, MODEL_FEATURES, feature_align
 from tickloom.operators.metrics import classification_metrics
-from tickloom.plans import inputs, learning
+from tickloom.plans import backtests, inputs, learning
 
 
 @pytest.fixture()
@@ -83,3 +83,38 @@ def test_newest_windows_are_called_with_their_close(spark, tables):
 def test_metrics_of_no_rows_are_zero(spark):
     nothing = spark.createDataFrame([], "target int, prediction int")
     assert classification_metrics(nothing, ()).first().n in (0, None)
+
+
+def test_training_job_saves_the_order_of_its_features(spark, tables, few_trees):
+    folder = tables("sf0.001")
+    saved = learning.train_direction_model(spark, folder).orderBy("position").collect()
+    assert [tuple(r) for r in saved] == list(enumerate(FULL_FEATURES, start=1))
+    scored = learning.batch_score(spark, folder).toPandas()
+    assert len(scored) == inputs.features(spark, folder).count() and not scored.duplicated(["symbol", "ts"]).any()
+    assert scored["probability"].between(0, 1).all() and (scored["prediction"] == (scored["probability"] > 0.5)).all()
+
+
+def test_importances_are_shares_with_ten_on_top(spark, tables, few_trees):
+    folder = tables("sf0.001")
+    found = learning.feature_importance(spark, folder).toPandas().sort_values("rank")
+    assert set(found["feature"]) == set(MODEL_FEATURES) and list(found["rank"]) == list(range(1, 17))
+    assert found["importance"].sum() == pytest.approx(1) and found["importance"].is_monotonic_decreasing
+    assert list(found["top"]) == [True] * 10 + [False] * 6
+    rows = learning.ml_ready_features(spark, folder)
+    assert rows.columns == ["symbol", "ts", *[f"top_{i}" for i in range(1, 11)], "close", "target"]
+    assert rows.count() == learning.forward_label(spark, folder).count()
+
+
+@pytest.mark.parametrize("job", [learning.sequence_score, learning.recurrent_sequence_score])
+def test_every_window_is_scored(spark, tables, job):
+    folder = tables("sf0.001")
+    scored = job(spark, folder).toPandas()
+    windows = learning.sequence_windows(spark, folder).select("symbol", "ts", "target").toPandas()
+    assert len(scored.merge(windows, on=["symbol", "ts", "target"])) == len(windows) == len(scored) > 0
+    assert scored["probability"].between(0, 1).all() and set(scored["split"]) == {"train", "test"}
+
+
+def test_research_chain_tests_each_symbol_once(spark, tables, few_trees):
+    figures = backtests.research_backtest(spark, tables("sf0.01")).toPandas()
+    assert len(figures) and not figures.duplicated("symbol").any()
+    assert (figures["n_trades"] >= 0).all() and figures["win_rate"].between(0, 1).all()

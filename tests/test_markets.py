@@ -5,7 +5,8 @@ import json
 
 import pytest
 
-from tickloom.plans import markets, scan
+from tests.compare import assert_same, duckdb_result
+from tickloom.plans import bars, markets, scan
 from tickloom.sources.normalize import MissingBarColumnsError, land_frames
 from tickloom.sources.schemas import TABLES
 from tickloom.sources.tables import read_table
@@ -52,9 +53,9 @@ def test_the_scan_scores_crypto_entries(spark, tables, tmp_path):
     for name, rows in made_up.items():
         spark.createDataFrame(rows, TABLES[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
     read_table(spark, tables("sf0.01"), "macro_series").write.parquet(str(tmp_path / "macro_series.parquet"))
-    entries, bars, latest = scan.scan_inputs(spark, str(tmp_path))
+    entries, recent, latest = scan.scan_inputs(spark, str(tmp_path))
     assert {r.symbol: (r.ts, r.close) for r in latest.collect()} == {"KLNUSD": (days[-1], 70.0 + 97 % 5), "MINUSD": (days[-1], 50.0 + 97 % 7)}
-    assert [tuple(r) for r in scan.skipped_entries(entries, bars, latest).collect()] == [("NONEUSD", 0, "no bars in the lookback window")]
+    assert [tuple(r) for r in scan.skipped_entries(entries, recent, latest).collect()] == [("NONEUSD", 0, "no bars in the lookback window")]
 
 
 def test_frames_with_differing_headers_land_in_one_table(spark):
@@ -74,3 +75,12 @@ def test_frames_with_differing_headers_land_in_one_table(spark):
     ]
     with pytest.raises(MissingBarColumnsError):
         land_frames({"a": a, "c": b.drop("vol")})
+
+
+def test_universe_and_periods(spark, tables):
+    folder = tables("odd")
+    sql = "SELECT DISTINCT symbol FROM (SELECT upper(trim(symbol)) AS symbol FROM watchlist UNION ALL SELECT symbol FROM instruments)"
+    assert_same(markets.scan_universe(spark, folder).toPandas(), duckdb_result(folder, sql))
+    days = duckdb_result(folder, "SELECT DISTINCT year(ts) AS y, isodow(ts) - 1 AS d FROM bar_feed WHERE bar_interval = '1d'")
+    found = {(r.period, r.value) for r in bars.periods_present(spark, folder).collect()}
+    assert found == {("year", y) for y in days["y"]} | {("weekday", d) for d in days["d"]}

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import nan_to_null
 from tickloom.operators import clean, resample
 from tickloom.operators.scan import newest_rows
+from tickloom.operators.symbols import distinct_periods
 from tickloom.plans import inputs
 from tickloom.plans.storage import new_table_dir
+from tickloom.sources.catalog import save_bucketed
 from tickloom.sources.feed import DAILY_COLUMNS, DAILY_VALUES, complete_bars, daily_bars as land_daily
 from tickloom.sources.schemas import BAR_FEED, DAILY_BARS, OHLCV
 from tickloom.sources.sinks import read_partitioned, replace_partition, write_partitioned
@@ -27,6 +29,12 @@ def store_daily_bars(spark: SparkSession, tables_dir: str, path: str) -> DataFra
     return read_partitioned(spark, path, DAILY_BARS)
 
 
+def store_bucketed_bars(spark: SparkSession, tables_dir: str, table: str, buckets: int) -> DataFrame:
+    """Land the complete daily bars once as catalog table ``table``, dealt by symbol into
+    ``buckets`` files: indicators over it need neither landing nor a shuffle."""
+    return save_bucketed(inputs.complete(spark, tables_dir), table, buckets)
+
+
 def daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily bars keyed by (symbol, ts), first delivery of each bar kept."""
     return store_daily_bars(spark, tables_dir, new_table_dir(spark, tables_dir, "daily_bars"))
@@ -121,6 +129,13 @@ def eligible_symbols(spark: SparkSession, tables_dir: str, min_bars: int = 50) -
     return agg.where(F.col("n_bars") >= min_bars)
 
 
+def periods_present(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar years and weekdays (Monday = 0) that daily bars exist for."""
+    daily = inputs.daily(spark, tables_dir)
+    found = [distinct_periods(daily, kind).select(F.lit(kind).alias("period"), F.col(kind).alias("value")) for kind in ("year", "weekday")]
+    return found[0].unionByName(found[1])
+
+
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count and missing (NULL, or NaN for doubles) count per column of
     the landed feed, every delivery counted."""

@@ -14,8 +14,9 @@ from tickloom.functions.columns import wall_time
 from tickloom.operators.coverage import coverage
 from tickloom.operators.enrich import macro_enrich as enrich_bars
 from tickloom.operators.resample import calendar_days
-from tickloom.operators.symbols import VN_SUFFIX, qualify_vn, resolve_watchlist
+from tickloom.operators.symbols import VN_SUFFIX, qualify_vn, resolve_watchlist, union_lists
 from tickloom.plans import inputs
+from tickloom.plans.bars import lookback_scan
 from tickloom.plans.storage import materialize, new_table_dir, table_dir
 from tickloom.sources.feed import complete_bars
 from tickloom.sources.klines import (
@@ -99,22 +100,26 @@ def bars_by_source(symbols: DataFrame, daily: DataFrame, vn: DataFrame, klines:
     return complete_bars(bars(vn, is_vn).unionByName(crypto).unionByName(bars(daily, ~is_vn & ~is_crypto)))
 
 
-def market_bars(spark: SparkSession, tables_dir: str, symbols: DataFrame) -> DataFrame:
-    """:func:`bars_by_source` from the landed tables."""
+def market_bars(spark: SparkSession, tables_dir: str, symbols: DataFrame, as_of: dt.datetime, days: int) -> DataFrame:
+    """:func:`bars_by_source` from the landed tables, over the last ``days`` days."""
     klines = crypto_bars(spark, tables_dir).where(F.col("bar_interval") == "1d")
-    pair_days = calendar_days(inputs.minutes(spark, tables_dir))
-    return bars_by_source(symbols, inputs.daily(spark, tables_dir), vn_daily_bars(spark, tables_dir), klines, pair_days)
+    # Whether the exchange has bars of a pair is asked of all its history; minutes are by
+    # far the most rows, and only those of the days wanted are read.
+    start, end = (dt.datetime.combine(day.date(), dt.time()) for day in (as_of - dt.timedelta(days=days), as_of + dt.timedelta(days=1)))
+    minutes = inputs.minutes(spark, tables_dir).where((F.col("ts") >= wall_time(start)) & (F.col("ts") < wall_time(end)))
+    bars = bars_by_source(symbols, inputs.daily(spark, tables_dir), vn_daily_bars(spark, tables_dir), klines, calendar_days(minutes))
+    return lookback_scan(bars, as_of, days)
 
 
-def instrument_coverage(spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2026, 12, 31)) -> DataFrame:
+def instrument_coverage(spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2026, 12, 31), days: int = 36_500) -> DataFrame:
     """Which instruments have bars, where days are missing, and how far each lags behind.
-    One without any bar is judged by those of its fallback, if that has some."""
+    Bars of the last ``days`` days count.  An instrument without any is judged by those
+    of its fallback, if that has some."""
     instruments = inputs.table(spark, tables_dir, "instruments").select("symbol", "market", "fallback_symbol", "delisted_on")
     fallbacks = instruments.where(F.col("fallback_symbol").isNotNull()).select(F.col("fallback_symbol").alias("symbol"))
     markets = instruments.select("symbol", "market")
     symbols = markets.unionByName(fallbacks.join(markets, "symbol", "left")).distinct()
-    bars = market_bars(spark, tables_dir, symbols).where(F.col("ts") <= wall_time(as_of)).select("symbol", "ts")
-    bars = materialize(spark, bars)
+    bars = materialize(spark, market_bars(spark, tables_dir, symbols, as_of, days).select("symbol", "ts"))
     held = bars.select(F.col("symbol").alias("held")).distinct()
     own, other = (held.withColumnRenamed("held", name) for name in ("own", "other"))
     chosen = instruments.join(own, F.col("symbol") == F.col("own"), "left").join(other, F.col("fallback_symbol") == F.col("other"), "left")
@@ -157,6 +162,14 @@ def watchlist_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_watchlist(inputs.table(spark, tables_dir, "watchlist"), inputs.table(spark, tables_dir, "instruments"))
 
 
+def scan_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every symbol that a watchlist or the instrument master names, once: what a feed
+    has to deliver."""
+    instruments = inputs.table(spark, tables_dir, "instruments")
+    typed = resolve_watchlist(inputs.table(spark, tables_dir, "watchlist"), instruments)
+    return union_lists(typed.select("symbol"), instruments.select("symbol"), distinct=True)
+
+
 def macro_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dollar and equity index closes on the dollar index's dates, forward-filled."""
     return inputs.panel(spark, tables_dir)

@@ -646,6 +646,25 @@ FROM signals GROUP BY ALL""",
         ledger_sql("src", "model_name, symbol", "10000.0", "0.001"),
     ) + """SELECT model_name, symbol, ts, close, signal, asset_return, position, trade, cost, strategy_return,
   equity_strategy, equity_buy_hold FROM ledger""",
+    "portfolio_backtest": with_ctes(
+        DAILY, SIGNALS,
+        """src AS (SELECT s.model_name, s.symbol, s.ts, d.close, s.signal FROM signals s JOIN daily d USING (symbol, ts) WHERE d.close IS NOT NULL)""",
+        ledger_sql("src", "model_name, symbol", "10000.0", "0.001"),
+        """days AS (SELECT model_name, ts, count(*) AS n_symbols, count(*) FILTER (position = 1) AS n_long,
+  avg(strategy_return) AS strategy_return, avg(asset_return) AS buy_hold_return FROM ledger GROUP BY ALL)""",
+        """account AS (SELECT *, 10000 * product(1 + strategy_return) OVER w AS equity_strategy, 10000 * product(1 + buy_hold_return) OVER w AS equity_buy_hold
+  FROM days WINDOW w AS (PARTITION BY model_name ORDER BY ts))""",
+    ) + """SELECT *, 1 - equity_strategy / max(equity_strategy) OVER (PARTITION BY model_name ORDER BY ts) AS drawdown FROM account""",
+    "ranking_track_record": with_ctes(
+        DAILY, COMPLETE,
+        """moves AS (SELECT symbol, ts, CASE WHEN close <> 0 THEN lead(close) OVER (PARTITION BY symbol ORDER BY ts) / close - 1 END AS next_return FROM complete)""",
+        """ranked AS (SELECT model_name, ts, next_return,
+  row_number() OVER (PARTITION BY model_name, ts ORDER BY round_even(100 * probability, 2) DESC, symbol) AS place
+  FROM model_scores LEFT JOIN moves USING (symbol, ts))""",
+    ) + """SELECT model_name, ts, count(*) AS n_scored, count(next_return) FILTER (place <= 15) AS n_picks,
+  avg(next_return) FILTER (place <= 15) AS pick_return, avg(next_return) AS all_return,
+  avg(CASE WHEN next_return > 0 THEN 1.0 ELSE 0.0 END) FILTER (place <= 15 AND next_return IS NOT NULL) AS hit_rate
+FROM ranked GROUP BY ALL HAVING n_picks > 0""",
     "drawdown": with_ctes(
         DAILY, SIGNALS,
         """src AS (SELECT s.model_name, s.symbol, s.ts, d.close, s.signal FROM signals s JOIN daily d USING (symbol, ts) WHERE d.close IS NOT NULL)""",

@@ -16,7 +16,6 @@ from tickloom.operators.features import feature_table
 from tickloom.operators.scan import atr_trade_plan as plan_levels, latest_row, recommendation
 from tickloom.operators.symbols import resolve_watchlist
 from tickloom.plans import inputs
-from tickloom.plans.bars import lookback_scan
 from tickloom.plans.learning import AS_OF, direction_model, materialize
 from tickloom.plans.markets import market_bars
 from tickloom.plans.storage import report_dir
@@ -50,7 +49,7 @@ def scan_inputs(spark: SparkSession, tables_dir: str, as_of: dt.datetime = AS_OF
     entries = scan_entries(inputs.table(spark, tables_dir, "watchlist"), inputs.table(spark, tables_dir, "instruments"))
     # The lookback bars and newest rows of the entries are small (entries x days) and
     # feed both the report and the skipped list, so both are computed once.
-    bars = materialize(spark, lookback_scan(market_bars(spark, tables_dir, entries), as_of, days))
+    bars = materialize(spark, market_bars(spark, tables_dir, entries, as_of, days))
     counted = bars.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("symbol")))
     eligible = counted.where(F.col("_n") >= min_bars).drop("_n")
     latest = materialize(spark, latest_row(feature_table(eligible, inputs.panel(spark, tables_dir))))
@@ -139,7 +138,7 @@ def live_trade_signals(spark: SparkSession, tables_dir: str, as_of: dt.datetime
     on ``as_of``, from features of its last ``days`` days.  An instrument without a
     complete feature row in them gives none."""
     instruments = inputs.table(spark, tables_dir, "instruments").select("symbol", "market")
-    bars = lookback_scan(market_bars(spark, tables_dir, instruments), as_of, days)
+    bars = market_bars(spark, tables_dir, instruments, as_of, days)
     return live_signals(direction_model(spark, tables_dir), latest_row(feature_table(bars, inputs.panel(spark, tables_dir))))
 
 
