@@ -278,6 +278,33 @@ def test_packed_pieces_are_whole_and_gapless(docs, rows, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_sequences_are_as_few_as_in_plain_best_fit():
+    rng = random.Random(1)
+    for capacity in (10, 64, 300):
+        lengths = sorted((rng.randrange(1, capacity + 1) for _ in range(500)), reverse=True)
+        room = []
+        for length in lengths:
+            fits = [i for i, r in enumerate(room) if r >= length]
+            if fits:
+                room[min(fits, key=room.__getitem__)] -= length
+            else:
+                room.append(capacity - length)
+        runs = packing.best_fit_decreasing(dict(collections.Counter(lengths)), capacity)
+        ends = {(a[0], a[1]): b[1] for a, b in zip(runs, runs[1:]) if a[0] == b[0]}
+        counts = collections.Counter(lengths)
+        used = {s + i for length, rank, s, _ in runs for i in range(ends.get((length, rank), counts[length]) - rank)}
+        assert len(used) == len(room)
+
+
+def test_every_stretch_of_the_mix_holds_the_weights(spark):
+    shares = mixing.source_shares({"a": 50_000, "b": 40_000, "c": 30_000})
+    slots = [r.source_no for r in mixing.schedule(spark, shares, block_words=16).orderBy("slot").collect()]
+    expected = np.array([s.target for s in shares]) / sum(s.target for s in shares)
+    for start in range(0, len(slots) - 400, 173):
+        share = np.bincount(slots[start : start + 400], minlength=3) / 400
+        assert np.abs(share - expected).max() < 0.02
+
+
 def test_secrets_by_pattern_and_by_format(spark):
     rng = random.Random(2)
 

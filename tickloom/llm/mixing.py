@@ -157,8 +157,9 @@ def words_taken(mix: Mix) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, a document begun by
-    its last pass counting as taken; all columns are kept.  Rows that repeat id,
+    """The rows of ``docs`` as often as the mix takes them, in no order: the places that
+    the schedule gives them are those of ``mix_sources``.  A document begun by its last
+    pass counts as taken; all columns are kept.  Rows that repeat id,
     source and size share their passes evenly."""
     taken = words_taken(mix_sources(docs)).where("taken > 0")
     copies = taken.groupBy("doc_id", "source", "size").agg(

@@ -4,7 +4,9 @@ A passage is repeated when a string of 50 bytes of it also starts in a document
 a smaller id.  Any such string holds an anchor, the byte window with the smallest hash
 near it, and equal strings hold equal anchors.  Only anchors that occur in several
 documents can lie in a repeat: the bytes around those are brought together by anchor, a
-suffix array sorts them, and neighbours in it that share 50 bytes are repeats.
+suffix array sorts them, and neighbours in it that share 50 bytes are repeats.  Where
+documents of a task agree in all the bytes around an anchor, only the first is sent; the
+others are repeats already.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import byte_texts
 from tickloom.llm.exact import FILTER_BITS, repeated_positions, with_suspicion
-from tickloom.llm.hashing import SpanHasher, slices
+from tickloom.llm.hashing import SpanHasher, mix, slices
 from tickloom.llm.membership import in_bits, repeated_bits
 from tickloom.llm.suffixes import suffix_array, words_at
 from tickloom.plans.storage import materialize
@@ -68,9 +70,21 @@ def _repeated_anchors(texts: DataFrame) -> np.ndarray:
     return repeated_bits(texts.select("text"), hashes, max(16, -(-size // _BYTES_A_GROUP)))
 
 
+def _first_holders(doc_ids: np.ndarray, around: list[bytes]) -> tuple[np.ndarray, np.ndarray, dict[bytes, int]]:
+    """Distinct pieces of text by number, the number of each piece, and the smallest
+    document that holds each distinct one."""
+    index: dict[bytes, int] = {}
+    which = np.array([index.setdefault(a, len(index)) for a in around], dtype=np.int64)
+    first_doc = np.full(len(index), np.iinfo(np.int64).max)
+    np.minimum.at(first_doc, which, doc_ids)
+    return which, first_doc, index
+
+
 def _surroundings(texts: DataFrame) -> DataFrame:
     """The bytes around each anchor that may be repeated: all strings of LENGTH
-    bytes that hold it.  ``start`` is their place in the text."""
+    bytes that hold it.  ``start`` is their place in the text.  Where a smaller document
+    of the task has the same bytes, ``strings`` has a bit for each string instead, and
+    the row goes anywhere."""
     shared = texts.sparkSession.sparkContext.broadcast(_repeated_anchors(texts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,19 +101,22 @@ def _surroundings(texts: DataFrame) -> DataFrame:
                     columns[2].append(starts)
                     columns[3].extend(text[s : p + LENGTH] for s, p in zip(starts.tolist(), positions.tolist()))
                 if columns[3]:
-                    arrays = [pa.array(np.concatenate(c)) for c in columns[:3]] + [pa.array(columns[3], pa.binary())]
-                    yield pa.RecordBatch.from_arrays(arrays, ["anchor", "doc_id", "start", "around"])
+                    (anchor, doc_ids, starts), around = (np.concatenate(c) for c in columns[:3]), columns[3]
+                    which, first_doc, index = _first_holders(doc_ids, around)
+                    held = first_doc[which] < doc_ids
+                    every = (1 << (np.array([len(a) for a in index], dtype=np.int64) - LENGTH + 1)) - 1
+                    anchor = np.where(held, mix(doc_ids.view(np.uint64) + starts.view(np.uint64)).view(np.int64), anchor)
+                    sent = [b"" if gone else a for a, gone in zip(around, held.tolist())]
+                    arrays = [pa.array(anchor), pa.array(doc_ids), pa.array(starts), pa.array(np.where(held, every[which], 0)), pa.array(sent, pa.binary())]
+                    yield pa.RecordBatch.from_arrays(arrays, ["anchor", "doc_id", "start", "strings", "around"])
 
-    return texts.mapInArrow(run, "anchor long, doc_id long, start long, around binary")
+    return texts.mapInArrow(run, "anchor long, doc_id long, start long, strings long, around binary")
 
 
 def repeated_starts(doc_ids: np.ndarray, around: list[bytes]) -> np.ndarray:
     """For each piece of text, which of its first strings of LENGTH bytes also stand
     in a piece of a smaller document: bit i for the string at i."""
-    index: dict[bytes, int] = {}
-    which = np.array([index.setdefault(a, len(index)) for a in around])
-    first_doc = np.full(len(index), np.iinfo(np.int64).max)
-    np.minimum.at(first_doc, which, doc_ids)
+    which, first_doc, index = _first_holders(doc_ids, around)
     lengths = np.array([len(a) for a in index])
     begins = np.concatenate(([0], np.cumsum(lengths)[:-1]))
     data = np.frombuffer(b"".join(index), dtype=np.uint8)
@@ -125,8 +142,10 @@ def _repeats(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(rows: pa.Table) -> pa.RecordBatch:
-            ids = rows.column("doc_id").to_numpy()
-            strings = repeated_starts(ids, rows.column("around").to_pylist())
+            ids, strings = rows.column("doc_id").to_numpy(), rows.column("strings").to_numpy().copy()
+            asked = np.flatnonzero(strings == 0)
+            if len(asked):
+                strings[asked] = repeated_starts(ids[asked], rows.column("around").take(pa.array(asked)).to_pylist())
             some = strings > 0
             columns = [ids[some], rows.column("start").to_numpy()[some], strings[some]]
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "strings"])
