@@ -13,7 +13,7 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -108,7 +108,14 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray,
     return marginals, (pairs * inside.T[1:, :, None, None]).sum(axis=0)
 
 
-def without_near_copies(texts: list[list[str]], kept_hashes: int = 8) -> list[list[str]]:
+def _shared_words(texts: list[str]) -> Iterator[list[str]]:
+    """The words of each text; texts that hold the same word share it in memory."""
+    known: dict[str, str] = {}
+    for text in texts:
+        yield [known.setdefault(w, w) for w in _words(text)]
+
+
+def without_near_copies(texts: Iterable[list[str]], kept_hashes: int = 8) -> list[list[str]]:
     """One of each group of near copies, whose chance words would else seem to
     recur: texts that share half of their smallest shingle hashes."""
     seen: set[int] = set()
@@ -143,23 +150,22 @@ def toxic_features(toxic: list[list[str]], clean: list[list[str]]) -> set[str]:
 
 def fit_model(toxic: list[str], clean: list[str]) -> ToxicityModel:
     """Fit the field and its calibration to labelled texts."""
-    toxic_words, clean_words = (without_near_copies([_words(t) for t in texts]) for texts in (toxic, clean))
+    toxic_words, clean_words = (without_near_copies(_shared_words(texts)) for texts in (toxic, clean))
     marks = toxic_features(toxic_words, clean_words)
-    # Words by number; 0 fills the windows up.
+    # Words by number, which take far less memory; 0 fills the windows up.
     numbers: dict[str, int] = {}
-    windows, tags = [], []
-    for is_toxic, texts in ((True, toxic_words), (False, clean_words)):
-        for words in texts:
-            ids = np.array([numbers.setdefault(w, len(numbers) + 1) for w in words], dtype=np.int32)
-            tagged = np.array([is_toxic and any(f in marks for f in _features(w)) for w in words], dtype=bool)
-            for at in range(0, len(words), _WINDOW):
-                windows.append(ids[at : at + _WINDOW])
-                tags.append(tagged[at : at + _WINDOW])
+    texts = [np.array([numbers.setdefault(w, len(numbers) + 1) for w in words], dtype=np.int32) for words in toxic_words + clean_words]
+    n_toxic, n_clean = len(toxic_words), len(clean_words)
+    del toxic_words, clean_words
+    windows = [ids[at : at + _WINDOW] for ids in texts for at in range(0, len(ids), _WINDOW)]
+    of_toxic = np.repeat(np.arange(len(texts)) < n_toxic, [-(-len(ids) // _WINDOW) for ids in texts])
     lengths = np.array([len(w) for w in windows], dtype=np.int64)
     inside = np.arange(_WINDOW)[None, :] < lengths[:, None]
-    tokens, target = np.zeros(inside.shape, dtype=np.int32), np.zeros(inside.shape, dtype=bool)
+    tokens = np.zeros(inside.shape, dtype=np.int32)
     if windows:
-        tokens[inside], target[inside] = np.concatenate(windows), np.concatenate(tags)
+        tokens[inside] = np.concatenate(windows)
+    marked = np.array([False, *(any(f in marks for f in _features(w)) for w in numbers)])
+    target = marked[tokens] & of_toxic[:, None]
     slots = np.array([[0, 0, 0], *map(_slots, numbers)], dtype=np.int64)
     follows = 2 * target[:, :-1] + target[:, 1:]
     seen = np.bincount(follows[inside[:, 1:]], minlength=4).reshape(2, 2).astype(float)
@@ -181,10 +187,11 @@ def fit_model(toxic: list[str], clean: list[str]) -> ToxicityModel:
         grown = [g + s * s for g, s in zip(grown, steps)]
         weights, bias, moves = (x + 0.5 * s / np.sqrt(g) for x, s, g in zip((weights, bias, moves), steps, grown))
     model = ToxicityModel(weights, float(bias), moves, 1.0, 0.0)
-    evidence = np.array([_evidence(m) for m in token_marginals(model, toxic_words + clean_words)])
-    label = np.repeat([1.0, 0.0], [len(toxic_words), len(clean_words)])
+    of_word = weights[slots].sum(axis=1) + bias
+    evidence = np.array([_evidence(m) for m in _marginals([len(ids) for ids in texts], lambda i: of_word[texts[i]], moves)])
+    label = np.repeat([1.0, 0.0], [n_toxic, n_clean])
     # Each class counts alike; targets short of 0 and 1 keep the scale finite.
-    share = np.where(label == 1, 0.5 / max(1, len(toxic_words)), 0.5 / max(1, len(clean_words)))
+    share = np.where(label == 1, 0.5 / max(1, n_toxic), 0.5 / max(1, n_clean))
     scale, shift, goal = 1.0, 0.0, np.where(label == 1, 0.995, 0.005)
     for _ in range(500):
         off = share * (goal - 1 / (1 + np.exp(-np.clip(scale * evidence + shift, -30, 30))))
@@ -204,24 +211,34 @@ def _alike_in_length(lengths: list[int]) -> Iterator[list[int]]:
         yield part
 
 
+def _marginals(lengths: list[int], scores_of: Callable[[int], np.ndarray | list[float]], moves: np.ndarray) -> list[np.ndarray]:
+    """Marginals of texts of these ``lengths``; ``scores_of`` gives the tokens' scores."""
+    out = [np.zeros(0)] * len(lengths)
+    for part in _alike_in_length(lengths):
+        sizes = np.array([lengths[i] for i in part])
+        scores = np.zeros((len(part), sizes[-1]))
+        for row, i in enumerate(part):
+            scores[row, : sizes[row]] = scores_of(i)
+        marginals, _ = forward_backward(scores, sizes, moves)
+        for row, i in enumerate(part):
+            # A copy, so that the padded array can go.
+            out[i] = marginals[row, : sizes[row]].copy()
+    return out
+
+
 def token_marginals(model: ToxicityModel, texts: list[list[str]], known: dict[str, float] | None = None) -> list[np.ndarray]:
     """Probability of each word of each text to be toxic."""
     known = {} if known is None else known
     if len(known) > _REMEMBERED:
         known.clear()
-    out = [np.zeros(0)] * len(texts)
-    for part in _alike_in_length([len(words) for words in texts]):
-        lengths = np.array([len(texts[i]) for i in part])
-        scores = np.zeros((len(part), lengths[-1]))
-        for row, i in enumerate(part):
-            for word in texts[i]:
-                if word not in known:
-                    known[word] = model.word_score(word)
-            scores[row, : lengths[row]] = [known[w] for w in texts[i]]
-        marginals, _ = forward_backward(scores, lengths, model.moves)
-        for row, i in enumerate(part):
-            out[i] = marginals[row, : lengths[row]]
-    return out
+
+    def scores_of(i: int) -> list[float]:
+        for word in texts[i]:
+            if word not in known:
+                known[word] = model.word_score(word)
+        return [known[w] for w in texts[i]]
+
+    return _marginals([len(words) for words in texts], scores_of, model.moves)
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
