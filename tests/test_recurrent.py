@@ -41,10 +41,10 @@ def test_batches_equal_a_loop_and_weights_read_back(spark, tmp_path):
     assert {r.i: r.probability for r in found.collect()} == {i: pytest.approx(looped(model, w), rel=1e-12) for i, w in enumerate(windows)}
 
 
-def test_readout_learns_what_the_first_step_said(spark):
+def test_readout_learns_the_trend_of_all_steps(spark):
     rng = np.random.default_rng(5)
     windows = rng.normal(size=(1200, 6, 2))
-    rows = [(i, w.tolist(), int(w[0, 0] > 0)) for i, w in enumerate(windows)]
+    rows = [(i, w.tolist(), int(w[:, 0].sum() > 0)) for i, w in enumerate(windows)]
     df = spark.createDataFrame(rows, "i long, x array<array<double>>, target int")
     model = recurrent.fit_readout(df.where("i < 900"), recurrent.seeded_layers(2, units=24))
     scored = sequence_scores(df.where("i >= 900"), recurrent.recurrent_sequence_model(model), 6, 2).collect()

@@ -59,7 +59,7 @@ def seeded_layers(width: int, units: int = 64, depth: int = 2, seed: int = 42) -
     rng, layers = np.random.default_rng(seed), []
     for size in (width, *[units] * (depth - 1)):
         of_state = np.concatenate([np.linalg.qr(rng.normal(size=(units, units)))[0] for _ in range(4)], axis=1)
-        bias = np.concatenate([np.zeros(units), np.ones(units), np.zeros(2 * units)])
+        bias = np.concatenate([np.zeros(units), np.full(units, 3.0), np.zeros(2 * units)])
         layers.append(Layer(rng.normal(size=(size, 4 * units)) / size**0.5, of_state, bias))
     return layers
 
