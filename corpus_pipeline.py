@@ -51,7 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 #: Words whose tokens a worker remembers.  Its memory also serves the other stages.
-PACKING_WORDS = 1 << 19
+PACKING_WORDS = 1 << 17
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
