@@ -143,7 +143,9 @@ def _repeats(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(rows: pa.Table) -> pa.RecordBatch:
             ids, strings = rows.column("doc_id").to_numpy(), rows.column("strings").to_numpy().copy()
-            asked = np.flatnonzero(strings == 0)
+            # What stands alone at its anchor repeats nothing.
+            _, anchor, sizes = np.unique(rows.column("anchor").to_numpy(), return_inverse=True, return_counts=True)
+            asked = np.flatnonzero((strings == 0) & (sizes[anchor] > 1))
             if len(asked):
                 strings[asked] = repeated_starts(ids[asked], rows.column("around").take(pa.array(asked)).to_pylist())
             some = strings > 0
