@@ -92,6 +92,15 @@ def test_large_group_of_near_copies_is_one_component(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_each_near_copy_is_first_compared_with_one_other(spark):
+    words = [f"w{i}" for i in range(400)]
+    copies = [(i, " ".join([*words[:i], "other", *words[i + 1 :]])) for i in range(20)]
+    sets = similar._indexed_sets(spark.createDataFrame(copies, "doc_id long, text string"), 3, 90)
+    entries = similar._index_entries(sets, 90).selectExpr("*", "set_id as component")
+    pairs = similar._candidates(entries, 90, leads_only=True).collect()
+    assert len(pairs) == len({r.b for r in pairs}) == 19
+
+
 def test_repeated_passages_match_brute_force(docs, rows, nothing):
     first, expected = {}, set()
     for doc_id, text, *_ in rows:

@@ -148,7 +148,8 @@ class _Lists:
             out[fits] = np.where(apart <= (total - 2 * common)[fits], apart, 1 << 30)
         return out
 
-    def pairs(self, lists: np.ndarray, leads_only: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def pairs(self, lists: np.ndarray, leads_only: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Places of the sets of each pair, and in how many shingles they differ at least."""
         starts = np.flatnonzero(np.concatenate(([True], lists[1:] != lists[:-1])))
         ends = np.append(starts[1:], len(lists))
         small = np.repeat(ends - starts <= _SMALL, ends - starts)
@@ -156,13 +157,14 @@ class _Lists:
             i = np.flatnonzero((lists[:-step] == lists[step:]) & small[step:])
             if not len(i):
                 break
-            i = i[self.differing(i, i + step) < 1 << 30]
-            yield i, i + step
+            apart = self.differing(i, i + step)
+            found = apart < 1 << 30
+            yield i[found], i[found] + step, apart[found]
         for start, end in zip(starts, ends):
             if end - start > _SMALL:
                 yield from self._to_leads(start, end) if leads_only else self._between_blocks(start, end)
 
-    def _to_leads(self, start: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _to_leads(self, start: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Each set with the lead that is most like it.  Leads are the sets of the
         smallest ids, so that lists agree on them."""
         leads = start + np.argsort(self.set_id[start:end])[:_LEADS]
@@ -171,10 +173,11 @@ class _Lists:
             apart = self.differing(i[:, None], leads[None, :])
             apart[self.set_id[i][:, None] <= self.set_id[leads][None, :]] = 1 << 30
             best = apart.argmin(axis=1)
-            found = apart[np.arange(len(i)), best] < 1 << 30
-            yield i[found], leads[best[found]]
+            apart = apart[np.arange(len(i)), best]
+            found = apart < 1 << 30
+            yield i[found], leads[best[found]], apart[found]
 
-    def _between_blocks(self, start: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _between_blocks(self, start: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         blocks = [np.arange(a, min(a + _BLOCK, end)) for a in range(start, end, _BLOCK)]
         share = self.percent / (100 + self.percent)
         for k, one in enumerate(blocks):
@@ -182,20 +185,27 @@ class _Lists:
                 least = share * (self.size[one].min() + self.size[other].min())
                 if min(self.most_common[one].max(), self.most_common[other].max()) < least:
                     continue
-                i, j = np.nonzero(self.differing(one[:, None], other[None, :]) < 1 << 30)
-                yield one[i], other[j]
+                apart = self.differing(one[:, None], other[None, :])
+                i, j = np.nonzero(apart < 1 << 30)
+                yield one[i], other[j], apart[i, j]
 
 
 def _candidates(entries: DataFrame, percent: int, leads_only: bool) -> DataFrame:
-    """Pairs (a, b) of sets that share an index list and may be linked."""
+    """Pairs (a, b) of sets that share an index list and may be linked; with
+    ``leads_only`` just one for each ``b``, its most similar ``a``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def found(rows: pd.DataFrame) -> pa.RecordBatch:
             lists = rows.groupby(["token", "low", "high"], sort=False).ngroup().to_numpy()
             index = _Lists(rows, percent)
-            pairs = [np.stack([index.set_id[i], index.set_id[j]]) for i, j in index.pairs(lists, leads_only)] or [np.zeros((2, 0), np.int64)]
-            pairs = np.unique(np.sort(np.concatenate(pairs, axis=1), axis=0), axis=1)
-            return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+            pairs = [np.stack([index.set_id[i], index.set_id[j], apart]) for i, j, apart in index.pairs(lists, leads_only)] or [np.zeros((3, 0), np.int64)]
+            a, b, apart = np.concatenate(pairs, axis=1)
+            a, b = np.minimum(a, b), np.maximum(a, b)
+            order = np.lexsort((a, apart, b) if leads_only else (a, b))
+            a, b, apart = a[order], b[order], apart[order]
+            first = np.ones(len(b), dtype=bool)
+            first[1:] = (b[1:] != b[:-1]) | (not leads_only and a[1:] != a[:-1])
+            return pa.RecordBatch.from_arrays([pa.array(x[first]) for x in (a, b, apart)], ["a", "b", "apart"])
 
         # A list may go on in the next batch: its rows wait for it.
         waiting: list[pd.DataFrame] = []
@@ -217,7 +227,10 @@ def _candidates(entries: DataFrame, percent: int, leads_only: bool) -> DataFrame
             yield found(pd.concat(waiting, ignore_index=True))
 
     lists = entries.repartition("token", "low", "high").sortWithinPartitions("token", "low", "high", "n_shingles", "position")
-    return lists.mapInArrow(run, "a long, b long").distinct()
+    pairs = lists.mapInArrow(run, "a long, b long, apart long")
+    if leads_only:
+        return pairs.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("best")).select("best.a", "b")
+    return pairs.select("a", "b").distinct()
 
 
 def _list_entries(batch: pa.RecordBatch, percent: int) -> dict[str, np.ndarray]:
@@ -324,7 +337,7 @@ def similar_documents(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFra
     entries = _index_entries(sets, percent)
     alone = entries.withColumn("component", F.col("set_id"))
     # One partner a set is enough to join it to its group.
-    leads = _candidates(alone, percent, leads_only=True).groupBy("b").agg(F.min("a").alias("a"))
+    leads = _candidates(alone, percent, leads_only=True)
     links = sized(_linked_pairs(docs, rows, leads, n, percent))
     groups = components(links)
     labelled = entries.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
