@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from tickloom.operators import recurrent
+from tickloom.operators import recurrent, sequences
 from tickloom.operators.models import sequence_scores
 
 
@@ -49,3 +49,10 @@ def test_readout_learns_the_trend_of_all_steps(spark):
     model = recurrent.fit_readout(df.where("i < 900"), recurrent.seeded_layers(2, units=24))
     scored = sequence_scores(df.where("i >= 900"), recurrent.recurrent_sequence_model(model), 6, 2).collect()
     assert np.mean([(r.probability > 0.5) == (r.target == 1) for r in scored]) > 0.85
+
+
+def test_more_windows_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "WINDOWS_A_TASK", 20)
+    rows = spark.range(600).selectExpr("concat('s', id % 60) as symbol", "id as ts", "double(id) as f", "int(id % 2) as target")
+    windows = sequences.sequence_windows_in_sample(sequences.dealt_by_windows(rows), 5, ["f"])
+    assert windows.rdd.getNumPartitions() == 30 and windows.count() == 300

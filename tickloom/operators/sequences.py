@@ -11,6 +11,8 @@ from tickloom.operators.clean import apply_minmax, fit_minmax
 from tickloom.operators.windows import SYMBOL, Keys, ordered, whole
 
 SEQUENCE_FEATURES = ("sma_20", "sma_50", "ema_20", "macd", "macd_signal", "adx", "rsi_14", "stoch_k", "roc", "atr")
+#: Windows that one task takes: about 120 MB as vectors of doubles.
+WINDOWS_A_TASK = 50_000
 
 
 def fit_scaler(rows: DataFrame, features: Sequence[str] = SEQUENCE_FEATURES, keys: Keys = SYMBOL) -> DataFrame:
@@ -53,6 +55,13 @@ def sequence_windows_in_sample(labelled: DataFrame, length: int = 30,
     return out.where(F.size("x") == length).select(*keys, "ts", "x", "target")
 
 
+def dealt_by_windows(rows: DataFrame, keys: Keys = SYMBOL) -> DataFrame:
+    """``rows`` dealt by series over as many tasks as their windows need.  Windows take far
+    more room than the rows by whose size Spark would choose."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // WINDOWS_A_TASK))
+    return rows.repartition(tasks, *keys)
+
+
 def latest_window(rows: DataFrame, params: DataFrame, length: int = 30,
                   features: Sequence[str] = SEQUENCE_FEATURES, keys: Keys = SYMBOL) -> DataFrame:
     """Each series' newest ``length`` rows, the newest included, scaled with
