@@ -51,6 +51,23 @@ def test_readout_learns_the_trend_of_all_steps(spark):
     assert np.mean([(r.probability > 0.5) == (r.target == 1) for r in scored]) > 0.85
 
 
+def test_fit_runs_the_layers_once(spark):
+    layers, passes = recurrent.seeded_layers(2, 4), spark.sparkContext.accumulator(0)
+
+    class Counted:
+        def __getitem__(self, i):
+            return layers[i]
+
+        def __iter__(self):
+            passes.add(1)
+            return iter(layers)
+
+    rng = np.random.default_rng(3)
+    rows = [(rng.random((5, 2)).tolist(), i % 2) for i in range(40)]
+    recurrent.fit_readout(spark.createDataFrame(rows, "x array<array<float>>, target int").coalesce(1), Counted())
+    assert passes.value == 1
+
+
 def test_more_windows_take_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(sequences, "WINDOWS_A_TASK", 20)
     rows = spark.range(600).selectExpr("concat('s', id % 60) as symbol", "id as ts", "double(id) as f", "int(id % 2) as target")

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from tickloom.session import checkpoint_root
+
 
 class Layer(NamedTuple):
     """Weights of the input, forget and output gates and of the new content, in this
@@ -41,15 +43,21 @@ def last_states(layers: list[Layer], windows: np.ndarray) -> np.ndarray:
     steps = np.moveaxis(np.asarray(windows, dtype="float64"), 1, 0)
     for layer in layers:
         units = len(layer.of_state)
-        state = memory = np.zeros((steps.shape[1], units))
-        states = []
-        for inputs in steps @ layer.of_input + layer.bias:
-            gates = inputs + state @ layer.of_state
-            take, keep, show = np.split(_sigmoid(gates[:, : 3 * units]), 3, axis=1)
-            memory = keep * memory + take * np.tanh(gates[:, 3 * units :])
-            state = show * np.tanh(memory)
-            states.append(state)
-        steps = np.stack(states)
+        # A sigmoid is (1 + tanh(x / 2)) / 2: one call serves the gates and the content.
+        of_input, of_state, bias = (weights * np.repeat([0.5, 1.0], [3 * units, units]) for weights in layer)
+        memory = np.zeros((steps.shape[1], units))
+        states = np.zeros((len(steps) + 1, *memory.shape))
+        for step, inputs in enumerate(steps):
+            gates = inputs @ of_input
+            gates += states[step] @ of_state
+            gates += bias
+            np.tanh(gates, out=gates)
+            gates[:, : 3 * units] += 1
+            gates[:, : 3 * units] *= 0.5
+            take, keep, show, content = np.split(gates, 4, axis=1)
+            memory = keep * memory + take * content
+            states[step + 1] = show * np.tanh(memory)
+        steps = states[1:]
     return steps[-1]
 
 
@@ -80,16 +88,18 @@ def recurrent_sequence_model(model: RecurrentModel) -> Callable[[], Callable[[np
 
 def fit_readout(windows: DataFrame, layers: list[Layer], label: str = "target", max_iter: int = 50) -> RecurrentModel:
     """Fit the readout of fixed ``layers`` to labelled windows (``x``, ``label``): the
-    last states are computed in batches and go to MLlib's logistic regression."""
+    last states are computed in batches, stored, and go to MLlib's logistic regression,
+    which reads its rows more than once."""
     width = len(layers[0].of_input)
 
     def make() -> Callable[[np.ndarray], np.ndarray]:
         return lambda batch: last_states(layers, batch.reshape(len(batch), -1, width))
 
-    length = windows.select(F.max(F.size("x"))).first()[0]
+    length = windows.select(F.size("x")).first()[0]
     states = predict_batch_udf(make, return_type=ArrayType(DoubleType()), batch_size=256, input_tensor_shapes=[[length * width]])
     rows = windows.select(array_to_vector(states(F.flatten("x"))).alias("features"), F.col(label).cast("double").alias("label"))
-    fitted = LogisticRegression(maxIter=max_iter, regParam=0.01).fit(rows)
+    checkpoint_root(windows.sparkSession)
+    fitted = LogisticRegression(maxIter=max_iter, regParam=0.01).fit(rows.checkpoint())
     return RecurrentModel(layers, np.concatenate([[fitted.intercept], fitted.coefficients.toArray()]))
 
 
