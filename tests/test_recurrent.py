@@ -73,3 +73,11 @@ def test_more_windows_take_more_tasks(spark, monkeypatch):
     rows = spark.range(600).selectExpr("concat('s', id % 60) as symbol", "id as ts", "double(id) as f", "int(id % 2) as target")
     windows = sequences.sequence_windows_in_sample(sequences.dealt_by_windows(rows), 5, ["f"])
     assert windows.rdd.getNumPartitions() == 30 and windows.count() == 300
+
+
+def test_tasks_take_about_as_many_windows_each(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "WINDOWS_A_TASK", 20)
+    rows = spark.range(600).selectExpr("concat('s', id % 60) as symbol", "id as ts")
+    sizes = sequences.dealt_by_windows(rows).rdd.glom().map(len).collect()
+    # Two series of ten rows fill a task; one more may join them.
+    assert sum(sizes) == 600 and max(sizes) <= 30

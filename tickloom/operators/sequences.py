@@ -57,9 +57,12 @@ def sequence_windows_in_sample(labelled: DataFrame, length: int = 30,
 
 def dealt_by_windows(rows: DataFrame, keys: Keys = SYMBOL) -> DataFrame:
     """``rows`` dealt by series over as many tasks as their windows need.  Windows take far
-    more room than the rows by whose size Spark would choose."""
+    more room than the rows by whose size Spark would choose.
+
+    Tasks take ranges of series with about as many rows each; dealt by hash, some would
+    get several times the series of others, and the longest ones together."""
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // WINDOWS_A_TASK))
-    return rows.repartition(tasks, *keys)
+    return rows.repartitionByRange(tasks, *keys)
 
 
 def latest_window(rows: DataFrame, params: DataFrame, length: int = 30,
