@@ -11,8 +11,9 @@ from tickloom.operators.clean import apply_minmax, fit_minmax
 from tickloom.operators.windows import SYMBOL, Keys, ordered, whole
 
 SEQUENCE_FEATURES = ("sma_20", "sma_50", "ema_20", "macd", "macd_signal", "adx", "rsi_14", "stoch_k", "roc", "atr")
-#: Windows that one task takes: about 120 MB as vectors of doubles.
-WINDOWS_A_TASK = 50_000
+#: Windows that one task takes: about 50 MB as vectors of doubles, which a fit reads in
+#: every pass.
+WINDOWS_A_TASK = 20_000
 
 
 def fit_scaler(rows: DataFrame, features: Sequence[str] = SEQUENCE_FEATURES, keys: Keys = SYMBOL) -> DataFrame:
