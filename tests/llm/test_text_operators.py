@@ -287,6 +287,18 @@ def test_packed_pieces_are_whole_and_gapless(docs, rows, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_forms_of_a_word_are_tokenized_once_and_as_in_the_text():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(packing.default_vocabulary())
+    parts = packing._word_parts(tokenizer)
+    assert [parts(w) for w in (b"Stone,", b"STONE", b"stone!!")] == [(b"stone", b","), (b"stone",), (b"stone", b"!!")]
+    text = "Stone, STONE stone!! dog's 'shall 'S, x$!! 3., 12a) (b) ... \u20ac!! \u00c9t\u00e9, T\u0308x. e\u0301! a<|endoftext|> <|ENDOFTEXT|>, a_b_ \u00b2, \u0130."
+    found = np.frombuffer(packing.word_tokenizer(packing.default_vocabulary())(text.encode()), "<u4")
+    assert found.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_are_as_few_as_in_plain_best_fit():
     rng = random.Random(1)
     for capacity in (10, 64, 300):

@@ -12,8 +12,12 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+import string
+import struct
 import zlib
 from collections.abc import Callable, Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
@@ -24,6 +28,9 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import byte_texts, in_small_parts
 from tickloom.plans.storage import materialize
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 VOCABULARY = "word_bpe_49k.json"
@@ -38,6 +45,53 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def _word_parts(tokenizer: Tokenizer) -> Callable[[bytes], tuple[bytes, ...]]:
+    """Cuts a word into parts that have the same tokens alone, where the vocabulary allows
+    it: the punctuation at its end apart, and plain letters small.  Words repeat more often
+    without them."""
+    def ids(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    cuts = all(ids(x + mark) == ids(x) + ids(mark) for x in "az09" for mark in string.punctuation)
+    folds = ids(string.ascii_uppercase) == ids(string.ascii_lowercase)
+    # These are found before a text is cut.
+    added = "|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+    uncut = re.compile((added or "(?!)").encode(), re.IGNORECASE)
+    marks = string.punctuation.encode()
+
+    def parts(word: bytes) -> tuple[bytes, ...]:
+        if uncut.search(word):
+            return (word,)
+        core = word.rstrip(marks) if cuts else word
+        if not core[-1:].isalnum():
+            # Other letters can turn into one with a mark, which joins the punctuation.
+            core = word
+        small = core.lower() if folds and core.isascii() else core
+        return (small, word[len(core) :]) if core != word else (small,)
+
+    return parts
+
+
+def _part_ids(tokenizer: Tokenizer) -> Callable[[set[bytes]], dict[bytes, bytes]]:
+    """Token ids of words.  Those of small plain letters go straight to the model if the
+    vocabulary neither changes nor cuts them first."""
+    model = tokenizer.model
+    letters = string.ascii_lowercase
+    direct = [t.id for t in model.tokenize(letters)] == tokenizer.encode(letters, add_special_tokens=False).ids
+
+    def ids(words: set[bytes]) -> dict[bytes, bytes]:
+        plain = {w for w in words if direct and w.isalpha() and w.islower()}
+        found = {w: [t.id for t in model.tokenize(w.decode())] for w in plain}
+        rest = list(words - plain)
+        for at in range(0, len(rest), 1000):
+            part = rest[at : at + 1000]
+            encoded = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            found.update(zip(part, (e.ids for e in encoded)))
+        return {w: struct.pack(f"<{len(x)}I", *x) for w, x in found.items()}
+
+    return ids
+
+
 @functools.cache
 def word_tokenizer(path: str, remembered: int = REMEMBERED_WORDS) -> Callable[[bytes], bytes]:
     """Token ids of a text as little-endian unsigned 32-bit numbers.
@@ -49,19 +103,20 @@ def word_tokenizer(path: str, remembered: int = REMEMBERED_WORDS) -> Callable[[b
 
     with open(path, encoding="utf-8") as file:
         tokenizer = Tokenizer.from_str(file.read())
+    parts_of, ids_of = _word_parts(tokenizer), _part_ids(tokenizer)
     known: dict[bytes, bytes] = {}
 
     def encode(text: bytes) -> bytes:
         words = text.split()
-        new = list({w for w in words if w not in known})
+        new = set(words).difference(known)
         if len(known) + len(new) > remembered:
             known.clear()
-            new = list(set(words))
-        for at in range(0, len(new), 1000):
-            part = new[at : at + 1000]
-            for word, found in zip(part, tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join([known[w] for w in words])
+            new = set(words)
+        parts = {w: parts_of(w) for w in new}
+        known.update(ids_of({p for of_word in parts.values() for p in of_word if p not in known}))
+        for word, of_word in parts.items():
+            known[word] = b"".join([known[p] for p in of_word])
+        return b"".join(map(known.__getitem__, words))
 
     return encode
 
