@@ -391,6 +391,23 @@ def test_all_words_of_clean_texts_are_learned_from():
     assert late.word_score("zork") == pytest.approx(early.word_score("zork"), abs=0.01)
 
 
+def test_words_go_as_soon_as_they_have_their_scores():
+    class Words(list):
+        held = most = 0
+
+        def __init__(self, words):
+            super().__init__(words)
+            Words.held += 1
+            Words.most = max(Words.most, Words.held)
+
+        def __del__(self):
+            Words.held -= 1
+
+    model = toxicity.ToxicityModel(np.zeros(1 << 18), 0.0, np.zeros((2, 2)), 1.0, 0.0)
+    found = toxicity.token_marginals(model, (Words(["a", "b"]) for _ in range(50)))
+    assert len(found) == 50 and Words.most <= 2
+
+
 def test_documents_that_count_as_toxic_are_dropped(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     # These models give every text a score of 0.6 and 0.4.

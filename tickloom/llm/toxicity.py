@@ -35,11 +35,11 @@ _STEPS = 60
 #: Windows whose marginals are computed at once while fitting.
 _WINDOWS = 1024
 #: Words whose weight a task remembers; the memory is emptied when full.
-_REMEMBERED = 1 << 19
+_REMEMBERED = 1 << 18
 _BATCH = 256
 #: Tokens, padding included, of the texts that are tagged together.  A longer text is
 #: tagged alone.
-_TOKENS = 1 << 18
+_TOKENS = 1 << 17
 
 
 def _words(text: str) -> list[str]:
@@ -66,7 +66,10 @@ class ToxicityModel(NamedTuple):
     shift: float
 
     def word_score(self, word: str) -> float:
-        return float(self.weights[_slots(word)].sum()) + self.bias
+        return float(self.word_scores([word])[0])
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        return self.weights[[_slots(w) for w in words]].sum(axis=1) + self.bias
 
     def document_score(self, marginals: np.ndarray) -> float:
         """Probability that a document with these token marginals is toxic."""
@@ -211,7 +214,7 @@ def _alike_in_length(lengths: list[int]) -> Iterator[list[int]]:
         yield part
 
 
-def _marginals(lengths: list[int], scores_of: Callable[[int], np.ndarray | list[float]], moves: np.ndarray) -> list[np.ndarray]:
+def _marginals(lengths: list[int], scores_of: Callable[[int], np.ndarray], moves: np.ndarray) -> list[np.ndarray]:
     """Marginals of texts of these ``lengths``; ``scores_of`` gives the tokens' scores."""
     out = [np.zeros(0)] * len(lengths)
     for part in _alike_in_length(lengths):
@@ -226,19 +229,20 @@ def _marginals(lengths: list[int], scores_of: Callable[[int], np.ndarray | list[
     return out
 
 
-def token_marginals(model: ToxicityModel, texts: list[list[str]], known: dict[str, float] | None = None) -> list[np.ndarray]:
-    """Probability of each word of each text to be toxic."""
+def token_marginals(model: ToxicityModel, texts: Iterable[list[str]], known: dict[str, float] | None = None) -> list[np.ndarray]:
+    """Probability of each word of each text to be toxic.  Words go as soon as they have
+    their scores, so ``texts`` may form them one text at a time."""
     known = {} if known is None else known
-    if len(known) > _REMEMBERED:
-        known.clear()
-
-    def scores_of(i: int) -> list[float]:
-        for word in texts[i]:
-            if word not in known:
-                known[word] = model.word_score(word)
-        return [known[w] for w in texts[i]]
-
-    return _marginals([len(words) for words in texts], scores_of, model.moves)
+    scores = []
+    for words in texts:
+        new = list(set(words).difference(known))
+        if len(known) + len(new) > _REMEMBERED:
+            known.clear()
+            new = list(set(words))
+        if new:
+            known.update(zip(new, model.word_scores(new).tolist()))
+        scores.append(np.fromiter(map(known.__getitem__, words), np.float64, len(words)))
+    return _marginals([len(s) for s in scores], scores.__getitem__, model.moves)
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
@@ -273,7 +277,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             for at in range(0, whole.num_rows, _BATCH * 4):
                 batch = whole.slice(at, _BATCH * 4)
                 texts = [t or "" for t in batch.column("text").to_pylist()]
-                marginals = token_marginals(model, [_words(t) for t in texts], known)
+                marginals = token_marginals(model, map(_words, texts), known)
                 spans = []
                 for text, found in zip(texts, marginals):
                     toxic = set(np.flatnonzero(found > 0.5).tolist())
@@ -302,7 +306,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, least: float = TOXIC) -
         for whole in batches:
             for at in range(0, whole.num_rows, _BATCH * 4):
                 batch = whole.slice(at, _BATCH * 4)
-                words = [_words(t or "") for t in batch.column("text").to_pylist()]
+                words = (_words(t or "") for t in batch.column("text").to_pylist())
                 kept = [model.document_score(m) < least for m in token_marginals(model, words, known)]
                 yield batch.filter(pa.array(kept, pa.bool_()))
 
